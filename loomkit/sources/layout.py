@@ -110,3 +110,28 @@ def reuse(df: DataFrame, level: str = "MEMORY_AND_DISK") -> DataFrame:
     from pyspark import StorageLevel
 
     return df.persist(getattr(StorageLevel, level))
+
+
+def read_day(spark: SparkSession, table: str, column: str, value) -> DataFrame | None:
+    """Read one stored partition ``<table>/<column>=<value>`` keeping the partition column.
+
+    Only that partition's folder is listed.  Returns ``None`` when it does not exist.
+    """
+    part = f"{table.rstrip('/')}/{column}={value}"
+    try:
+        return spark.read.option("basePath", table).parquet(part)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
+def upsert_partition(df: DataFrame, table: str, by: Sequence[str]) -> None:
+    """Replace the partitions of ``table`` that ``df`` covers with ``df``.
+
+    ``df`` may have been computed from those very partitions, so it is first
+    materialised with a reliable checkpoint (in the session's shared checkpoint
+    folder) to cut its lineage to the files about to be replaced.
+    """
+    staged = df.checkpoint(eager=True)
+    write_partitioned(staged, table, by)
