@@ -118,16 +118,25 @@ def upsert_day(
         past = F.coalesce(F.col(f"p_{dst}"), F.array().cast(f"array<{element_type}>"))
         length = F.greatest(F.size(past), F.lit(dom))
         new_val = F.coalesce(F.col(f"c__{dst}"), F.lit(0).cast(element_type))
-        arr = F.transform(
-            F.sequence(F.lit(1), length),
-            lambda i, past=past, new_val=new_val: F.when(i == F.lit(dom), new_val).otherwise(
-                F.coalesce(F.try_element_at(past, i), F.lit(0).cast(element_type))
-            ),
-        )
+        arr = F.transform(F.sequence(F.lit(1), length), _write_position(past, new_val, dom, element_type))
         out.append(arr.alias(dst))
     return m.select(*keys, F.lit(month).alias(month_col), *out)
 
 
+def _write_position(past, new_val, dom: int, element_type: str):
+    def at(i):
+        return F.when(i == F.lit(dom), new_val).otherwise(F.coalesce(F.try_element_at(past, i), F.lit(0).cast(element_type)))
+
+    return at
+
+
+def _lookup_or_zero(map_col: str, element_type: str):
+    def at(i):
+        return F.coalesce(F.col(map_col)[i], F.lit(0).cast(element_type))
+
+    return at
+
+
 def backfill_month_arrays(
     daily: DataFrame,
     keys: Sequence[str],
@@ -151,10 +160,7 @@ def backfill_month_arrays(
     return per_key.select(
         *keys,
         month_col,
-        *[
-            F.transform(F.sequence(F.lit(1), n), lambda i, dst=dst: F.coalesce(F.col(f"_m_{dst}")[i], F.lit(0).cast(element_type))).alias(dst)
-            for dst in values
-        ],
+        *[F.transform(F.sequence(F.lit(1), n), _lookup_or_zero(f"_m_{dst}", element_type)).alias(dst) for dst in values],
     )
 
 

@@ -211,8 +211,8 @@ def monthly_hits_day_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir, "monthly_hits_day_sums")
     daily = _user_daily_hits(job)
     month_ends = [
-        r[0]
-        for r in daily.groupBy(F.trunc("event_date", "month")).agg(F.max("event_date")).collect()
+        r["last_day"]
+        for r in daily.groupBy(F.trunc("event_date", "month")).agg(F.max("event_date").alias("last_day")).collect()
     ]
     table = job.path("monthly_user_site_hits")
     for end in sorted(month_ends):
