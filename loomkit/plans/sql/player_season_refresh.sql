@@ -5,7 +5,7 @@ WITH d AS (SELECT DISTINCT * FROM player_seasons),
            WHERE rn = 1),
      f AS (SELECT player_name, min(season) AS first_season FROM b GROUP BY player_name),
      s AS (SELECT player_name, unnest(generate_series(first_season, (SELECT max(season) FROM player_seasons))) AS current_season FROM f),
-     n AS (SELECT s.player_name, s.current_season, arg_max(b.pts, b.season) AS pts, max(b.season) AS last_season
+     n AS (SELECT s.player_name, s.current_season, arg_max_null(b.pts, b.season) AS pts, max(b.season) AS last_season
            FROM s JOIN b ON s.player_name = b.player_name AND b.season <= s.current_season
            GROUP BY s.player_name, s.current_season),
      c AS (SELECT player_name, current_season,

@@ -1,5 +1,5 @@
 -- Daily hits per channel and url with row-based weekly windows and shares of month and total.
-WITH dv AS (SELECT DISTINCT device_id FROM devices),
+WITH dv AS (SELECT DISTINCT * FROM devices),
      e AS (SELECT CASE WHEN referrer LIKE '%careerweb%' THEN 'Careerweb'
                        WHEN referrer LIKE '%chrp.co%' THEN 'Chirp'
                        WHEN referrer LIKE '%searchly%' THEN 'Searchly'
@@ -8,7 +8,7 @@ WITH dv AS (SELECT DISTINCT device_id FROM devices),
                        WHEN referrer LIKE '%orchidwave%' THEN 'On Site'
                        ELSE referrer END AS referrer,
                   url, CAST(timezone('UTC', event_time) AS DATE) AS event_date
-           FROM web_events w JOIN dv ON w.device_id = dv.device_id),
+           FROM web_events w JOIN dv ON w.device_id = dv.device_id WHERE w.event_time IS NOT NULL),
      d AS (SELECT referrer, url, event_date, count(*) AS count FROM e GROUP BY 1, 2, 3),
      r AS (SELECT *,
                   sum(count) OVER (PARTITION BY referrer, url ORDER BY event_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS weekly_rolling_count,

@@ -425,9 +425,14 @@ def classify_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_referrer_metrics(spark: SparkSession, data_dir: str, min_total: int = 500) -> DataFrame:
-    """Daily hits per channel and page with rolling weekly counts and shares of month and total."""
+    """Daily hits per channel and page with rolling weekly counts and shares of month and total.
+
+    Rows without an event time have no day and are left out of the daily series.
+    """
     job = Job(spark, data_dir, "rolling_referrer_metrics")
-    e = web_events(job).select("device_id", "referrer", "url", "event_date").filter(F.col("device_id").isNotNull())
+    e = web_events(job).select("device_id", "referrer", "url", "event_date").filter(
+        F.col("device_id").isNotNull() & F.col("event_date").isNotNull()
+    )
     j = join_dimension(e, devices_once(job).select("device_id"), "device_id")
     j = j.withColumn("referrer", classify_by_pattern(F.col("referrer"), REFERRER_CHANNEL_RULES))
     daily = j.groupBy("referrer", "url", "event_date").agg(F.count(F.lit(1)).alias("count"))
