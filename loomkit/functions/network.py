@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
@@ -16,3 +16,55 @@ def ipv4_to_long(ip: Column) -> Column:
         valid = valid & (p <= 255)
     number = parts[0] * (1 << 24) + parts[1] * (1 << 16) + parts[2] * (1 << 8) + parts[3]
     return F.when(valid, number)
+
+
+def ip_range_blocks(ranges: DataFrame, block_bits: int = 16) -> DataFrame:
+    """One row per IP range and ``/(32 - block_bits)`` block it touches, keyed by ``_block``.
+
+    Ranges never overlap, so the table has at most ``#ranges + 2^(32-block_bits)``
+    rows however the ranges are laid out: a bounded, broadcastable index that
+    turns the range lookup into an equi-join on the block plus a range check.
+    """
+    return ranges.withColumn(
+        "_block",
+        F.explode(F.sequence(F.shiftright(F.col("ip_from"), block_bits), F.shiftright(F.col("ip_to"), block_bits))),
+    )
+
+
+def geolocate(
+    df: DataFrame,
+    ip: str,
+    ranges: DataFrame,
+    out: str = "geodata",
+    block_bits: int = 16,
+    broadcast_rows: int = 2_000_000,
+) -> DataFrame:
+    """Add ``out``: ``{"country", "state", "city"}`` JSON for an IPv4 address inside a range, else ``{}``.
+
+    NULL location fields become empty strings.  IPv6, empty, malformed and
+    unlocated addresses get ``{}``.  Works on batch and streaming DataFrames
+    (a stream-static left join).
+    """
+    index = ip_range_blocks(
+        ranges.select("ip_from", "ip_to", "country_code", "region_name", "city_name"), block_bits
+    ).select(
+        F.col("_block").alias("_rb"), F.col("ip_from").alias("_rf"), F.col("ip_to").alias("_rt"),
+        F.col("country_code").alias("_rc"), F.col("region_name").alias("_rr"), F.col("city_name").alias("_rcity"),
+    )
+    if index.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        index = F.broadcast(index)
+    num = ipv4_to_long(F.col(ip))
+    left = df.withColumn("_ipn", num).withColumn("_blk", F.shiftright(F.col("_ipn"), block_bits))
+    cond = (F.col("_blk") == F.col("_rb")) & (F.col("_ipn") >= F.col("_rf")) & (F.col("_ipn") <= F.col("_rt"))
+    joined = left.join(index, cond, "left")
+    geo = F.when(
+        F.col("_rf").isNotNull(),
+        F.to_json(
+            F.struct(
+                F.coalesce(F.col("_rc"), F.lit("")).alias("country"),
+                F.coalesce(F.col("_rr"), F.lit("")).alias("state"),
+                F.coalesce(F.col("_rcity"), F.lit("")).alias("city"),
+            )
+        ),
+    ).otherwise(F.lit("{}"))
+    return joined.withColumn(out, geo).drop("_ipn", "_blk", "_rb", "_rf", "_rt", "_rc", "_rr", "_rcity")
