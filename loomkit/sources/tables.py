@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from loomkit.workspace import join_path
 
@@ -18,11 +18,24 @@ FILE_COL = "_src_file"
 ROW_COL = "_src_row"
 
 # Declared schemas of the raw tables that are loaded with an explicit schema.
-WEB_EVENTS_SCHEMA = StructType.fromDDL(
-    "url string, referrer string, user_id bigint, device_id bigint, host string, event_time timestamp"
+WEB_EVENTS_SCHEMA = StructType(
+    [
+        StructField("url", StringType()),
+        StructField("referrer", StringType()),
+        StructField("user_id", LongType()),
+        StructField("device_id", LongType()),
+        StructField("host", StringType()),
+        StructField("event_time", TimestampType()),
+    ]
 )
-HIT_STREAM_SCHEMA = StructType.fromDDL(
-    "topic string, msg_partition int, msg_offset bigint, msg_timestamp timestamp, value string"
+HIT_STREAM_SCHEMA = StructType(
+    [
+        StructField("topic", StringType()),
+        StructField("msg_partition", IntegerType()),
+        StructField("msg_offset", LongType()),
+        StructField("msg_timestamp", TimestampType()),
+        StructField("value", StringType()),
+    ]
 )
 
 
