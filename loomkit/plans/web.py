@@ -40,7 +40,7 @@ from loomkit.operators.growth import (
 from loomkit.operators.reports import adjacency_rollup, pair_activity
 from loomkit.operators.sessions import sessionize
 from loomkit.plans.base import Job
-from loomkit.sources.layout import read_day, upsert_partition, write_partitioned, write_sorted
+from loomkit.sources.layout import read_day, upsert_partition, write_one_partition, write_partitioned, write_sorted
 from loomkit.sources.tables import WEB_EVENTS_SCHEMA
 
 DEFAULT_DAY = "2023-03-31"
@@ -82,18 +82,35 @@ def stage_by_day(job: Job, df: DataFrame, name: str, col: str = "event_date") ->
     return path
 
 
+_STAGE_SCHEMAS: dict[str, object] = {}
+
+
 def _day_input(job: Job, path: str, day: dt.date, col: str = "event_date") -> DataFrame:
-    part = read_day(job.spark, path, col, day)
+    """One day of a staged input; the staged schema is read once per run, not once per day."""
+    schema = _STAGE_SCHEMAS.get(path)
+    if schema is None:
+        schema = job.spark.read.parquet(path).schema
+        _STAGE_SCHEMAS[path] = schema
+    part = read_day(job.spark, path, col, day, schema)
     if part is None:
-        return job.spark.read.parquet(path).limit(0)
+        return job.spark.createDataFrame([], schema)
     return part
 
 
 def run_daily(job: Job, first: dt.date, last: dt.date, table: str, col: str, step) -> None:
-    """Run ``step(prev, day)`` for each day, reading the stored previous partition and writing its own."""
+    """Run ``step(prev, day)`` for each day, reading the stored previous partition and writing its own.
+
+    Every step is one small job: it reads one stored partition and one staged
+    day and replaces one partition, so a rerun of a day is idempotent and a
+    stopped run can resume from the last day written.
+    """
+    schema = None
     for day in day_range(first, last):
-        prev = read_day(job.spark, table, col, day - dt.timedelta(days=1)) if day > first else None
-        write_partitioned(step(prev, day), table, [col])
+        prev = read_day(job.spark, table, col, day - dt.timedelta(days=1), schema) if day > first else None
+        out = step(prev, day)
+        if schema is None:
+            schema = out.schema
+        write_one_partition(out, table, col, day)
 
 
 # ----------------------------------------------------------------------------- date lists
@@ -226,10 +243,13 @@ def monthly_hits_day_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_upserts(job: Job, stage: str, first: dt.date, last: dt.date, table: str, keys, values, month_col, etype, extra=None):
+    """Upsert each day into its month's rows, one day at a time (reruns rewrite the same positions)."""
+    schema = None
     for d in day_range(first, last):
         month = d.replace(day=1)
-        rows = read_day(job.spark, table, month_col, month)
+        rows = read_day(job.spark, table, month_col, month, schema)
         if rows is not None:
+            schema = rows.schema
             rows = rows.drop(month_col)
             if extra:
                 rows = rows.drop(*extra.keys())

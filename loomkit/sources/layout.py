@@ -24,6 +24,16 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = "p
     )
 
 
+def write_one_partition(df: DataFrame, table: str, column: str, value) -> None:
+    """Replace the single partition ``<table>/<column>=<value>`` with ``df`` (which holds only that value).
+
+    Writes straight into the partition folder, so only that folder is
+    replaced; readers that point ``basePath`` at the table see the partition
+    column again.
+    """
+    df.drop(column).write.mode("overwrite").parquet(f"{table.rstrip('/')}/{column}={value}")
+
+
 def read_partition(spark: SparkSession, path: str, column: str, value, schema=None) -> DataFrame:
     """Read one partition of a partitioned table (pruned at planning time).
 
@@ -112,14 +122,19 @@ def reuse(df: DataFrame, level: str = "MEMORY_AND_DISK") -> DataFrame:
     return df.persist(getattr(StorageLevel, level))
 
 
-def read_day(spark: SparkSession, table: str, column: str, value) -> DataFrame | None:
+def read_day(spark: SparkSession, table: str, column: str, value, schema=None) -> DataFrame | None:
     """Read one stored partition ``<table>/<column>=<value>`` keeping the partition column.
 
-    Only that partition's folder is listed.  Returns ``None`` when it does not exist.
+    Only that partition's folder is listed; with a known ``schema`` (including
+    the partition column) no footer is read to infer it.  Returns ``None`` when
+    the partition does not exist.
     """
     part = f"{table.rstrip('/')}/{column}={value}"
+    reader = spark.read.option("basePath", table)
+    if schema is not None:
+        reader = reader.schema(schema)
     try:
-        return spark.read.option("basePath", table).parquet(part)
+        return reader.parquet(part)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
