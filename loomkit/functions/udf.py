@@ -1,0 +1,62 @@
+"""User functions on the slow path: vectorised per batch, also callable from SQL.
+
+Use built-in column functions whenever they can express the logic; these
+wrappers are for scalar logic that only exists as Python code.  Values cross
+into Python in Arrow batches, never one row at a time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
+
+
+def vectorized(fn: Callable[[pd.Series], pd.Series], return_type: DataType | str):
+    """Wrap a Series-to-Series function as an iterator pandas UDF (one call per Arrow batch)."""
+
+    @F.pandas_udf(return_type)
+    def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield fn(batch)
+
+    return apply
+
+
+def lookup_column(
+    spark: SparkSession,
+    df: DataFrame,
+    col: str,
+    fn: Callable[[pd.Series], pd.Series],
+    return_type: DataType | str,
+    out: str,
+    sql_name: str | None = None,
+) -> DataFrame:
+    """Add ``out = fn(col)``; with ``sql_name`` the function is also registered for ``spark.sql``."""
+    udf = vectorized(fn, return_type)
+    if sql_name:
+        spark.udf.register(sql_name, udf)
+    return df.withColumn(out, udf(F.col(col)))
+
+
+def map_records(
+    df: DataFrame,
+    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    schema: StructType | str,
+    where: Column | None = None,
+) -> DataFrame:
+    """Typed per-record map (and optional filter) to a new record type, one pandas batch at a time.
+
+    Filters that built-in columns can state are applied first, on the JVM side,
+    so only the surviving rows are sent to Python.
+    """
+    src = df if where is None else df.filter(where)
+
+    def batches(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in it:
+            yield fn(pdf)
+
+    return src.mapInPandas(batches, schema)

@@ -150,3 +150,32 @@ def upsert_partition(df: DataFrame, table: str, by: Sequence[str]) -> None:
     """
     staged = df.checkpoint(eager=True)
     write_partitioned(staged, table, by)
+
+
+def write_table(df: DataFrame, name: str, mode: str = "append", path: str | None = None, by: Sequence[str] = ()) -> None:
+    """Append to, overwrite or create a catalog table; appends match columns by name, not position."""
+    spark = df.sparkSession
+    if mode == "append" and spark.catalog.tableExists(name):
+        cols = spark.table(name).columns
+        df.select(*cols).write.insertInto(name)
+        return
+    writer = df.write.mode("overwrite" if mode in ("overwrite", "create") else mode)
+    if by:
+        writer = writer.partitionBy(*by)
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
+
+
+def period_spine(spark: SparkSession, start, end, step: int = 1, name: str = "period") -> DataFrame:
+    """Inclusive series of integers or dates from ``start`` to ``end``; empty when ``start > end``."""
+    import datetime as dt
+
+    if isinstance(start, dt.date):
+        days = (end - start).days
+        if days < 0:
+            return spark.range(0).select(F.lit(start).alias(name)).limit(0)
+        return spark.range(0, days + 1, step).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias(name))
+    if start > end:
+        return spark.range(0).select(F.col("id").alias(name))
+    return spark.range(start, end + 1, step).select(F.col("id").alias(name))

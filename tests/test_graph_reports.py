@@ -135,3 +135,29 @@ def test_validate_counts(spark):
     out = {(r.check, r.column): r.violations for r in validate(
         df, not_null=["n"], unique=[["n", "s"]], patterns={"h": r"^[0-9]-[0-9]{1,2}$", "d": r"^([0-9]{4}|Undrafted)$"}).collect()}
     assert out == {("not_null", "n"): 1, ("unique", "n,s"): 2, ("format", "h"): 1, ("format", "d"): 1}
+
+
+def test_vectorized_lookup_and_record_map(spark):
+    import pandas as pd
+
+    from loomkit.functions.udf import lookup_column, map_records
+
+    df = spark.createDataFrame([(1, "a"), (2, None), (3, "ccc")], "id int, s string")
+    out = lookup_column(spark, df, "s", lambda x: x.str.len().astype("Int64"), "bigint", "n", sql_name="text_length")
+    assert {r.id: r.n for r in out.collect()} == {1: 1, 2: None, 3: 3}
+    df.createOrReplaceTempView("udf_input")
+    assert spark.sql("SELECT text_length(s) AS n FROM udf_input WHERE id = 3").first().n == 3
+    mapped = map_records(df, lambda p: pd.DataFrame({"id": p["id"] * 10, "upper": p["s"].str.upper()}),
+                         "id int, upper string", where=F.col("s").isNotNull())
+    assert sorted(tuple(r) for r in mapped.collect()) == [(10, "A"), (30, "CCC")]
+
+
+def test_period_spine(spark):
+    import datetime as dt
+
+    from loomkit.sources.layout import period_spine
+
+    assert [r.period for r in period_spine(spark, 3, 5).collect()] == [3, 4, 5]
+    assert period_spine(spark, 5, 3).count() == 0
+    days = [r.period for r in period_spine(spark, dt.date(2023, 1, 30), dt.date(2023, 2, 1)).collect()]
+    assert days == [dt.date(2023, 1, 30), dt.date(2023, 1, 31), dt.date(2023, 2, 1)]
