@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loomkit.operators.common import drop_duplicate_rows, first_per_key
 from loomkit.operators.reports import breakdown, top_by_average, top_by_count, top_per_group
 from loomkit.plans.base import Job
-from loomkit.sources.layout import write_bucketed, write_sorted
+from loomkit.sources.layout import layout_report, write_bucketed, write_sorted
 from loomkit.sources.tables import FILE_COL, ROW_COL
 
 STAR_COLUMNS = (
@@ -112,6 +112,21 @@ def write_sorted_match_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(job.path("sorted_by_playlist_id")).select(*STAR_COLUMNS)
 
 
+def match_layout_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored bytes and files of the medal-grain facts: unclustered, and clustered by playlist,
+    map and player (sorted within each file), to compare what clustering buys."""
+    job = Job(spark, data_dir, "match_layout_sizes")
+    facts = star_rows(job)
+    n = max(1, facts.rdd.getNumPartitions())
+    facts.repartition(n).write.mode("overwrite").parquet(job.path("unsorted"))
+    layouts = {"unsorted": job.path("unsorted")}
+    for col in ("playlist_id", "mapid", "player_gamertag"):
+        path = job.path(f"sorted_by_{col}")
+        write_sorted(facts, path, [col], partitions=n)
+        layouts[f"sorted_by_{col}"] = path
+    return layout_report(spark, layouts)
+
+
 def top_players_avg_kills(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` players with the highest average kills per match."""
     rows = player_match_rows(Job(spark, data_dir, "top_players_avg_kills"))

@@ -40,7 +40,14 @@ from loomkit.operators.growth import (
 from loomkit.operators.reports import adjacency_rollup, pair_activity
 from loomkit.operators.sessions import sessionize
 from loomkit.plans.base import Job
-from loomkit.sources.layout import read_day, upsert_partition, write_one_partition, write_partitioned, write_sorted
+from loomkit.sources.layout import (
+    layout_report,
+    read_day,
+    upsert_partition,
+    write_one_partition,
+    write_partitioned,
+    write_sorted,
+)
 from loomkit.sources.tables import WEB_EVENTS_SCHEMA
 
 DEFAULT_DAY = "2023-03-31"
@@ -564,3 +571,13 @@ def write_sorted_events(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job.path("web_events_sorted")
     write_sorted(e, out, ["host", "url"], partition_by=["event_date"])
     return spark.read.parquet(out).select("url", "referrer", "user_id", "device_id", "host", "event_time", "event_date")
+
+
+def event_layout_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored bytes and files of the hit log by event day, sorted by host and url versus unsorted."""
+    job = Job(spark, data_dir, "event_layout_sizes")
+    e = web_events(job)
+    unsorted, ordered = job.path("unsorted"), job.path("sorted")
+    write_partitioned(e, unsorted, ["event_date"])
+    write_sorted(e, ordered, ["host", "url"], partition_by=["event_date"])
+    return layout_report(spark, {"unsorted": unsorted, "sorted_by_host_url": ordered})
