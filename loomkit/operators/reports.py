@@ -43,28 +43,24 @@ def top_per_group(df: DataFrame, group: str, item: str, count_col: str = "n") ->
 
 
 def breakdown(df: DataFrame, sheets: Mapping[str, tuple[Column, Column | None]], unit: str) -> DataFrame:
-    """Counts of distinct ``unit`` per value of each sheet's dimension, with the share of the sheet.
+    """Distinct ``unit`` values per value of each sheet's dimension, with the share of the sheet.
 
     ``sheets`` maps a sheet name to ``(dimension, filter)``; the value is shown as
-    text and NULL is its own group.  The sheets are stacked into one result.
+    text and NULL is its own group.  All sheets come from one scan: every row is
+    expanded to one ``(sheet, value)`` entry per sheet it belongs to, then one
+    aggregation counts them; the per-sheet totals are a window over the small
+    counted result, partitioned by sheet.
     """
-    parts = []
+    entries = []
     for name, (dim, where) in sheets.items():
-        src = df if where is None else df.filter(where)
-        counts = src.groupBy(dim.cast("string").alias("value")).agg(F.countDistinct(unit).alias("matches"))
-        total = Window.partitionBy()
-        parts.append(
-            counts.select(
-                F.lit(name).alias("sheet"),
-                "value",
-                "matches",
-                (F.col("matches") / F.sum("matches").over(total)).alias("share"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        entry = F.struct(F.lit(name).alias("sheet"), dim.cast("string").alias("value"))
+        entries.append(entry if where is None else F.when(F.coalesce(where, F.lit(False)), entry))
+    expanded = df.select(F.col(unit), F.explode(F.array_compact(F.array(*entries))).alias("e"))
+    counts = expanded.groupBy(F.col("e.sheet").alias("sheet"), F.col("e.value").alias("value")).agg(
+        F.countDistinct(unit).alias("matches")
+    )
+    total = Window.partitionBy("sheet")
+    return counts.select("sheet", "value", "matches", (F.col("matches") / F.sum("matches").over(total)).alias("share"))
 
 
 def pair_activity(events: DataFrame, left: str, right: str, collect: str) -> DataFrame:

@@ -25,7 +25,7 @@ def sessionize(
     keys: Sequence[str],
     ts: str,
     gap_seconds: int = 300,
-    bucket_seconds: int = 3600,
+    bucket_seconds: int = 900,
 ) -> DataFrame:
     """One row per session: ``keys``, ``session_start``, ``session_end`` (last event + gap), ``event_count``.
 
