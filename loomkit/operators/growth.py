@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomkit.operators.common import merge_outer
@@ -172,3 +172,52 @@ def retention_from_activity(active: DataFrame, key: str, day_col: str, last_day:
         F.sum("n_users").cast("long").alias("n_users"),
         (F.sum("n_active") / F.sum("n_users")).alias("pct_active"),
     )
+
+
+def state_counts_from_activity(active: DataFrame, key: str, day_col: str, last_day: dt.date) -> DataFrame:
+    """``state_counts`` of the growth-accounting states, computed from the activity alone.
+
+    Work is proportional to the distinct active (key, day) pairs, not to keys x
+    days.  Active days are labelled from the gap to the key's previous active
+    day.  Each run of inactive days after an active day contributes ranges
+    (Churned, Stale; weekly Retained, Churned, Stale) as +1/-1 boundary events;
+    a running sum over the small per-day event table turns them into daily counts.
+    """
+    a = active.filter(F.col(day_col) <= F.lit(last_day)).select(key, F.col(day_col).alias("d")).distinct()
+    w = Window.partitionBy(key).orderBy("d")
+    a = a.withColumn("prev", F.lag("d").over(w)).withColumn("next", F.lead("d").over(w))
+    g = F.datediff("d", "prev")
+    daily = F.when(F.col("prev").isNull(), "New").when(g == 1, "Retained").otherwise("Resurrected")
+    weekly = F.when(F.col("prev").isNull(), "New").when(g <= 7, "Retained").otherwise("Resurrected")
+    on_active = a.select(
+        F.col("d").alias("date"),
+        F.inline(F.array(
+            F.struct(F.lit("daily").alias("kind"), daily.alias("state")),
+            F.struct(F.lit("weekly").alias("kind"), weekly.alias("state")),
+        )),
+    ).groupBy("date", "kind", "state").agg(F.count(F.lit(1)).alias("users"))
+
+    end = F.least(F.coalesce(F.date_sub("next", 1), F.lit(last_day)), F.lit(last_day))
+
+    def span(kind: str, state: str, lo: int, hi: int | None) -> Column:
+        start = F.date_add("d", lo)
+        stop = end if hi is None else F.least(F.date_add("d", hi), end)
+        return F.when(start <= stop, F.struct(F.lit(kind).alias("kind"), F.lit(state).alias("state"),
+                                              start.alias("start"), stop.alias("stop")))
+
+    spans = a.select(F.explode(F.array_compact(F.array(
+        span("daily", "Churned", 1, 1), span("daily", "Stale", 2, None),
+        span("weekly", "Retained", 1, 7), span("weekly", "Churned", 8, 8), span("weekly", "Stale", 9, None),
+    ))).alias("s")).select("s.*")
+    edges = spans.select("kind", "state", F.col("start").alias("date"), F.lit(1).alias("delta")).unionByName(
+        spans.select("kind", "state", F.date_add("stop", 1).alias("date"), F.lit(-1).alias("delta"))
+    ).groupBy("kind", "state", "date").agg(F.sum("delta").alias("delta"))
+    ordered = Window.partitionBy("kind", "state").orderBy("date")
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = edges.withColumn("users", F.sum("delta").over(running)).withColumn(
+        "until", F.least(F.coalesce(F.date_sub(F.lead("date").over(ordered), 1), F.lit(last_day)), F.lit(last_day))
+    ).filter((F.col("users") > 0) & (F.col("date") <= F.col("until")))
+    on_idle = levels.select(
+        F.explode(F.sequence("date", "until")).alias("date"), "kind", "state", "users"
+    )
+    return on_active.unionByName(on_idle).groupBy("date", "kind", "state").agg(F.sum("users").cast("long").alias("users"))

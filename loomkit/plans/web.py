@@ -35,7 +35,7 @@ from loomkit.operators.growth import (
     growth_backfill,
     growth_step,
     retention_from_activity,
-    state_counts,
+    state_counts_from_activity,
 )
 from loomkit.operators.reports import adjacency_rollup, pair_activity
 from loomkit.operators.sessions import sessionize
@@ -354,8 +354,7 @@ def growth_accounting_daily_counts(spark: SparkSession, data_dir: str) -> DataFr
     """Users per date, kind (daily or weekly) and lifecycle state."""
     job = Job(spark, data_dir, "growth_accounting_daily_counts")
     _, last = day_span(web_events(job).filter(F.col("event_date").isNotNull()))
-    states = growth_backfill(_active_users(job), "user_id", "event_date", last)
-    return state_counts(states)
+    return state_counts_from_activity(_active_users(job), "user_id", "event_date", last)
 
 
 def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,14 @@ from loomkit.operators.arrays import (
     upsert_day,
 )
 from loomkit.operators.datelists import cumulate_dates, datelist_backfill
-from loomkit.operators.growth import growth_backfill, growth_step, retention_curve, retention_from_activity
+from loomkit.operators.growth import (
+    growth_backfill,
+    growth_step,
+    retention_curve,
+    retention_from_activity,
+    state_counts,
+    state_counts_from_activity,
+)
 
 D = dt.date(2023, 3, 31)
 
@@ -95,6 +102,14 @@ def test_retention_fast_path_equals_states(spark):
         assertDataFrameEqual(fast.select(*slow.columns), slow.withColumn("n_users", F.col("n_users").cast("long")), checkRowOrder=False)
 
 
+def test_state_counts_from_activity_equal_counted_states(spark):
+    act = _activity(spark)
+    for last in (dt.date(2023, 1, 12), dt.date(2023, 1, 30)):
+        slow = state_counts(growth_backfill(act, "user_id", "event_date", last))
+        fast = state_counts_from_activity(act, "user_id", "event_date", last)
+        assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, slow.select(*fast.columns).collect()))
+
+
 def _hits(spark):
     rows = [(1, "2023-01-02", 3), (1, "2023-01-05", 2), (2, "2023-01-05", 7), (1, "2023-02-01", 1)]
     return spark.createDataFrame(rows, "user_id int, d string, hits long").select(
