@@ -81,16 +81,8 @@ def growth_step(prev: DataFrame | None, active: DataFrame, key: str, day: dt.dat
     )
 
 
-def growth_backfill(active: DataFrame, key: str, day_col: str, last_day: dt.date) -> DataFrame:
-    """Every day's states from each key's first active day to ``last_day``, in one pass.
-
-    Each key's distinct active days are collected once (bounded by the number of
-    days), then one row per day is cut from that list.
-    """
-    per_key = active.filter(F.col(day_col) <= F.lit(last_day)).groupBy(key).agg(
-        F.sort_array(F.collect_set(day_col)).alias("_days")
-    )
-    rows = per_key.withColumn("date", F.explode(F.sequence(F.element_at("_days", 1), F.lit(last_day))))
+def _states_at_date(rows: DataFrame, key: str) -> DataFrame:
+    """States for rows holding a key's sorted active days (``_days``) and a ``date`` to label."""
     upto = F.filter("_days", lambda d: d <= F.col("date"))
     before = F.filter("_days", lambda d: d < F.col("date"))
     rows = rows.withColumn("dates_active", upto).withColumn("_before", before)
@@ -109,6 +101,28 @@ def growth_backfill(active: DataFrame, key: str, day_col: str, last_day: dt.date
     )
 
 
+def _active_days(active: DataFrame, key: str, day_col: str, through: dt.date) -> DataFrame:
+    return active.filter(F.col(day_col) <= F.lit(through)).groupBy(key).agg(
+        F.sort_array(F.collect_set(day_col)).alias("_days")
+    )
+
+
+def growth_backfill(active: DataFrame, key: str, day_col: str, last_day: dt.date) -> DataFrame:
+    """Every day's states from each key's first active day to ``last_day``, in one pass.
+
+    Each key's distinct active days are collected once (bounded by the number of
+    days), then one row per day is cut from that list.
+    """
+    per_key = _active_days(active, key, day_col, last_day)
+    rows = per_key.withColumn("date", F.explode(F.sequence(F.element_at("_days", 1), F.lit(last_day))))
+    return _states_at_date(rows, key)
+
+
+def growth_snapshot(active: DataFrame, key: str, day_col: str, day: dt.date) -> DataFrame:
+    """The states of one ``day`` for every key first active on or before it, in one pass over the activity."""
+    return _states_at_date(_active_days(active, key, day_col, day).withColumn("date", F.lit(day)), key)
+
+
 def state_counts(states: DataFrame) -> DataFrame:
     """Users per date, kind (daily or weekly) and state that occurs."""
     kinds = F.array(

@@ -32,7 +32,7 @@ from loomkit.operators.arrays import (
 from loomkit.operators.common import join_dimension
 from loomkit.operators.datelists import cumulate_dates, datelist_backfill, dates_to_map
 from loomkit.operators.growth import (
-    growth_backfill,
+    growth_snapshot,
     growth_step,
     retention_from_activity,
     state_counts_from_activity,
@@ -392,10 +392,7 @@ def daily_web_refresh(spark: SparkSession, data_dir: str, day: str | dt.date = D
             backfill_month_arrays(_host_daily(job), ["host"], "event_date", HOST_VALUES, prev_day, "month", "int"),
             hosts, ["month"],
         )
-        write_partitioned(
-            growth_backfill(active, "user_id", "event_date", prev_day).filter(F.col("date") == F.lit(prev_day)),
-            growth, ["date"],
-        )
+        write_partitioned(growth_snapshot(active, "user_id", "event_date", prev_day), growth, ["date"])
     today_active = active.filter(F.col("event_date") == F.lit(day))
     prev_lists = read_day(spark, cumulated, "date", prev_day)
     write_partitioned(cumulate_dates(prev_lists, today_active, ["user_id"], day), cumulated, ["date"])

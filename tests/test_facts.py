@@ -18,6 +18,7 @@ from loomkit.operators.arrays import (
 from loomkit.operators.datelists import cumulate_dates, datelist_backfill
 from loomkit.operators.growth import (
     growth_backfill,
+    growth_snapshot,
     growth_step,
     retention_curve,
     retention_from_activity,
@@ -79,6 +80,7 @@ def test_growth_steps_equal_backfill_and_states(spark):
         day = dt.date(2023, 1, 1) + dt.timedelta(days=i)
         prev = materialize(growth_step(prev, act.filter(F.col("event_date") == F.lit(day)), "user_id", day))
         assertDataFrameEqual(prev, back.filter(F.col("date") == F.lit(day)).select(*prev.columns))
+        assertDataFrameEqual(prev, growth_snapshot(act, "user_id", "event_date", day).select(*prev.columns))
     s = {(r.user_id, r.date.day): (r.daily_active_state, r.weekly_active_state) for r in back.collect()}
     assert s[(1, 1)] == ("New", "New")
     assert s[(1, 2)] == ("Retained", "Retained")
