@@ -76,6 +76,7 @@ def validate(
     patterns: Mapping[str, str] = {},
     ranges: Mapping[str, Column] = {},
     enums: Mapping[str, Sequence[str]] = {},
+    types: Mapping[str, str] = {},
 ) -> DataFrame:
     """Violation counts of declared constraints, one row per check; rows are never dropped.
 
@@ -84,6 +85,7 @@ def validate(
     * ``patterns``: non-NULL values not fully matching a regular expression
     * ``ranges``: rows where a given violation predicate holds
     * ``enums``: non-NULL values outside an allowed list
+    * ``types``: non-NULL values that do not convert to the declared type
 
     Row-level checks run in one aggregate; each uniqueness check is one grouped
     count with partial aggregation.
@@ -97,6 +99,8 @@ def validate(
         checks.append(("range", c, F.coalesce(pred, F.lit(False))))
     for c, allowed in enums.items():
         checks.append(("enum", c, F.col(c).isNotNull() & ~F.col(c).isin(*allowed)))
+    for c, dtype in types.items():
+        checks.append(("type", c, F.col(c).isNotNull() & F.col(c).try_cast(dtype).isNull()))
     parts = []
     if checks:
         counts = df.agg(*[F.count_if(pred).alias(f"_v{i}") for i, (_, _, pred) in enumerate(checks)])

@@ -12,15 +12,20 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     """The first ``k`` rows by ``order`` (which must break every tie), numbered from 1.
 
     ``orderBy(...).limit(k)`` plans as a take-ordered operator that keeps only
-    ``k`` rows per task, so no full sort of the input is needed.
+    ``k`` rows per task, so no full sort of the input is needed; the numbering
+    window then runs over those ``k`` rows only.
     """
     top = df.orderBy(*order).limit(k)
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def top_by_count(df: DataFrame, key: str, unit: str, k: int = 5, out: str = "total_matches") -> DataFrame:
-    """Keys with the most distinct ``unit`` values; ties by key ascending; NULL keys left out."""
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.countDistinct(unit).alias(out))
+def top_by_count(
+    df: DataFrame, key: str, unit: str, k: int = 5, out: str = "total_matches", where: Column | None = None
+) -> DataFrame:
+    """Keys with the most distinct ``unit`` values (among rows meeting ``where``); ties by key
+    ascending; NULL keys left out."""
+    src = df if where is None else df.filter(where)
+    counts = src.filter(F.col(key).isNotNull()).groupBy(key).agg(F.countDistinct(unit).alias(out))
     return top_k(counts, [F.col(out).desc(), F.col(key).asc()], k).select("rank", key, out)
 
 
@@ -95,3 +100,26 @@ def enrich(
     for c in upper:
         out = out.withColumn(c, F.upper(F.col(c)))
     return out
+
+
+def star_join(
+    facts: DataFrame,
+    dims: Sequence[tuple[DataFrame, str | Sequence[str]]],
+    how: str = "inner",
+    broadcast_rows: int | None = None,
+) -> DataFrame:
+    """Join a fact table to its dimensions in order, facts first.
+
+    With ``broadcast_rows`` a dimension of at most that many rows (checked) is
+    broadcast; larger ones, and all of them without the limit, use the
+    planner's join (a sort-merge join without exchange when both sides are
+    bucketed alike on the key).
+    """
+    from loomkit.operators.common import fits_broadcast
+
+    out = facts
+    for dim, on in dims:
+        if broadcast_rows is not None and fits_broadcast(dim, broadcast_rows):
+            dim = F.broadcast(dim)
+        out = out.join(dim, on, how)
+    return out

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomkit.functions.tiers import ACTOR_QUALITY_TIERS, classify_tier
+from loomkit.operators.common import merge_outer
 from loomkit.operators.dimensions import scd2_backfill, scd2_increment
 from loomkit.plans.base import Job, max_value
 from loomkit.sources.layout import write_partitioned
@@ -60,6 +61,44 @@ def actor_snapshots(films: DataFrame, last: int) -> DataFrame:
     )
 
 
+def actor_year_step(prev: DataFrame | None, films: DataFrame, year: int) -> DataFrame:
+    """Advance the actor snapshots by one year from the stored snapshot of the year before.
+
+    All of the year's films are appended (sorted by film id) and the class is
+    recomputed from their mean rating; an actor without films that year keeps
+    films, class and name and becomes inactive.  The new name wins.
+    """
+    today = films.filter(F.col("year") == year).groupBy("actorid").agg(
+        F.sort_array(F.collect_list(F.struct("filmid", "film", "votes", "rating"))).alias("fl"),
+        F.avg("rating").alias("avg_rating"),
+        F.max("actor").alias("name"),
+    )
+    new_films = F.transform(
+        "c_fl",
+        lambda f: F.struct(
+            F.lit(year).cast("int").alias("year"), f["film"].alias("film"), f["votes"].alias("votes"),
+            f["rating"].alias("rating"), f["filmid"].alias("filmid"),
+        ),
+    )
+    if prev is None:
+        prev = today.limit(0).select(
+            "actorid", F.col("name").alias("actor"),
+            F.array().cast("array<struct<year:int,film:string,votes:int,rating:float,filmid:string>>").alias("films"),
+            F.lit(None).cast("string").alias("quality_class"),
+        )
+    m = merge_outer(prev.select("actorid", "actor", "films", "quality_class"), today, ["actorid"])
+    active = F.col("c_fl").isNotNull()
+    past = F.coalesce(F.col("p_films"), F.array().cast("array<struct<year:int,film:string,votes:int,rating:float,filmid:string>>"))
+    return m.select(
+        "actorid",
+        F.lit(year).cast("int").alias("current_year"),
+        F.when(active, F.col("c_name")).otherwise(F.col("p_actor")).alias("actor"),
+        F.when(active, F.concat(past, new_films)).otherwise(F.col("p_films")).alias("films"),
+        F.when(active, classify_tier(F.col("c_avg_rating"), ACTOR_QUALITY_TIERS)).otherwise(F.col("p_quality_class")).alias("quality_class"),
+        active.alias("is_active"),
+    )
+
+
 def actor_history(snaps: DataFrame, through: int) -> DataFrame:
     """Runs of equal (quality_class, is_active) per actor over snapshots up to ``through``."""
     runs = scd2_backfill(

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.functions.bits import bits_in_range, datelist_to_bits, day_bit
+from loomkit.functions.bits import activity_metrics, datelist_to_bits, day_bit
 from loomkit.functions.dates import as_date, day_range, utc_day
 from loomkit.functions.patterns import REFERRER_CHANNEL_RULES, classify_by_pattern
 from loomkit.operators.analytics import funnel_conversion as funnel
@@ -177,19 +177,8 @@ def user_datelist_bits(spark: SparkSession, data_dir: str, day: str | dt.date =
     lists = datelist_backfill(e, ["user_id"], "event_date", day)
     bits = datelist_to_bits(F.col("dates_active"), F.lit(day), 32, "msb")
     b = lists.select("user_id", bits.alias("datelist_int"))
-    l32 = F.bit_count("datelist_int").cast("int")
-    l7 = bits_in_range(F.col("datelist_int"), 0, 6, 32, "msb")
-    prev7 = bits_in_range(F.col("datelist_int"), 7, 13, 32, "msb")
-    return b.select(
-        "user_id",
-        "datelist_int",
-        (l32 > 0).alias("monthly_active"),
-        l32.alias("l32"),
-        (l7 > 0).alias("weekly_active"),
-        l7.alias("l7"),
-        (prev7 > 0).alias("weekly_active_previous_week"),
-        F.lit(day).alias("date"),
-    )
+    measures = activity_metrics(F.col("datelist_int"), 32, "msb")
+    return b.select("user_id", "datelist_int", *[c.alias(n) for n, c in measures.items()], F.lit(day).alias("date"))
 
 
 def user_browser_bits_7(spark: SparkSession, data_dir: str, day: str | dt.date = DEFAULT_DAY) -> DataFrame:

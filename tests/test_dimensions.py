@@ -126,3 +126,22 @@ def test_state_changes(spark):
     )
     got = [r.player_state for r in state_changes(snaps, ["player_name"], "season").orderBy("season").collect()]
     assert got == ["New", "Continued Playing", "Retired", "Stayed Retired", "Returned from Retirement"]
+
+
+def test_actor_year_steps_equal_one_pass_snapshots(spark):
+    from loomkit.plans.actors import actor_snapshots, actor_year_step
+
+    films = spark.createDataFrame(
+        [("A", "a1", "F1", 2000, 10, 8.5, "t1"), ("A2", "a1", "F2", 2000, 5, 6.0, "t0"),
+         ("A", "a1", "F3", 2002, 7, None, "t3"), ("B", "b1", "F4", 2001, 1, 7.5, "t4"),
+         ("B", "b1", "F5", 2001, 2, None, "t5")],
+        "actor string, actorid string, film string, year int, votes int, rating float, filmid string",
+    )
+    back = actor_snapshots(films, 2003).cache()
+    prev = None
+    for year in range(2000, 2004):
+        prev = actor_year_step(prev, films, year)
+        prev = prev.sparkSession.createDataFrame(prev.collect(), prev.schema)
+        assertDataFrameEqual(prev.select(*back.columns), back.filter(F.col("current_year") == year))
+    got = {r.actorid: r.quality_class for r in back.filter(F.col("current_year") == 2002).collect()}
+    assert got == {"a1": "bad", "b1": "good"}  # an all-NULL mean rating is bad; inactive keeps its class

@@ -161,3 +161,27 @@ def test_period_spine(spark):
     assert period_spine(spark, 5, 3).count() == 0
     days = [r.period for r in period_spine(spark, dt.date(2023, 1, 30), dt.date(2023, 2, 1)).collect()]
     assert days == [dt.date(2023, 1, 30), dt.date(2023, 1, 31), dt.date(2023, 2, 1)]
+
+
+def test_validate_types_and_funnel_exits(spark):
+    import datetime as dt
+
+    df = spark.createDataFrame([("12",), ("x",), (None,), ("3.5",)], "v string")
+    got = {(r.check, r.column): r.violations for r in validate(df, types={"v": "int"}).collect()}
+    assert got == {("type", "v"): 2}
+    t = lambda h: dt.datetime(2023, 1, 1, h)
+    ev = spark.createDataFrame([(1, t(1), "/a"), (1, t(2), "/goal"), (1, t(3), "/a")], "user_id int, ts timestamp, url string")
+    plain = {r.url: (r.visits, r.conversion_rate) for r in funnel_conversion(ev, "user_id", "ts", "url", "/goal", F.to_date("ts"), 0).collect()}
+    exits = {r.url: (r.visits, r.conversion_rate) for r in funnel_conversion(ev, "user_id", "ts", "url", "/goal", F.to_date("ts"), 0, include_exits=True).collect()}
+    assert plain == {"/a": (1, 1.0)} and exits == {"/a": (2, 0.5)}
+
+
+def test_star_join_and_top_with_filter(spark):
+    from loomkit.operators.reports import star_join
+
+    facts = spark.createDataFrame([(1, 10), (2, 20), (3, 10)], "m int, mapid int")
+    maps = spark.createDataFrame([(10, "x"), (20, "y")], "mapid int, name string")
+    joined = star_join(facts, [(maps, "mapid")], broadcast_rows=100)
+    assert sorted((r.m, r.name) for r in joined.collect()) == [(1, "x"), (2, "y"), (3, "x")]
+    top = top_by_count(joined, "name", "m", 1, where=F.col("m") > 1)
+    assert [(r.name, r.total_matches) for r in top.collect()] == [("x", 1)]
