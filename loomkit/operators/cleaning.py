@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,32 +24,118 @@ def _missing(c: Column, numeric: bool) -> Column:
     return (c.isNull() | F.isnan(c)) if numeric else c.isNull()
 
 
+def exact_medians(df: DataFrame, cols: Sequence[str], bins: int = 1024, few: int = 100_000) -> dict[str, float | None]:
+    """Exact median of each column (NULL and NaN ignored), equal to Spark's ``percentile(c, 0.5)``.
+
+    ``percentile`` merges a count per distinct value in one task, which has no
+    bound on a large column.  Here every pass is a distributed aggregate whose
+    result has at most ``bins`` rows per open search:
+
+    1. one aggregate gives each column's count, minimum and maximum;
+    2. the two middle ranks of a column are searched in a histogram of ``bins``
+       equal-width bins over the current range; the bin holding the rank (its
+       rows, minimum and maximum) becomes the next range, and the rows below it
+       are added to the rank offset;
+    3. once the range holds one value or at most ``few`` rows, the distinct
+       values in it are counted and the rank is read off directly.
+
+    An even count is interpolated as ``0.5 * lower + 0.5 * upper``, as
+    ``percentile`` does.  All-missing columns give ``None``.
+    """
+    stacked = F.inline(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v")) for c in cols]))
+    vals = df.select(stacked).filter(F.col("v").isNotNull() & ~F.isnan(F.col("v")))
+    bounds = {r["c"]: r for r in vals.groupBy("c").agg(
+        F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
+    found: dict[tuple[str, int], float] = {}
+    # open searches: (column, rank) -> [lo, hi, rows below lo, rows in [lo, hi]]
+    open_: dict[tuple[str, int], list] = {}
+    for c in cols:
+        b = bounds.get(c)
+        if b is not None:
+            for rank in {(b["n"] - 1) // 2, b["n"] // 2}:
+                open_[(c, rank)] = [b["lo"], b["hi"], 0, b["n"]]
+    while open_:
+        for key, (lo, hi, _, _) in list(open_.items()):
+            if lo == hi:
+                found[key] = lo
+                del open_[key]
+        # a range too narrow to split, or one with an infinite end, is read value by value
+        splittable = {k for k, v in open_.items() if v[3] > few and 0.0 < v[1] / 2 - v[0] / 2 < math.inf}
+        small = {k: v for k, v in open_.items() if k not in splittable}
+        wide = {k: v for k, v in open_.items() if k in splittable}
+        if small:
+            tags = [F.when((F.col("c") == k[0]) & F.col("v").between(v[0], v[1]), F.lit(i)) for i, (k, v) in enumerate(small.items())]
+            counted = vals.select(F.explode(F.array_compact(F.array(*tags))).alias("t"), "v").groupBy("t", "v").count()
+            per_tag: dict[int, list] = {}
+            for r in counted.collect():
+                per_tag.setdefault(r["t"], []).append((r["v"], r["count"]))
+            for i, (k, v) in enumerate(small.items()):
+                seen = v[2]
+                for value, cnt in sorted(per_tag.get(i, [])):
+                    if seen + cnt > k[1]:
+                        found[k] = value
+                        break
+                    seen += cnt
+                del open_[k]
+        if wide:
+            tags, bucket = [], None
+            for i, (k, v) in enumerate(wide.items()):
+                tags.append(F.when((F.col("c") == k[0]) & F.col("v").between(v[0], v[1]), F.lit(i)))
+                half = F.lit(v[1] / 2 - v[0] / 2)
+                pos = F.floor((F.col("v") / 2 - F.lit(v[0] / 2)) / half * F.lit(bins))
+                b = F.least(F.greatest(pos, F.lit(0)), F.lit(bins - 1))
+                bucket = F.when(F.col("t") == i, b) if bucket is None else bucket.when(F.col("t") == i, b)
+            hist = (
+                vals.select(F.explode(F.array_compact(F.array(*tags))).alias("t"), "v")
+                .withColumn("b", bucket)
+                .groupBy("t", "b")
+                .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+            )
+            per_tag = {}
+            for r in hist.collect():
+                per_tag.setdefault(r["t"], []).append((r["b"], r["n"], r["lo"], r["hi"]))
+            for i, (k, v) in enumerate(wide.items()):
+                seen = v[2]
+                for _, cnt, lo, hi in sorted(per_tag.get(i, [])):
+                    if seen + cnt > k[1]:
+                        open_[k] = [lo, hi, seen, cnt]
+                        break
+                    seen += cnt
+    out: dict[str, float | None] = {}
+    for c in cols:
+        b = bounds.get(c)
+        if b is None:
+            out[c] = None
+        else:
+            lower, upper = found[(c, (b["n"] - 1) // 2)], found[(c, b["n"] // 2)]
+            out[c] = lower if lower == upper else 0.5 * lower + 0.5 * upper
+    return out
+
+
 def impute(df: DataFrame, cols: Sequence[str], strategy: str = "median") -> DataFrame:
     """Fill missing values (NULL or NaN) of ``cols`` with the column's exact median or mean.
 
-    The statistics come from one global aggregate (exact ``percentile`` keeps a
-    count per distinct value, not every row) and are attached to every row by a
-    broadcast of that single row.  Present values are never changed; an
-    all-missing column stays NULL.
+    The statistics are computed first (``exact_medians``, or one ``avg``
+    aggregate) and applied as literals, as Spark's own ``Imputer`` does: no
+    join.  Present values are never changed; an all-missing column stays NULL.
     """
     if strategy not in ("median", "mean"):
         raise ValueError("strategy must be 'median' or 'mean'")
-    stats = []
-    for c in cols:
-        present = F.when(~_missing(F.col(c), True), F.col(c).cast("double"))
-        agg = F.percentile(present, F.lit(0.5)) if strategy == "median" else F.avg(present)
-        stats.append(agg.alias(f"_fill_{c}"))
-    fills = df.agg(*stats)
-    joined = df.crossJoin(F.broadcast(fills))
+    if strategy == "median":
+        fills = exact_medians(df, cols)
+    else:
+        present = [F.avg(F.when(~_missing(F.col(c), True), F.col(c).cast("double"))).alias(c) for c in cols]
+        fills = df.agg(*present).first().asDict()
     out = []
     types = dict(df.dtypes)
     for c in df.columns:
         if c in cols:
-            filled = F.when(_missing(F.col(c), True), F.col(f"_fill_{c}").cast(types[c])).otherwise(F.col(c))
+            fill = F.lit(fills[c]).cast("double").cast(types[c])
+            filled = F.when(_missing(F.col(c), True), fill).otherwise(F.col(c))
             out.append(filled.alias(c))
         else:
             out.append(F.col(c))
-    return joined.select(*out)
+    return df.select(*out)
 
 
 def parse_dates(df: DataFrame, cols: Sequence[str], fmt: str | None = None, strict: bool = False) -> DataFrame:

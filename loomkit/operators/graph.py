@@ -66,18 +66,45 @@ def cooccurrence_edges(
     measure: str,
     same_label: str = "shares_team",
     other_label: str = "plays_against",
+    hot_members: int = 5_000,
 ) -> DataFrame:
     """Each pair of members that share an event, once per pair (subject id > object id).
 
     Pairs are labelled ``same_label`` when both sides are equal and not NULL,
     otherwise ``other_label``; per pair and label: distinct events and each
-    member's summed measure (NULL as 0).  The self-join is an equi-join on the
-    event key with a ``>`` residual, so each event's members pair up in one task.
+    member's summed measure (NULL as 0).
+
+    The pairs come from a self equi-join on the event key with a ``>``
+    residual.  An ordinary event pairs up inside one task.  An event with more
+    than ``hot_members`` rows would put a quadratic amount of work on one task,
+    so its left side is split into ``ceil(rows / hot_members)`` salt groups by a
+    hash of the member and its right side is copied once per salt group: every
+    left row still meets every right row exactly once, but in as many tasks as
+    there are salt groups.  The hot-event list holds at most
+    ``rows / hot_members`` entries and is joined without a hint: adaptive
+    execution broadcasts it when its measured size is small and keeps a
+    shuffled join otherwise.
     """
     base = df.select(event, member, side, measure)
-    a = base.select(*[F.col(c).alias(f"a_{c}") for c in base.columns])
-    b = base.select(*[F.col(c).alias(f"b_{c}") for c in base.columns])
-    pairs = a.join(b, (F.col(f"a_{event}") == F.col(f"b_{event}")) & (F.col(f"a_{member}") > F.col(f"b_{member}")))
+    sizes = base.groupBy(event).agg(F.count(F.lit(1)).alias("_n"))
+    hot = sizes.filter(F.col("_n") > hot_members).select(
+        event, F.ceil(F.col("_n") / F.lit(hot_members)).cast("int").alias("_salts")
+    )
+    tagged = base.join(hot, event, "left").withColumn("_salts", F.coalesce(F.col("_salts"), F.lit(1)))
+    a = tagged.select(
+        *[F.col(c).alias(f"a_{c}") for c in base.columns],
+        F.pmod(F.xxhash64(F.col(member)), F.col("_salts")).cast("int").alias("a_salt"),
+    )
+    b = tagged.select(
+        *[F.col(c).alias(f"b_{c}") for c in base.columns],
+        F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("b_salt"),
+    )
+    on = (
+        (F.col(f"a_{event}") == F.col(f"b_{event}"))
+        & (F.col("a_salt") == F.col("b_salt"))
+        & (F.col(f"a_{member}") > F.col(f"b_{member}"))
+    )
+    pairs = a.join(b, on)
     same = F.col(f"a_{side}").isNotNull() & (F.col(f"a_{side}") == F.col(f"b_{side}"))
     pairs = pairs.withColumn("edge_type", F.when(same, same_label).otherwise(other_label))
     return pairs.groupBy(

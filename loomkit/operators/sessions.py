@@ -62,7 +62,9 @@ def sessionize(
     rows = e.join(s, cond, "inner")
     row_is_start = F.col("_inner_start") | (F.col("_prev").isNull() & ~F.col("_cont"))
     rows = rows.withColumn("_start_here", F.when(row_is_start, F.col("_us")))
-    running = F.max("_start_here").over(w_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # a range frame takes rows with the same timestamp as peers: they always share a session, and the
+    # order of tied rows in this window need not be the order the ``lag`` above saw
+    running = F.max("_start_here").over(w_slice.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     rows = rows.withColumn("_sess", F.coalesce(running, F.col("_carry_in")))
     out = rows.groupBy(*keys, "_sess").agg(F.count(F.lit(1)).alias("event_count"), F.max("_us").alias("_end"))
     return out.select(

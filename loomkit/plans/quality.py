@@ -22,8 +22,11 @@ def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season statistics with missing values filled by the exact column median, after deduplication."""
-    rows = drop_duplicate_rows(Job(spark, data_dir, "impute_median").read("player_seasons"))
-    return impute(rows, SEASON_STATS, "median")
+    job = Job(spark, data_dir, "impute_median")
+    staged = job.path("distinct_rows")
+    # stored once: the median search reads the distinct rows in several passes
+    drop_duplicate_rows(job.read("player_seasons")).write.mode("overwrite").parquet(staged)
+    return impute(spark.read.parquet(staged), SEASON_STATS, "median")
 
 
 def validate_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,28 @@ def test_cooccurrence_edges_against_all_pairs(spark):
     assert got == want
 
 
+def _all_pairs(rows):
+    want = {}
+    for g, ta, a, pa in rows:
+        for h, tb, b, pb in rows:
+            if g == h and a > b:
+                et = "shares_team" if ta is not None and ta == tb else "plays_against"
+                games, n, sa, sb = want.get((a, b, et), (set(), 0, 0.0, 0.0))
+                want[(a, b, et)] = (games | {g}, n + 1, sa + (pa or 0.0), sb + (pb or 0.0))
+    return {k: (len(v[0]), v[2], v[3]) for k, v in want.items()}
+
+
+def test_cooccurrence_edges_split_a_hot_event(spark):
+    # Game 7 holds most rows (a hot key); a threshold of 3 members splits it into salt groups.
+    rows = [(7, "t1" if i % 2 else "t2", 100 + i, float(i)) for i in range(23)]
+    rows += [(7, None, 200, None), (7, "t1", 101, 4.0), (8, "t1", 100, 1.0), (8, "t1", 101, 2.0), (9, "t3", 5, 1.0)]
+    df = spark.createDataFrame(rows, "game_id int, team string, player_id int, pts double")
+    for threshold in (3, 5_000):
+        got = {(r.subject_id, r.object_id, r.edge_type): (r.num_games, r.subject_points, r.object_points)
+               for r in cooccurrence_edges(df, "game_id", "player_id", "team", "pts", hot_members=threshold).collect()}
+        assert got == _all_pairs(rows)
+
+
 def test_streak_and_stretch(spark):
     df = spark.createDataFrame([(1, i, p) for i, p in enumerate([11, 12, None, 15, 16, 17, 3, 20])],
                                "k int, o int, pts int")
@@ -58,6 +80,41 @@ def test_streak_and_stretch(spark):
     assert best_stretch(wins, ["k"], ["o"], "w", 90).first().best == 4
 
 
+def _brute_streaks(rows, n):
+    by_key = {}
+    for k, o, v in sorted(rows, key=lambda r: (str(r[0]), -1 if r[1] is None else r[1])):
+        by_key.setdefault(k, []).append(v)
+    streak, stretch = {}, {}
+    for k, vals in by_key.items():
+        best = run = 0
+        for v in vals:
+            run = run + 1 if v is not None and v > 10 else 0
+            best = max(best, run)
+        streak[k] = best
+        wins = [1 if v is not None and v > 10 else 0 for v in vals]
+        stretch[k] = max(sum(wins[max(0, i - n + 1): i + 1]) for i in range(len(wins)))
+    return streak, stretch
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_chunked_streak_and_stretch_match_single_window(spark, seed):
+    import random
+
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(400):  # key 0 holds most rows; NULL keys, orders and values included
+        k = 0 if i % 3 else rnd.choice([1, 2, None])
+        rows.append((k, None if i == 7 else i, rnd.choice([None, 3, 12, 15, 20, 25])))
+    df = spark.createDataFrame(rows, "k int, o int, v int").withColumn(
+        "win", F.when(F.col("v") > 10, 1).otherwise(0))
+    streak, stretch = _brute_streaks(rows, 9)
+    for chunk in (None, F.floor(F.col("o") / 7), F.floor(F.col("o") / 50)):
+        got = {r.k: r.longest_streak for r in longest_streak(df, ["k"], ["o"], F.col("v") > 10, chunk=chunk).collect()}
+        assert got == streak
+        got = {r.k: r.best for r in best_stretch(df, ["k"], ["o"], "win", 9, chunk=chunk).collect()}
+        assert got == stretch
+
+
 def test_grouping_sets_labels(spark):
     df = spark.createDataFrame([("a", None, 1), ("a", "x", 2), ("b", "x", 3)], "p string, q string, v int")
     rep = grouping_sets_report(df, {"pq": ["p", "q"], "q": ["q"]}, [F.sum("v").alias("s")])
@@ -129,6 +186,22 @@ def test_impute_median(spark):
     assert got == [(1.0, 6.0, None), (2.0, 5.0, None), (2.0, 6.0, None), (4.0, 7.0, None)]
 
 
+@pytest.mark.parametrize("bins,few", [(4, 1), (16, 3), (1024, 100_000)])
+def test_exact_medians_match_percentile(spark, bins, few):
+    import random
+
+    from loomkit.operators.cleaning import exact_medians
+
+    rnd = random.Random(bins)
+    rows = [(rnd.choice([0.5, 0.5, 0.5, 1e-9, 3.25]) if i % 2 else rnd.uniform(-1e6, 1e6),
+             None if i % 5 == 0 else float(i % 7), float("nan") if i % 3 else -2.0, None) for i in range(301)]
+    rows.append((7.0, 1.0, 4.0, None))  # an even count for the second and third columns
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    cols = ["a", "b", "c", "d"]
+    want = df.agg(*[F.percentile(F.when(~F.isnan(c), F.col(c)), F.lit(0.5)).alias(c) for c in cols]).first().asDict()
+    assert exact_medians(df, cols, bins=bins, few=few) == want
+
+
 def test_validate_counts(spark):
     df = spark.createDataFrame([("a", 1, "6-7", "2001"), ("a", 1, "6-7", "2001"), ("a", 1, "67", "Undrafted"),
                                 (None, 2, None, "undrafted")], "n string, s int, h string, d string")
