@@ -42,8 +42,10 @@ from loomkit.operators.sessions import sessionize
 from loomkit.plans.base import Job
 from loomkit.sources.layout import (
     layout_report,
+    read_bucketed_partition,
     read_day,
     upsert_partition,
+    write_bucketed_partition,
     write_one_partition,
     write_partitioned,
     write_sorted,
@@ -104,20 +106,33 @@ def _day_input(job: Job, path: str, day: dt.date, col: str = "event_date") -> Da
     return part
 
 
-def run_daily(job: Job, first: dt.date, last: dt.date, table: str, col: str, step) -> None:
+def run_daily(job: Job, first: dt.date, last: dt.date, table: str, col: str, step, bucket_keys=None) -> None:
     """Run ``step(prev, day)`` for each day, reading the stored previous partition and writing its own.
 
     Every step is one small job: it reads one stored partition and one staged
     day and replaces one partition, so a rerun of a day is idempotent and a
-    stopped run can resume from the last day written.
+    stopped run can resume from the last day written.  With ``bucket_keys``
+    (the keys the step joins on) each partition is stored bucketed on them, so
+    the step's join reads the previous state without shuffling it and only the
+    day's rows are exchanged.
     """
     schema = None
+    buckets = int(job.spark.conf.get("spark.sql.shuffle.partitions"))
     for day in day_range(first, last):
-        prev = read_day(job.spark, table, col, day - dt.timedelta(days=1), schema) if day > first else None
+        prev_day = day - dt.timedelta(days=1)
+        if day == first:
+            prev = None
+        elif bucket_keys:
+            prev = read_bucketed_partition(job.spark, table, col, prev_day, bucket_keys, buckets, schema)
+        else:
+            prev = read_day(job.spark, table, col, prev_day, schema)
         out = step(prev, day)
         if schema is None:
             schema = out.schema
-        write_one_partition(out, table, col, day)
+        if bucket_keys:
+            write_bucketed_partition(out, table, col, day, bucket_keys, buckets)
+        else:
+            write_one_partition(out, table, col, day)
 
 
 # ----------------------------------------------------------------------------- date lists
@@ -131,7 +146,8 @@ def _cumulated(job: Job, active: DataFrame, keys, list_col: str, day, null_safe=
     def step(prev, d):
         return cumulate_dates(prev, _day_input(job, stage, d), keys, d, list_col, "date", null_safe=null_safe)
 
-    run_daily(job, first, day, table, "date", step)
+    # a null-safe key join cannot use a bucketed layout, so only plain keys are stored bucketed
+    run_daily(job, first, day, table, "date", step, bucket_keys=None if null_safe else list(keys))
     return read_day(job.spark, table, "date", day).select(*keys, list_col, "date")
 
 
@@ -335,7 +351,7 @@ def users_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     def step(prev, d):
         return growth_step(prev, _day_input(job, stage, d), "user_id", d)
 
-    run_daily(job, first, last, table, "date", step)
+    run_daily(job, first, last, table, "date", step, bucket_keys=["user_id"])
     return spark.read.parquet(table).select(*GROWTH_COLUMNS)
 
 

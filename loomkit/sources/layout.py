@@ -141,6 +141,53 @@ def read_day(spark: SparkSession, table: str, column: str, value, schema=None) -
         raise
 
 
+def _state_table_name(table: str, column: str, value) -> str:
+    """A catalog name for one stored partition, unique to its folder."""
+    import hashlib
+
+    digest = hashlib.md5(f"{table.rstrip('/')}/{column}={value}".encode()).hexdigest()[:16]
+    return f"loomkit_state_{digest}"
+
+
+def write_bucketed_partition(df: DataFrame, table: str, column: str, value, keys: Sequence[str], buckets: int) -> None:
+    """Replace partition ``<table>/<column>=<value>`` with ``df``, hash-bucketed on ``keys``.
+
+    The folder is registered as an external bucketed table, so the next step
+    that joins it on ``keys`` reads it already partitioned and shuffles only
+    its other side.  The files are ordinary Parquet: the whole table still
+    reads as one partitioned dataset.
+    """
+    (
+        df.drop(column)
+        .write.mode("overwrite")
+        .bucketBy(buckets, *keys)
+        .option("path", f"{table.rstrip('/')}/{column}={value}")
+        .saveAsTable(_state_table_name(table, column, value))
+    )
+
+
+def read_bucketed_partition(
+    spark: SparkSession, table: str, column: str, value, keys: Sequence[str], buckets: int, schema=None
+) -> DataFrame | None:
+    """Read a partition stored by ``write_bucketed_partition`` as a bucketed table, with ``column`` added.
+
+    A folder written by an earlier session is registered again from its
+    schema; ``None`` when the partition does not exist.
+    """
+    name = _state_table_name(table, column, value)
+    if not spark.catalog.tableExists(name):
+        folder = read_day(spark, table, column, value, schema)
+        if folder is None:
+            return None
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in folder.schema.fields if f.name != column)
+        cols = ", ".join(f"`{k}`" for k in keys)
+        spark.sql(
+            f"CREATE TABLE {name} ({fields}) USING parquet CLUSTERED BY ({cols}) "
+            f"INTO {buckets} BUCKETS LOCATION '{table.rstrip('/')}/{column}={value}'"
+        )
+    return spark.table(name).withColumn(column, F.lit(value))
+
+
 def upsert_partition(df: DataFrame, table: str, by: Sequence[str]) -> None:
     """Replace the partitions of ``table`` that ``df`` covers with ``df``.
 

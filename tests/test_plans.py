@@ -45,3 +45,25 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     plan = _plan(web.funnel_conversion(spark, data_dir))
     assert "ReadSchema: struct<url:string,user_id:bigint,event_time:timestamp>" in plan
     assert "PushedFilters: [IsNotNull(user_id)]" in plan
+
+
+def test_daily_step_reads_bucketed_state_without_exchange(spark):
+    import datetime as dt
+
+    from loomkit.operators.growth import growth_step
+    from loomkit.sources.layout import read_bucketed_partition, write_bucketed_partition
+
+    job = Job(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "plan_state_test")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    day0, day1 = dt.date(2023, 1, 1), dt.date(2023, 1, 2)
+    active = spark.createDataFrame([(1, day0), (2, day0), (2, day1), (3, day1)], "user_id bigint, event_date date")
+    table = job.path("states")
+    first = growth_step(None, active.filter(active.event_date == day0), "user_id", day0)
+    write_bucketed_partition(first, table, "date", day0, ["user_id"], buckets)
+    prev = read_bucketed_partition(spark, table, "date", day0, ["user_id"], buckets)
+    step = growth_step(prev, active.filter(active.event_date == day1), "user_id", day1)
+    assert step.count() == 3
+    # one exchange, for the day's users; the stored state is read in place
+    executed = _plan(step)
+    assert executed.count("Exchange hashpartitioning") == 1, executed
+    assert "SortMergeJoin" in executed
