@@ -23,7 +23,13 @@ from loomkit.operators.dimensions import (
     unnest_history,
 )
 from loomkit.plans.base import Job, max_value, min_value
-from loomkit.sources.layout import read_partition, write_partitioned
+from loomkit.sources.layout import (
+    read_bucketed_partition,
+    read_day,
+    read_partition,
+    write_bucketed_partition,
+    write_partitioned,
+)
 
 KEY = "player_name"
 FIELDS = ("gp", "pts", "reb", "ast")
@@ -96,29 +102,37 @@ STEP_COLUMNS = (
 def run_cumulative_steps(job: Job, rows: DataFrame, first: int, last: int, table: str) -> None:
     """Advance the stored snapshot table one season at a time from ``first`` to ``last``.
 
-    Each step reads only the stored previous partition and that season's rows,
-    and replaces only its own partition, so a rerun or a resume after a stop
-    starts from the last season written.
+    The season rows are staged once, partitioned by season, so each step reads
+    only its own season.  Each step reads the stored previous snapshot, which
+    is kept bucketed on the player so the merge shuffles only the season's
+    rows, and replaces only its own partition: a rerun or a resume after a
+    stop starts from the last season written.
     """
+    spark = job.spark
+    stage = job.path("season_rows")
+    write_partitioned(rows, stage, ["season"])
+    rows_schema = spark.read.parquet(stage).schema
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     prev = None
     for season in range(first, last + 1):
         if season > first:
-            prev = job.spark.read.parquet(table).filter(F.col("current_season") == season - 1)
+            prev = read_bucketed_partition(spark, table, "current_season", season - 1, [KEY], buckets)
+        cur = read_day(spark, stage, "season", season, rows_schema)
+        if cur is None:
+            cur = spark.createDataFrame([], rows_schema)
         step = cumulate_step(
-            prev, rows, KEY, "season", season, FIELDS, "pts", PLAYER_SCORING_TIERS, static=STEP_STATIC
+            prev, cur, KEY, "season", season, FIELDS, "pts", PLAYER_SCORING_TIERS, static=STEP_STATIC
         )
-        write_partitioned(step.select(*STEP_COLUMNS), table, ["current_season"])
+        write_bucketed_partition(step.select(*STEP_COLUMNS), table, "current_season", season, [KEY], buckets)
 
 
 def players_cumulative_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """All snapshots built season by season, each step merging the stored previous snapshot."""
     job = Job(spark, data_dir, "players_cumulative_incremental")
     raw, rows = _inputs(job)
-    rows = rows.cache()
     first, last = min_value(raw, "season"), max_value(raw, "season")
     table = job.path("players")
     run_cumulative_steps(job, rows, first, last, table)
-    rows.unpersist()
     return spark.read.parquet(table).select(*STEP_COLUMNS)
 
 
