@@ -85,6 +85,37 @@ def backfill_daily_array(
     )
 
 
+def backfill_month_end_arrays(
+    daily: DataFrame,
+    keys: Sequence[str],
+    day_col: str,
+    value: str,
+    array_col: str = "hit_array",
+) -> DataFrame:
+    """The ``append_daily_array`` snapshot of the last day with data in every month, in one pass.
+
+    Each month's last day comes from one small aggregate (one row per month)
+    joined back on the month, so every month is built from the same scan
+    rather than one scan per month.
+    """
+    month = F.trunc(F.col(day_col), "month")
+    rows = daily.filter(F.col(day_col).isNotNull()).withColumn("_month", month)
+    ends = rows.groupBy("_month").agg(F.max(day_col).alias("_end"))
+    per_key = rows.groupBy(*keys, "_month").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.dayofmonth(day_col), F.col(value).cast("long")))).alias("_m"),
+        F.min(day_col).alias("first_found_date"),
+    )
+    snap = per_key.join(ends, "_month")
+    arr = F.transform(F.sequence(F.lit(1), F.dayofmonth(F.col("_end"))), lambda i: F.col("_m")[i])
+    return snap.select(
+        *keys,
+        arr.alias(array_col),
+        F.col("_month").alias("month_start"),
+        "first_found_date",
+        F.col("_end").alias("date_partition"),
+    )
+
+
 def upsert_day(
     month_rows: DataFrame | None,
     day_values: DataFrame,

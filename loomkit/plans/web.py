@@ -24,8 +24,8 @@ from loomkit.operators.arrays import (
     append_daily_array,
     array_length_profile as length_profile,
     array_to_daily,
-    backfill_daily_array,
     backfill_month_arrays,
+    backfill_month_end_arrays,
     sum_array_positions,
     upsert_day,
 )
@@ -238,15 +238,9 @@ def monthly_user_site_hits(spark: SparkSession, data_dir: str, day: str | dt.dat
 def monthly_hits_day_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits on the first three days of each month, summed from the month-end site-hit snapshots."""
     job = Job(spark, data_dir, "monthly_hits_day_sums")
-    daily = _user_daily_hits(job)
-    month_ends = [
-        r["last_day"]
-        for r in daily.groupBy(F.trunc("event_date", "month")).agg(F.max("event_date").alias("last_day")).collect()
-    ]
     table = job.path("monthly_user_site_hits")
-    for end in sorted(month_ends):
-        snap = backfill_daily_array(daily, ["user_id"], "event_date", "hits", end)
-        write_partitioned(snap, table, ["date_partition"])
+    snaps = backfill_month_end_arrays(_user_daily_hits(job), ["user_id"], "event_date", "hits")
+    write_partitioned(snaps, table, ["date_partition"])
     snaps = spark.read.parquet(table)
     return sum_array_positions(
         snaps, ["month_start"], "hit_array", [1, 2, 3],

@@ -132,6 +132,20 @@ def test_daily_array_steps_equal_backfill(spark):
     assert r[1].first_found_date == dt.date(2023, 1, 2) and r[2].first_found_date == dt.date(2023, 1, 5)
 
 
+def test_month_end_arrays_in_one_pass_equal_per_month_snapshots(spark):
+    from loomkit.operators.arrays import backfill_month_end_arrays
+
+    hits = _hits(spark)
+    ends = [r[1] for r in hits.groupBy(F.trunc("event_date", "month")).agg(F.max("event_date")).collect()]
+    want = None
+    for end in ends:
+        snap = backfill_daily_array(hits, ["user_id"], "event_date", "hits", end)
+        want = snap if want is None else want.unionByName(snap)
+    got = backfill_month_end_arrays(hits, ["user_id"], "event_date", "hits")
+    assert len(ends) >= 2
+    assertDataFrameEqual(got.select(*want.columns), want)
+
+
 def test_upserts_are_idempotent_and_place_skipped_days(spark):
     hits = _hits(spark).cache()
     vals = {"metric_array": "hits"}
