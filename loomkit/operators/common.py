@@ -65,6 +65,11 @@ def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     return dim.limit(max_rows + 1).count() <= max_rows
 
 
+def has_at_least(df: DataFrame, n: int) -> bool:
+    """True when ``df`` has ``n`` rows or more; reads at most ``n`` rows."""
+    return df.limit(n).count() >= n
+
+
 def join_dimension(
     fact: DataFrame,
     dim: DataFrame,
