@@ -25,8 +25,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomkit.operators.common import merge_outer
-
 STATE_COLUMNS = (
     "first_active_date", "last_active_date", "daily_active_state", "weekly_active_state", "dates_active", "date",
 )
@@ -53,27 +51,38 @@ def _states(is_new: Column, active: Column, g: Column) -> tuple[Column, Column]:
 
 
 def growth_step(prev: DataFrame | None, active: DataFrame, key: str, day: dt.date) -> DataFrame:
-    """States of ``day`` from the stored states of the day before and the keys active on ``day``."""
-    today = active.select(key).distinct().withColumn("_a", F.lit(True))
+    """States of ``day`` from the stored states of the day before and the keys active on ``day``.
+
+    A full outer join of yesterday's states with the day's distinct keys.  It
+    is written with as few DataFrame operations as possible, because a daily
+    job plans one step per day and each operation is analysed on its own.
+    """
+    today = active.select(F.col(key).alias("c_key")).distinct()
     if prev is None:
-        prev = today.limit(0).select(
-            key,
-            F.lit(None).cast("date").alias("first_active_date"),
-            F.lit(None).cast("date").alias("last_active_date"),
-            F.array().cast("array<date>").alias("dates_active"),
+        joined = today.select(
+            F.lit(None).cast(today.schema["c_key"].dataType).alias("p_key"),
+            F.lit(None).cast("date").alias("p_first"),
+            F.lit(None).cast("date").alias("p_last"),
+            F.lit(None).cast("array<date>").alias("p_dates"),
+            "c_key",
         )
     else:
-        prev = prev.select(key, "first_active_date", "last_active_date", "dates_active")
-    m = merge_outer(prev, today, [key])
-    act = F.col("c__a").isNotNull()
-    is_new = F.col("p_first_active_date").isNull()
-    g = F.datediff(F.lit(day), F.col("p_last_active_date"))
+        p = prev.select(
+            F.col(key).alias("p_key"),
+            F.col("first_active_date").alias("p_first"),
+            F.col("last_active_date").alias("p_last"),
+            F.col("dates_active").alias("p_dates"),
+        )
+        joined = p.join(today, F.col("p_key") == F.col("c_key"), "full_outer")
+    act = F.col("c_key").isNotNull()
+    is_new = F.col("p_first").isNull()
+    g = F.datediff(F.lit(day), F.col("p_last"))
     daily, weekly = _states(is_new, act, g)
-    past = F.coalesce(F.col("p_dates_active"), F.array().cast("array<date>"))
-    return m.select(
-        key,
-        F.coalesce(F.col("p_first_active_date"), F.lit(day)).alias("first_active_date"),
-        F.when(act, F.lit(day)).otherwise(F.col("p_last_active_date")).alias("last_active_date"),
+    past = F.coalesce(F.col("p_dates"), F.array().cast("array<date>"))
+    return joined.select(
+        F.coalesce(F.col("p_key"), F.col("c_key")).alias(key),
+        F.coalesce(F.col("p_first"), F.lit(day)).alias("first_active_date"),
+        F.when(act, F.lit(day)).otherwise(F.col("p_last")).alias("last_active_date"),
         daily.alias("daily_active_state"),
         weekly.alias("weekly_active_state"),
         F.when(act, F.concat(past, F.array(F.lit(day)))).otherwise(past).alias("dates_active"),
