@@ -196,8 +196,9 @@ def test_exact_medians_match_percentile(spark, bins, few):
     rows = [(rnd.choice([0.5, 0.5, 0.5, 1e-9, 3.25]) if i % 2 else rnd.uniform(-1e6, 1e6),
              None if i % 5 == 0 else float(i % 7), float("nan") if i % 3 else -2.0, None) for i in range(301)]
     rows.append((7.0, 1.0, 4.0, None))  # an even count for the second and third columns
-    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
-    cols = ["a", "b", "c", "d"]
+    rows = [r + ((float("-inf") if i % 4 == 0 else float("inf") if i % 4 == 1 else float(i)),) for i, r in enumerate(rows)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, e double")
+    cols = ["a", "b", "c", "d", "e"]
     want = df.agg(*[F.percentile(F.when(~F.isnan(c), F.col(c)), F.lit(0.5)).alias(c) for c in cols]).first().asDict()
     assert exact_medians(df, cols, bins=bins, few=few) == want
 
