@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loomkit.operators.common import fits_broadcast
+
 _IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
 
 
@@ -51,7 +53,7 @@ def geolocate(
         F.col("_block").alias("_rb"), F.col("ip_from").alias("_rf"), F.col("ip_to").alias("_rt"),
         F.col("country_code").alias("_rc"), F.col("region_name").alias("_rr"), F.col("city_name").alias("_rcity"),
     )
-    if index.limit(broadcast_rows + 1).count() <= broadcast_rows:
+    if fits_broadcast(index, broadcast_rows):
         index = F.broadcast(index)
     num = ipv4_to_long(F.col(ip))
     left = df.withColumn("_ipn", num).withColumn("_blk", F.shiftright(F.col("_ipn"), block_bits))

@@ -259,3 +259,13 @@ def test_star_join_and_top_with_filter(spark):
     assert sorted((r.m, r.name) for r in joined.collect()) == [(1, "x"), (2, "y"), (3, "x")]
     top = top_by_count(joined, "name", "m", 1, where=F.col("m") > 1)
     assert [(r.name, r.total_matches) for r in top.collect()] == [("x", 1)]
+
+
+def test_fits_broadcast_checks_rows_and_bytes(spark):
+    from loomkit.operators.common import fits_broadcast
+
+    dim = spark.createDataFrame([(i, "x" * 100) for i in range(50)], "id long, label string")
+    assert fits_broadcast(dim)
+    assert not fits_broadcast(dim, max_rows=49)
+    assert not fits_broadcast(dim, max_bytes=50 * 100)  # the labels alone take 5,000 bytes
+    assert fits_broadcast(dim.limit(0))
