@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.llm.shared_tables import stored
+from loomkit.llm.shared_tables import stored, without_documents
 from loomkit.sources.tables import read_table
 
 WINDOW = 10
@@ -168,5 +168,5 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_benchmark_text(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no window of the benchmark, with all their columns."""
-    found = contaminated_words(documents, benchmark).where("n_hit > 0").select("doc_id")
-    return documents.join(stored(found, "contaminated_documents"), "doc_id", "left_anti").select(documents.columns)
+    found = contaminated_words(documents, benchmark).where("n_hit > 0")
+    return without_documents(documents, found, "contaminated_documents")

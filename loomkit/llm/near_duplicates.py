@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from loomkit.llm.batches import sorted_groups
 from loomkit.llm.components import connected_components
-from loomkit.llm.shared_tables import stored
+from loomkit.llm.shared_tables import stored, without_documents
 from loomkit.llm.word_hashes import Words, mix, split_words
 from loomkit.sources.tables import read_table
 
@@ -247,5 +247,5 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_of_each_group(documents: DataFrame) -> DataFrame:
     """The documents with the smallest id of their near-duplicate group, with all their columns."""
-    dropped = near_duplicate_groups(documents).where("component_id <> doc_id").select("doc_id")
-    return documents.join(stored(dropped, "near_duplicates"), "doc_id", "left_anti").select(documents.columns)
+    copies = near_duplicate_groups(documents).where("component_id <> doc_id")
+    return without_documents(documents, copies, "near_duplicates")

@@ -17,3 +17,9 @@ def stored(frame: DataFrame, job: str) -> DataFrame:
     path = join_path(new_run_dir(spark, job), "rows")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def without_documents(documents: DataFrame, rejected: DataFrame, job: str) -> DataFrame:
+    """The documents whose ``doc_id`` isn't among the rejected ones, with all their columns."""
+    gone = stored(rejected.select("doc_id").distinct(), job)
+    return documents.join(gone, documents["doc_id"] == gone["doc_id"], "left_anti")
