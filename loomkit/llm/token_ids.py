@@ -14,7 +14,7 @@ from loomkit.llm.batches import spans
 from loomkit.workspace import join_path
 
 # Kept pieces; the store is emptied when it is full, which costs time only.
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 750_000
 
 # Kinds of bytes: white space, ASCII letters, apostrophe, other ASCII punctuation, anything else.
 _SPACE, _LETTER, _APOSTROPHE, _MARK, _OTHER = range(5)
@@ -55,7 +55,7 @@ class PieceEncoder:
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[bytes, np.ndarray] = {}
+        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Sequence[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, one text after the other, and the number of ids of each text."""
@@ -91,16 +91,17 @@ class PieceEncoder:
         edges = pa.py_buffer(np.append(at, len(data)).astype(np.int32))
         pieces = pa.Array.from_buffers(pa.binary(), len(at), [None, edges, pa.py_buffer(data)]).dictionary_encode()
         found = self._look_up(pieces.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         places = pieces.indices.to_numpy()
         lengths = sizes[places]
-        return np.concatenate(found)[spans((np.cumsum(sizes) - sizes)[places], lengths)], lengths, at
+        ids = np.frombuffer(b"".join(found), dtype=np.uint32)
+        return ids[spans((np.cumsum(sizes) - sizes)[places], lengths)], lengths, at
 
-    def _look_up(self, pieces: list[bytes]) -> list[np.ndarray]:
+    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
         if len(self._known) > KNOWN_PIECES:
             self._known.clear()
         known = self._known
         new = [p for p in pieces if p not in known]
         encoded = self._tokenizer.encode_batch([p.decode() for p in new], add_special_tokens=False)
-        known.update((p, np.array(e.ids, dtype=np.uint32)) for p, e in zip(new, encoded, strict=True))
+        known.update((p, np.array(e.ids, dtype=np.uint32).tobytes()) for p, e in zip(new, encoded, strict=True))
         return [known[p] for p in pieces]
