@@ -26,7 +26,7 @@ from loomkit.sources.tables import read_table
 WINDOW = 20
 MINIMISER = 4
 # Bytes of text that a task packs at a time.
-CHUNK = 16 << 20
+CHUNK = 4 << 20
 # Bytes of text whose windows are hashed at a time.
 BLOCK = 1 << 20
 # Buckets for each shuffle partition; more of them spread more evenly.
@@ -166,11 +166,14 @@ def _repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         windows = _numbers(rows.column("windows"))
         documents = np.repeat(_numbers(rows.column("documents")), windows)
         starts = spans(_numbers(rows.column("starts")), windows)
-        words = joined_words(
-            b"\n".join(reader.decompress(p) for p in rows.column("passages").to_pylist()), windows + WINDOW - 1
-        )
-        at = spans(words.first, windows)
-        later = _later(documents, starts, words.window_hashes(WINDOW)[at], words.window_hashes(WINDOW, base=1)[at])
+        hashes: list[tuple[np.ndarray, np.ndarray]] = []
+        # One packed string at a time: the bucket's whole text is never held.
+        for packed, counts in zip(rows.column("passages").to_pylist(), rows.column("windows").to_pylist(), strict=True):
+            counts = np.frombuffer(counts, dtype=np.int64)
+            words = joined_words(reader.decompress(packed), counts + WINDOW - 1)
+            at = spans(words.first, counts)
+            hashes.append((words.window_hashes(WINDOW)[at], words.window_hashes(WINDOW, base=1)[at]))
+        later = _later(documents, starts, *map(np.concatenate, zip(*hashes, strict=True)))
         documents, starts = documents[later], starts[later]
         order = np.lexsort((starts, documents))
         documents, starts = documents[order], starts[order]
