@@ -31,6 +31,8 @@ SHARE = (75, 100)
 KEYS = 16
 # Larger groups are compared as pairs of parts of this size, each pair in a task of its own.
 PART = 4096
+# Bytes of text whose shingles are hashed at a time.
+BLOCK = 1 << 20
 
 _BAND = math.log(SHARE[1] / SHARE[0])
 
@@ -48,11 +50,15 @@ def _shingles(words: Words, hashes: np.ndarray, index: int, first: int) -> np.nd
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The shingle hashes of every text; A-Z count as a-z and words end at ASCII white space."""
     values = texts.cast(pa.binary()).to_pylist()
-    for start in range(0, len(values), 256):
-        words = split_words(values[start : start + 256], lower=True)
-        hashes = words.window_hashes(SHINGLE)
-        for index, first in enumerate(words.first.tolist()):
-            yield _shingles(words, hashes, index, first)
+    start = size = 0
+    for end, text in enumerate(values, 1):
+        size += len(text or b"")
+        if size >= BLOCK or end == len(values):
+            words = split_words(values[start:end], lower=True)
+            hashes = words.window_hashes(SHINGLE)
+            for index, first in enumerate(words.first.tolist()):
+                yield _shingles(words, hashes, index, first)
+            start, size = end, 0
 
 
 def _bitmap(shingles: np.ndarray) -> bytes:
