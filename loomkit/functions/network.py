@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomkit.operators.common import fits_broadcast
-
-_IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
+_IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
 
 
 def ipv4_to_long(ip: Column) -> Column:
@@ -39,7 +37,6 @@ def geolocate(
     ranges: DataFrame,
     out: str = "geodata",
     block_bits: int = 16,
-    broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
     """Add ``out``: ``{"country", "state", "city"}`` JSON for an IPv4 address inside a range, else ``{}``.
 
@@ -53,8 +50,6 @@ def geolocate(
         F.col("_block").alias("_rb"), F.col("ip_from").alias("_rf"), F.col("ip_to").alias("_rt"),
         F.col("country_code").alias("_rc"), F.col("region_name").alias("_rr"), F.col("city_name").alias("_rcity"),
     )
-    if fits_broadcast(index, broadcast_rows):
-        index = F.broadcast(index)
     num = ipv4_to_long(F.col(ip))
     left = df.withColumn("_ipn", num).withColumn("_blk", F.shiftright(F.col("_ipn"), block_bits))
     cond = (F.col("_blk") == F.col("_rb")) & (F.col("_ipn") >= F.col("_rf")) & (F.col("_ipn") <= F.col("_rt"))

@@ -8,9 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension that a join may broadcast to every task: in rows, and in estimated bytes (each
-# row's JSON text, counting at least 8 bytes per field).
-BROADCAST_ROW_LIMIT = 2_000_000
-BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
@@ -62,38 +59,12 @@ def merge_outer(prev: DataFrame, cur: DataFrame, keys: Sequence[str], null_safe:
     )
 
 
-def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows of at most ``max_bytes`` estimated bytes.
+def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a fact table to a dimension.
 
-    A row's size is estimated as its JSON text, but at least 8 bytes per
-    field.  One aggregate over at most ``max_rows + 1`` rows measures both, so
-    the check itself stays bounded however large ``dim`` is.
+    Spark broadcasts the dimension when its size statistics, or the size it
+    turns out to have at run time, are below ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    text = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in dim.columns])))
-    size = F.greatest(text, F.lit(8 * len(dim.columns)))
-    r = dim.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
-    return r["n"] <= max_rows and (r["b"] or 0) <= max_bytes
-
-
-def has_at_least(df: DataFrame, n: int) -> bool:
-    """True when ``df`` has ``n`` rows or more; reads at most ``n`` rows."""
-    return df.limit(n).count() >= n
-
-
-def join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    max_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join a fact table to a dimension, broadcasting the dimension only below a checked size.
-
-    Beyond ``max_rows`` the join is left to the planner (a shuffled join, which
-    adaptive execution may still turn into a broadcast at run time).
-    """
-    if fits_broadcast(dim, max_rows):
-        return fact.join(F.broadcast(dim), on, how)
     return fact.join(dim, on, how)
 
 

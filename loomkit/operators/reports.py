@@ -106,20 +106,13 @@ def star_join(
     facts: DataFrame,
     dims: Sequence[tuple[DataFrame, str | Sequence[str]]],
     how: str = "inner",
-    broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Join a fact table to its dimensions in order, facts first.
 
-    With ``broadcast_rows`` a dimension of at most that many rows (checked) is
-    broadcast; larger ones, and all of them without the limit, use the
-    planner's join (a sort-merge join without exchange when both sides are
-    bucketed alike on the key).
+    Spark broadcasts small dimensions by their size statistics; tables bucketed
+    alike on the key join without an exchange.
     """
-    from loomkit.operators.common import fits_broadcast
-
     out = facts
     for dim, on in dims:
-        if broadcast_rows is not None and fits_broadcast(dim, broadcast_rows):
-            dim = F.broadcast(dim)
         out = out.join(dim, on, how)
     return out

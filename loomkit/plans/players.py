@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.functions.tiers import PLAYER_SCORING_TIERS
-from loomkit.operators.common import best_per_key, drop_duplicate_rows, has_at_least
+from loomkit.operators.common import best_per_key, drop_duplicate_rows
 from loomkit.operators.dimensions import (
     backfill_cumulative,
     cumulate_step,
@@ -100,33 +100,27 @@ STEP_COLUMNS = (
 )
 
 
-# Snapshots are stored bucketed on the player once the staged season rows reach this many rows.
-BUCKETED_STATE_MIN_ROWS = 5_000_000
-
-
 def run_cumulative_steps(
-    job: Job, rows: DataFrame, first: int, last: int, table: str, bucketed_state: bool | None = None
+    job: Job, rows: DataFrame, first: int, last: int, table: str, bucketed_state: bool = False
 ) -> None:
     """Advance the stored snapshot table one season at a time from ``first`` to ``last``.
 
     The season rows are staged once, partitioned by season, so each step reads
     only its own season.  Each step reads the stored previous snapshot and
-    replaces only its own partition: a rerun or a resume after a stop starts
-    from the last season written.  For large inputs (or with
-    ``bucketed_state=True``) snapshots are stored bucketed on the player, so a
-    step's merge reads the previous snapshot in place and shuffles only the
-    season's rows.
+    replaces only its own partition: a rerun of a season gives the same
+    rows.  With ``bucketed_state=True`` snapshots are stored bucketed on the
+    player, so a step's merge reads the previous snapshot in place and shuffles
+    only the season's rows.
     """
     spark = job.spark
     stage = job.path("season_rows")
     write_partitioned(rows, stage, ["season"])
     staged = spark.read.parquet(stage)
     rows_schema = staged.schema
-    bucketed = bucketed_state if bucketed_state is not None else has_at_least(staged, BUCKETED_STATE_MIN_ROWS)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     prev = None
     for season in range(first, last + 1):
-        if season > first and bucketed:
+        if season > first and bucketed_state:
             prev = read_bucketed_partition(spark, table, "current_season", season - 1, [KEY], buckets)
         elif season > first:
             prev = read_day(spark, table, "current_season", season - 1)
@@ -136,13 +130,13 @@ def run_cumulative_steps(
         step = cumulate_step(
             prev, cur, KEY, "season", season, FIELDS, "pts", PLAYER_SCORING_TIERS, static=STEP_STATIC
         )
-        if bucketed:
+        if bucketed_state:
             write_bucketed_partition(step.select(*STEP_COLUMNS), table, "current_season", season, [KEY], buckets)
         else:
             write_one_partition(step.select(*STEP_COLUMNS), table, "current_season", season)
 
 
-def players_cumulative_incremental(spark: SparkSession, data_dir: str, bucketed_state: bool | None = None) -> DataFrame:
+def players_cumulative_incremental(spark: SparkSession, data_dir: str, bucketed_state: bool = False) -> DataFrame:
     """All snapshots built season by season, each step merging the stored previous snapshot."""
     job = Job(spark, data_dir, "players_cumulative_incremental")
     raw, rows = _inputs(job)

@@ -11,8 +11,8 @@ from loomkit.plans.base import Job
 
 SEASON_STATS = ("gp", "pts", "reb", "ast", "netrtg", "oreb_pct", "dreb_pct", "usg_pct", "ts_pct", "ast_pct")
 # Declared text formats of the season table: height like 6-7; draft year of four digits or Undrafted.
-HEIGHT_FORMAT = r"^[0-9]-[0-9]{1,2}$"
-DRAFT_YEAR_FORMAT = r"^([0-9]{4}|Undrafted)$"
+HEIGHT_FORMAT = r"^[0-9]-[0-9]{1,2}\z"
+DRAFT_YEAR_FORMAT = r"^([0-9]{4}|Undrafted)\z"
 
 
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from loomkit.operators.arrays import (
     sum_array_positions,
     upsert_day,
 )
-from loomkit.operators.common import has_at_least, join_dimension
+from loomkit.operators.common import join_dimension
 from loomkit.operators.datelists import cumulate_dates, datelist_backfill, dates_to_map
 from loomkit.operators.growth import (
     growth_snapshot,
@@ -106,16 +106,6 @@ def _day_input(job: Job, path: str, day: dt.date, col: str = "event_date") -> Da
     return part
 
 
-# Daily state is stored bucketed on its key once the staged activity has this many rows: below it,
-# shuffling the state is cheaper than registering and writing a bucketed table every day.
-BUCKETED_STATE_MIN_ROWS = 5_000_000
-
-
-def bucket_state(stage: DataFrame, forced: bool | None) -> bool:
-    """Whether daily state is stored bucketed: as ``forced``, or by the size of the staged input."""
-    return forced if forced is not None else has_at_least(stage, BUCKETED_STATE_MIN_ROWS)
-
-
 def run_daily(job: Job, first: dt.date, last: dt.date, table: str, col: str, step, bucket_keys=None) -> None:
     """Run ``step(prev, day)`` for each day, reading the stored previous partition and writing its own.
 
@@ -147,24 +137,26 @@ def run_daily(job: Job, first: dt.date, last: dt.date, table: str, col: str, ste
 
 # ----------------------------------------------------------------------------- date lists
 
-def _cumulated(job: Job, active: DataFrame, keys, list_col: str, day, null_safe=False, bucketed=None) -> DataFrame:
+def _cumulated(job: Job, active: DataFrame, keys, list_col: str, day, null_safe=False, bucketed=False) -> DataFrame:
     day = as_date(day)
     stage = stage_by_day(job, active.distinct(), "active")
     staged = job.spark.read.parquet(stage)
     first, _ = day_span(staged)
     # a null-safe key join cannot use a bucketed layout, so only plain keys are stored bucketed
-    bucket_keys = list(keys) if not null_safe and bucket_state(staged, bucketed) else None
+    bucket_keys = list(keys) if not null_safe and bucketed else None
     table = job.path("snapshots")
 
     def step(prev, d):
         return cumulate_dates(prev, _day_input(job, stage, d), keys, d, list_col, "date", null_safe=null_safe)
 
+    if day < first:
+        return step(None, day).select(*keys, list_col, "date")
     run_daily(job, first, day, table, "date", step, bucket_keys=bucket_keys)
     return read_day(job.spark, table, "date", day).select(*keys, list_col, "date")
 
 
 def users_cumulated(
-    spark: SparkSession, data_dir: str, day: str | dt.date = DEFAULT_DAY, bucketed_state: bool | None = None
+    spark: SparkSession, data_dir: str, day: str | dt.date = DEFAULT_DAY, bucketed_state: bool = False
 ) -> DataFrame:
     """Each user's distinct active days up to ``day``, advanced one daily snapshot at a time."""
     job = Job(spark, data_dir, "users_cumulated")
@@ -173,7 +165,7 @@ def users_cumulated(
 
 
 def hosts_cumulated(
-    spark: SparkSession, data_dir: str, day: str | dt.date = DEFAULT_DAY, bucketed_state: bool | None = None
+    spark: SparkSession, data_dir: str, day: str | dt.date = DEFAULT_DAY, bucketed_state: bool = False
 ) -> DataFrame:
     """Each host's distinct days with traffic up to ``day`` (hosts compared exactly as stored)."""
     job = Job(spark, data_dir, "hosts_cumulated")
@@ -286,7 +278,7 @@ def _run_upserts(job: Job, stage: str, first: dt.date, last: dt.date, table: str
 def array_metrics_table(job: Job) -> str:
     """Build the per-user monthly ``site_hits`` arrays by daily upserts and return the table path."""
     stage = stage_by_day(job, _user_daily_hits(job), "hits")
-    first, last = day_span(job.spark.read.parquet(stage))
+    first, last = day_span(web_events(job).filter(F.col("event_date").isNotNull()))
     table = job.path("array_metrics")
     _run_upserts(
         job, stage, first, last, table, ["user_id"], {"metric_array": "hits"}, "month_start", "float",
@@ -339,7 +331,7 @@ def host_activity_reduced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly reduced fact per host (daily hits and distinct visitors), maintained by daily upserts."""
     job = Job(spark, data_dir, "host_activity_reduced")
     stage = stage_by_day(job, _host_daily(job), "host_daily")
-    first, last = day_span(spark.read.parquet(stage))
+    first, last = day_span(web_events(job).filter(F.col("event_date").isNotNull()))
     table = job.path("host_activity_reduced")
     _run_upserts(job, stage, first, last, table, ["host"], HOST_VALUES, "month", "int")
     return spark.read.parquet(table).select("month", "host", "hit_array", "unique_visitors")
@@ -353,7 +345,7 @@ def _active_users(job: Job) -> DataFrame:
     ).distinct()
 
 
-def users_growth_accounting(spark: SparkSession, data_dir: str, bucketed_state: bool | None = None) -> DataFrame:
+def users_growth_accounting(spark: SparkSession, data_dir: str, bucketed_state: bool = False) -> DataFrame:
     """Daily and weekly lifecycle states of every user seen so far, one partition per day."""
     job = Job(spark, data_dir, "users_growth_accounting")
     first, last = day_span(web_events(job).filter(F.col("event_date").isNotNull()))
@@ -363,7 +355,7 @@ def users_growth_accounting(spark: SparkSession, data_dir: str, bucketed_state:
     def step(prev, d):
         return growth_step(prev, _day_input(job, stage, d), "user_id", d)
 
-    bucket_keys = ["user_id"] if bucket_state(spark.read.parquet(stage), bucketed_state) else None
+    bucket_keys = ["user_id"] if bucketed_state else None
     run_daily(job, first, last, table, "date", step, bucket_keys=bucket_keys)
     return spark.read.parquet(table).select(*GROWTH_COLUMNS)
 

@@ -19,18 +19,17 @@ from loomkit.operators.dimensions import (
 SEASONS = "player_name string, season int, gp float, pts float, reb float, ast float, height string"
 
 
-def test_scd_generation_merges_equal_periods_and_splits_changes(spark):
-    # Same shape as the classic type-2 unit test: two entities, one change.
+def test_history_of_several_keys_with_a_gap_and_a_returning_value(spark):
     src = spark.createDataFrame(
-        [("first", 2001, "Good"), ("first", 2002, "Good"), ("first", 2003, "Bad"), ("second", 2003, "Bad")],
-        "player_name string, current_season bigint, scoring_class string",
+        [("oak", 7, 2010, 3), ("oak", 7, 2011, 3), ("oak", 7, 2014, 3), ("oak", 7, 2015, 1), ("oak", 7, 2016, 3),
+         ("oak", 8, 2011, None), ("elm", 7, 2012, 1), ("elm", 7, 2013, None), ("elm", 7, 2014, None)],
+        "street string, house int, year int, grade int",
     )
-    got = scd2_backfill(src, ["player_name"], "current_season", ["scoring_class"], start="start_date", end="end_date")
-    want = spark.createDataFrame(
-        [("first", "Good", 2001, 2002), ("first", "Bad", 2003, 2003), ("second", "Bad", 2003, 2003)],
-        "player_name string, scoring_class string, start_date bigint, end_date bigint",
-    )
-    assertDataFrameEqual(got.select(*want.columns), want)
+    got = scd2_backfill(src, ["street", "house"], "year", ["grade"], start="since", end="until")
+    assert {(r.street, r.house, r.since, r.until, r.grade) for r in got.collect()} == {
+        ("oak", 7, 2010, 2014, 3), ("oak", 7, 2015, 2015, 1), ("oak", 7, 2016, 2016, 3), ("oak", 8, 2011, 2011, None),
+        ("elm", 7, 2012, 2012, 1), ("elm", 7, 2013, 2014, None),
+    }
 
 
 def test_scd_returning_value_and_null_runs(spark):

@@ -160,14 +160,12 @@ def test_upserts_are_idempotent_and_place_skipped_days(spark):
 
 
 def test_position_sums_and_daily_expansion(spark):
-    # Same shape as the classic positional-sum unit test, with a non-empty row in another partition.
     df = spark.createDataFrame(
-        [("2023-03-01", [0, 1, 3], "2023-03-31"), ("2023-03-01", [1, 2, 3], "2023-03-31"),
-         ("2023-04-01", [], "2023-03-31"), ("2023-03-01", [9, 9, 9], "2023-03-30")],
-        "month_start string, hit_array array<bigint>, date_partition string",
-    ).filter(F.col("date_partition") == "2023-03-31")
-    got = sum_array_positions(df, ["month_start"], "hit_array", [1, 2, 3], ["a", "b", "c"], fill=0)
-    assert sorted(tuple(r) for r in got.collect()) == [("2023-03-01", 1, 3, 6), ("2023-04-01", 0, 0, 0)]
+        [("north", [4, None, 6, 8]), ("north", [10]), ("south", [None, 2]), ("west", None)],
+        "region string, visits array<int>",
+    )
+    got = sum_array_positions(df, ["region"], "visits", [1, 3, 4], ["first", "third", "fourth"], fill=0)
+    assert {tuple(r) for r in got.collect()} == {("north", 14, 6, 8), ("south", 0, 0, 0), ("west", 0, 0, 0)}
     arrays = spark.createDataFrame(
         [("m", dt.date(2023, 1, 1), [1.0, None, 3.0, 4.0]), ("m", dt.date(2023, 1, 1), [2.0, 2.0])],
         "metric_name string, month_start date, metric_array array<float>",

@@ -10,20 +10,19 @@ from loomkit.operators.graph import as_text, build_vertices, cooccurrence_edges
 from loomkit.operators.reports import adjacency_rollup, breakdown, pair_activity, top_by_count, top_per_group
 
 
-def test_vertex_generation_keeps_first_row(spark):
-    # Same shape as the classic vertex unit test, with a sequence column fixing "first".
-    teams = spark.createDataFrame(
-        [(1, 0, "GSW", "Warriors", "San Francisco", "Chase Center", 1900),
-         (1, 1, "GSW", "Bad Warriors", "San Francisco", "Chase Center", 1900)],
-        "team_id bigint, seq int, abbreviation string, nickname string, city string, arena string, yearfounded bigint",
+def test_vertices_take_each_first_record_with_its_nulls(spark):
+    # Invented clubs; the later records of club 31 differ and must not leak into its vertex.
+    clubs = spark.createDataFrame(
+        [(31, 5, "Harbour Herons", None), (31, 2, None, 1974), (31, 9, "Herons", 1980), (44, 1, "Moor Owls", None)],
+        "club int, position int, title string, founded int",
     )
-    first = first_per_key(teams, ["team_id"], ["seq"])
-    v = build_vertices(first, F.col("team_id"), "team", {
-        "abbreviation": F.col("abbreviation"), "nickname": F.col("nickname"), "city": F.col("city"),
-        "arena": F.col("arena"), "year_founded": as_text("yearfounded")}).collect()
-    assert len(v) == 1 and v[0].identifier == 1 and v[0].type == "team"
-    assert v[0].properties == {"abbreviation": "GSW", "nickname": "Warriors", "city": "San Francisco",
-                               "arena": "Chase Center", "year_founded": "1900"}
+    vertices = build_vertices(
+        first_per_key(clubs, ["club"], ["position"]), F.col("club"), "club",
+        {"title": F.col("title"), "founded": as_text("founded")},
+    )
+    assert {(r.identifier, r.type, tuple(sorted(r.properties.items()))) for r in vertices.collect()} == {
+        (31, "club", (("founded", "1974"), ("title", None))), (44, "club", (("founded", None), ("title", "Moor Owls"))),
+    }
 
 
 def test_best_per_key_prefers_largest_and_null_lowest(spark):
@@ -255,17 +254,7 @@ def test_star_join_and_top_with_filter(spark):
 
     facts = spark.createDataFrame([(1, 10), (2, 20), (3, 10)], "m int, mapid int")
     maps = spark.createDataFrame([(10, "x"), (20, "y")], "mapid int, name string")
-    joined = star_join(facts, [(maps, "mapid")], broadcast_rows=100)
+    joined = star_join(facts, [(maps, "mapid")])
     assert sorted((r.m, r.name) for r in joined.collect()) == [(1, "x"), (2, "y"), (3, "x")]
     top = top_by_count(joined, "name", "m", 1, where=F.col("m") > 1)
     assert [(r.name, r.total_matches) for r in top.collect()] == [("x", 1)]
-
-
-def test_fits_broadcast_checks_rows_and_bytes(spark):
-    from loomkit.operators.common import fits_broadcast
-
-    dim = spark.createDataFrame([(i, "x" * 100) for i in range(50)], "id long, label string")
-    assert fits_broadcast(dim)
-    assert not fits_broadcast(dim, max_rows=49)
-    assert not fits_broadcast(dim, max_bytes=50 * 100)  # the labels alone take 5,000 bytes
-    assert fits_broadcast(dim.limit(0))
