@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:
@@ -33,8 +34,8 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Ite
 
 def byte_slices(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose ``column`` holds about ``limit`` bytes; a longer value stands alone."""
-    sizes = batch.column(column).cast(pa.binary())
-    total = np.cumsum(np.fromiter((len(v) if v is not None else 0 for v in sizes.to_pylist()), np.int64, len(sizes)))
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
+    total = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < batch.num_rows:
         before = total[start - 1] if start else 0

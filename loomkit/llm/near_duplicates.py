@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.llm.batches import sorted_groups
+from loomkit.llm.batches import byte_slices, sorted_groups
 from loomkit.llm.components import connected_components
 from loomkit.llm.shared_tables import stored, without_documents
 from loomkit.llm.word_hashes import Words, mix, split_words
@@ -49,16 +49,11 @@ def _shingles(words: Words, hashes: np.ndarray, index: int, first: int) -> np.nd
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The shingle hashes of every text; A-Z count as a-z and words end at ASCII white space."""
-    values = texts.cast(pa.binary()).to_pylist()
-    start = size = 0
-    for end, text in enumerate(values, 1):
-        size += len(text or b"")
-        if size >= BLOCK or end == len(values):
-            words = split_words(values[start:end], lower=True)
-            hashes = words.window_hashes(SHINGLE)
-            for index, first in enumerate(words.first.tolist()):
-                yield _shingles(words, hashes, index, first)
-            start, size = end, 0
+    for block in byte_slices(pa.record_batch([texts], names=["text"]), "text", BLOCK):
+        words = split_words(block.column("text").cast(pa.binary()).to_pylist(), lower=True)
+        hashes = words.window_hashes(SHINGLE)
+        for index, first in enumerate(words.first.tolist()):
+            yield _shingles(words, hashes, index, first)
 
 
 def _bitmap(shingles: np.ndarray) -> bytes:

@@ -5,15 +5,17 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from loomkit.llm.batches import spans
+from loomkit.llm.word_hashes import Words
 from loomkit.workspace import join_path
 
-# Kept pieces; the store is emptied when it is full, which costs time only.
+# Kept pieces; when there are more, they are forgotten and encoded again, which costs time only.
 KNOWN_PIECES = 750_000
 
 # Kinds of bytes: white space, ASCII letters, apostrophe, other ASCII punctuation, anything else.
@@ -55,7 +57,13 @@ class PieceEncoder:
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known pieces are two hashes of their bytes, sorted by the first, and a range of ``_ids``."""
+        self._first = self._second = np.zeros(0, dtype=np.uint64)
+        self._starts = self._sizes = np.zeros(0, dtype=np.int64)
+        self._ids = np.zeros(0, dtype=np.uint32)
 
     def encode(self, texts: Sequence[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, one text after the other, and the number of ids of each text."""
@@ -90,18 +98,31 @@ class PieceEncoder:
         at = np.concatenate(([0], np.flatnonzero(cut) + 1))
         edges = pa.py_buffer(np.append(at, len(data)).astype(np.int32))
         pieces = pa.Array.from_buffers(pa.binary(), len(at), [None, edges, pa.py_buffer(data)]).dictionary_encode()
-        found = self._look_up(pieces.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts, sizes = self._look_up(pieces.dictionary)
         places = pieces.indices.to_numpy()
         lengths = sizes[places]
-        ids = np.frombuffer(b"".join(found), dtype=np.uint32)
-        return ids[spans((np.cumsum(sizes) - sizes)[places], lengths)], lengths, at
-
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._known) > KNOWN_PIECES:
-            self._known.clear()
-        known = self._known
-        new = [p for p in pieces if p not in known]
-        encoded = self._tokenizer.encode_batch([p.decode() for p in new], add_special_tokens=False)
-        known.update((p, np.array(e.ids, dtype=np.uint32).tobytes()) for p, e in zip(new, encoded, strict=True))
-        return [known[p] for p in pieces]
+        return self._ids[spans(starts[places], lengths)], lengths, at
+
+    def _look_up(self, pieces: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``_ids`` the ids of each piece start, and how many there are."""
+        edges = np.frombuffer(pieces.buffers()[1], dtype=np.int32)[: len(pieces) + 1].astype(np.int64)
+        words = Words(pieces.buffers()[2].to_pybytes(), edges[:-1], edges[1:], np.zeros(0, dtype=np.int64))
+        first, second = (words.hashes(words.starts, words.ends, base) for base in (0, 1))
+        if len(self._first) > KNOWN_PIECES:
+            self._forget()
+        at = np.searchsorted(self._first, first)
+        known = np.append(self._first, 0)[at] == first
+        known &= np.append(self._second, 0)[at] == second
+        new = np.flatnonzero(~known)
+        if len(new):
+            texts = [p.decode() for p in pieces.take(pa.array(new)).to_pylist()]
+            encoded = [e.ids for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
+            sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+            order = np.argsort(np.concatenate([self._first, first[new]]), kind="stable")
+            self._first = np.concatenate([self._first, first[new]])[order]
+            self._second = np.concatenate([self._second, second[new]])[order]
+            self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(sizes) - sizes])[order]
+            self._sizes = np.concatenate([self._sizes, sizes])[order]
+            self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(encoded), np.uint32)])
+            at = np.searchsorted(self._first, first)
+        return self._starts[at], self._sizes[at]
