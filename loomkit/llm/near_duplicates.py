@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.llm.batches import byte_slices, sorted_groups
+from loomkit.llm.batches import byte_slices, freeing, sorted_groups
 from loomkit.llm.components import connected_components
 from loomkit.llm.shared_tables import stored, without_documents
 from loomkit.llm.word_hashes import Words, mix, split_words
@@ -74,6 +74,7 @@ def _tiles(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate([mix(keys + np.uint64(b)) for b in (band, band + 1)]).view(np.int64)
 
 
+@freeing
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, names, bitmaps, tiles = [], [], [], []
@@ -175,12 +176,14 @@ def _links(ids: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]) ->
     return pa.RecordBatch.from_arrays([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])], names=["a", "b"])
 
 
+@freeing
 def _possible_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, rows in sorted_groups(batches, ["tile", "part"]):
         sizes = rows.column("n_shingles").to_numpy()
         yield _links(rows.column("doc_id").to_numpy(), _bounded_overlap(sizes, rows.column("bitmap").to_pylist()))
 
 
+@freeing
 def _exact_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, rows in sorted_groups(batches, ["block", "part"]):
         sets = list(shingle_sets(rows.column("text").combine_chunks()))

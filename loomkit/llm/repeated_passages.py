@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.llm.batches import byte_slices, sorted_groups, spans
+from loomkit.llm.batches import byte_slices, freeing, sorted_groups, spans
 from loomkit.llm.shared_tables import stored
 from loomkit.llm.word_hashes import joined_words, sliding_min, split_words
 from loomkit.sources.tables import read_table
@@ -129,6 +129,7 @@ def _packed_passages(buckets: int):
         [("bucket", pa.int32()), *((n, pa.binary()) for n in ("passages", "documents", "starts", "windows"))]
     )
 
+    @freeing
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in byte_slices(batch, "text", CHUNK):
@@ -146,6 +147,7 @@ def _numbers(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.int64)
 
 
+@freeing
 def _repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sort the windows of one bucket after the other and return the runs that occurred earlier."""
 
@@ -198,6 +200,7 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     )
 
 
+@freeing
 def _without_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out: dict[str, list] = {"n_words": [], "n_removed": [], "kept_sha256": [], "kept_text": []}

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loomkit.llm.batches import byte_slices
+from loomkit.llm.batches import byte_slices, freeing
 from loomkit.llm.shared_tables import stored
 from loomkit.llm.token_ids import encoder, tokenizer_path
 from loomkit.sources.tables import read_table
@@ -28,12 +28,13 @@ from loomkit.sources.tables import read_table
 CAPACITY = 4096
 END_ID = 1
 # Bytes of text that are encoded at a time.
-CHUNK = 8 << 20
+CHUNK = 2 << 20
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, rank long"
 
 
 def _cut(path: str, capacity: int, end_id: int):
+    @freeing
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, dtype=np.int64)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomkit.llm.batches import freeing
 from loomkit.llm.shared_tables import stored, without_documents
 from loomkit.sources.tables import read_table
 
@@ -48,6 +49,7 @@ def _term_hashes(text: bytes | None) -> np.ndarray:
     return np.fromiter((zlib.crc32(w) & (1 << HASH_BITS) - 1 for w in words), np.int32, len(words))
 
 
+@freeing
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         terms = [np.unique(_term_hashes(t)) for t in batch.column("text").cast(pa.binary()).to_pylist()]
@@ -143,6 +145,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> FactorizationMachin
 
 
 def _scores(model: FactorizationMachine):
+    @freeing
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = [model.score(_term_hashes(t)) for t in batch.column("text").cast(pa.binary()).to_pylist()]
