@@ -10,13 +10,17 @@ from loomkit.workspace import join_path, new_run_dir
 
 
 class Job:
-    """One run of a job: its session, the raw-table folder and a private output folder."""
+    """One run of a job: its session, the raw-table folder and an output folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str, name: str):
+    The output folder is a new one, or ``state_dir``, in which an earlier run
+    left its tables for this one to continue.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, name: str, state_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.name = name
-        self._run_dir: str | None = None
+        self._run_dir = state_dir
 
     @property
     def run_dir(self) -> str:

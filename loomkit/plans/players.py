@@ -24,6 +24,7 @@ from loomkit.operators.dimensions import (
 )
 from loomkit.plans.base import Job, max_value, min_value
 from loomkit.sources.layout import (
+    last_partition,
     read_bucketed_partition,
     read_day,
     read_partition,
@@ -110,7 +111,9 @@ def run_cumulative_steps(
     replaces only its own partition: a rerun of a season gives the same
     rows.  With ``bucketed_state=True`` snapshots are stored bucketed on the
     player, so a step's merge reads the previous snapshot in place and shuffles
-    only the season's rows.
+    only the season's rows.  Where ``table`` already holds seasons, the last of
+    them is written again, since its run may have been stopped, and those before
+    it stay as they are.
     """
     spark = job.spark
     stage = job.path("season_rows")
@@ -119,7 +122,9 @@ def run_cumulative_steps(
     rows_schema = staged.schema
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     prev = None
-    for season in range(first, last + 1):
+    stored = last_partition(spark, table, "current_season")
+    begin = first if stored is None else max(first, min(stored, last))
+    for season in range(begin, last + 1):
         if season > first and bucketed_state:
             prev = read_bucketed_partition(spark, table, "current_season", season - 1, [KEY], buckets)
         elif season > first:
@@ -136,11 +141,20 @@ def run_cumulative_steps(
             write_one_partition(step.select(*STEP_COLUMNS), table, "current_season", season)
 
 
-def players_cumulative_incremental(spark: SparkSession, data_dir: str, bucketed_state: bool = False) -> DataFrame:
-    """All snapshots built season by season, each step merging the stored previous snapshot."""
-    job = Job(spark, data_dir, "players_cumulative_incremental")
+def players_cumulative_incremental(
+    spark: SparkSession,
+    data_dir: str,
+    bucketed_state: bool = False,
+    state_dir: str | None = None,
+    through: int | None = None,
+) -> DataFrame:
+    """All snapshots up to season ``through``, each step merging the stored previous snapshot.
+
+    With the ``state_dir`` of an earlier run, the job goes on from the last season stored there.
+    """
+    job = Job(spark, data_dir, "players_cumulative_incremental", state_dir)
     raw, rows = _inputs(job)
-    first, last = min_value(raw, "season"), max_value(raw, "season")
+    first, last = min_value(raw, "season"), max_value(raw, "season") if through is None else through
     table = job.path("players")
     run_cumulative_steps(job, rows, first, last, table, bucketed_state)
     return spark.read.parquet(table).select(*STEP_COLUMNS)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.functions.bits import activity_metrics, datelist_to_bits, day_bit
-from loomkit.functions.dates import as_date, day_range, utc_day
+from loomkit.functions.dates import as_date, day_range, utc_day, within_utc_day
 from loomkit.functions.patterns import REFERRER_CHANNEL_RULES, classify_by_pattern
 from loomkit.operators.analytics import funnel_conversion as funnel
 from loomkit.operators.analytics import grouping_sets_report, rolling_metrics
@@ -41,6 +41,7 @@ from loomkit.operators.reports import adjacency_rollup, pair_activity
 from loomkit.operators.sessions import sessionize
 from loomkit.plans.base import Job
 from loomkit.sources.layout import (
+    last_partition,
     layout_report,
     read_bucketed_partition,
     read_day,
@@ -63,9 +64,12 @@ GROWTH_COLUMNS = (
 
 # ----------------------------------------------------------------------------- inputs
 
-def web_events(job: Job) -> DataFrame:
-    """The hit log with its UTC ``event_date``."""
-    return job.read("web_events").withColumn("event_date", utc_day(F.col("event_time")))
+def web_events(job: Job, day: dt.date | None = None) -> DataFrame:
+    """The hit log, or one UTC day of it, with its UTC ``event_date``."""
+    hits = job.read("web_events")
+    if day is not None:
+        hits = hits.filter(within_utc_day(F.col("event_time"), day))
+    return hits.withColumn("event_date", utc_day(F.col("event_time")))
 
 
 def devices_once(job: Job) -> DataFrame:
@@ -110,15 +114,18 @@ def run_daily(job: Job, first: dt.date, last: dt.date, table: str, col: str, ste
     """Run ``step(prev, day)`` for each day, reading the stored previous partition and writing its own.
 
     Every step is one small job: it reads one stored partition and one staged
-    day and replaces one partition, so a rerun of a day is idempotent and a
-    stopped run can resume from the last day written.  With ``bucket_keys``
+    day and replaces one partition, so a rerun of a day is idempotent.  Where
+    ``table`` already holds days, the last of them is written again, since its
+    run may have been stopped, and those before it stay as they are.  With ``bucket_keys``
     (the keys the step joins on) each partition is stored bucketed on them, so
     the step's join reads the previous state without shuffling it and only the
     day's rows are exchanged.
     """
     schema = None
     buckets = int(job.spark.conf.get("spark.sql.shuffle.partitions"))
-    for day in day_range(first, last):
+    stored = last_partition(job.spark, table, col)
+    begin = first if stored is None else max(first, min(stored, last))
+    for day in day_range(begin, last):
         prev_day = day - dt.timedelta(days=1)
         if day == first:
             prev = None
@@ -156,10 +163,17 @@ def _cumulated(job: Job, active: DataFrame, keys, list_col: str, day, null_safe=
 
 
 def users_cumulated(
-    spark: SparkSession, data_dir: str, day: str | dt.date = DEFAULT_DAY, bucketed_state: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    day: str | dt.date = DEFAULT_DAY,
+    bucketed_state: bool = False,
+    state_dir: str | None = None,
 ) -> DataFrame:
-    """Each user's distinct active days up to ``day``, advanced one daily snapshot at a time."""
-    job = Job(spark, data_dir, "users_cumulated")
+    """Each user's distinct active days up to ``day``, advanced one daily snapshot at a time.
+
+    With the ``state_dir`` of an earlier run, the job goes on from the last day stored there.
+    """
+    job = Job(spark, data_dir, "users_cumulated", state_dir)
     e = web_events(job).filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
     return _cumulated(job, e.select("user_id", "event_date"), ["user_id"], "dates_active", day, bucketed=bucketed_state)
 
@@ -317,8 +331,8 @@ def array_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return length_profile(array_metrics_backfill(job), "metric_array")
 
 
-def _host_daily(job: Job) -> DataFrame:
-    e = web_events(job).filter(F.col("host").isNotNull() & F.col("event_date").isNotNull())
+def _host_daily(job: Job, day: dt.date | None = None) -> DataFrame:
+    e = web_events(job, day).filter(F.col("host").isNotNull() & F.col("event_date").isNotNull())
     return e.groupBy("host", "event_date").agg(
         F.count(F.lit(1)).alias("hits"), F.countDistinct("user_id").alias("visitors")
     )
@@ -339,8 +353,8 @@ def host_activity_reduced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- growth accounting
 
-def _active_users(job: Job) -> DataFrame:
-    return web_events(job).filter(F.col("user_id").isNotNull() & F.col("event_date").isNotNull()).select(
+def _active_users(job: Job, day: dt.date | None = None) -> DataFrame:
+    return web_events(job, day).filter(F.col("user_id").isNotNull() & F.col("event_date").isNotNull()).select(
         "user_id", "event_date"
     ).distinct()
 
@@ -403,13 +417,13 @@ def daily_web_refresh(spark: SparkSession, data_dir: str, day: str | dt.date = D
             hosts, ["month"],
         )
         write_partitioned(growth_snapshot(active, "user_id", "event_date", prev_day), growth, ["date"])
-    today_active = active.filter(F.col("event_date") == F.lit(day))
+    today_active = _active_users(job, day)
     prev_lists = read_day(spark, cumulated, "date", prev_day)
     write_partitioned(cumulate_dates(prev_lists, today_active, ["user_id"], day), cumulated, ["date"])
     month_rows = read_day(spark, hosts, "month", day.replace(day=1))
     if month_rows is not None:
         month_rows = month_rows.drop("month")
-    host_today = _host_daily(job).filter(F.col("event_date") == F.lit(day))
+    host_today = _host_daily(job, day)
     upsert_partition(upsert_day(month_rows, host_today, ["host"], HOST_VALUES, day, "month", "int"), hosts, ["month"])
     prev_states = read_day(spark, growth, "date", prev_day)
     write_partitioned(growth_step(prev_states, today_active, "user_id", day), growth, ["date"])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,6 +142,16 @@ def read_day(spark: SparkSession, table: str, column: str, value, schema=None) -
         raise
 
 
+def last_partition(spark: SparkSession, table: str, column: str):
+    """The largest stored value of a partition column, or ``None`` when nothing is stored yet."""
+    try:
+        return spark.read.parquet(table).agg(F.max(column)).first()[0]
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def _state_table_name(table: str, column: str, value) -> str:
     """A catalog name for one stored partition, unique to its folder."""
     import hashlib
