@@ -464,6 +464,15 @@ def device_hits_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def device_browser_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits per browser family; names that differ only in case are one family, a missing name is 'unknown'."""
+    job = Job(spark, data_dir, "device_browser_families")
+    hits = job.read("web_events").select("device_id").filter(F.col("device_id").isNotNull())
+    family = F.coalesce(F.lower("browser_type"), F.lit("unknown")).alias("browser_family")
+    joined = join_dimension(hits, devices_once(job).select("device_id", family), "device_id")
+    return joined.groupBy("browser_family").agg(F.count(F.lit(1)).alias("number_of_hits"))
+
+
 def classify_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per raw referrer with its traffic channel from ordered pattern rules."""
     job = Job(spark, data_dir, "classify_referrers")
