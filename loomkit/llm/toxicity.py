@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.llm.batches import freeing
+from loomkit.llm.batches import byte_slices, freeing
 from loomkit.llm.shared_tables import stored, without_documents
 from loomkit.sources.tables import read_table
 
@@ -33,6 +33,8 @@ DEVIATION = 4.0
 RARE = 5
 THRESHOLD = 0.7
 STEPS = 600
+# Bytes of text that are split into words at a time.
+BLOCK = 1 << 20
 WEIGHT_PENALTY = 1e-6
 FACTOR_PENALTY = 1e-5
 
@@ -49,10 +51,16 @@ def _term_hashes(text: bytes | None) -> np.ndarray:
     return np.fromiter((zlib.crc32(w) & (1 << HASH_BITS) - 1 for w in words), np.int32, len(words))
 
 
+def _texts(batch: pa.RecordBatch) -> Iterator[bytes | None]:
+    """The texts of a batch; only a block of them is copied at a time."""
+    for block in byte_slices(batch, "text", BLOCK):
+        yield from block.column("text").cast(pa.binary()).to_pylist()
+
+
 @freeing
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        terms = [np.unique(_term_hashes(t)) for t in batch.column("text").cast(pa.binary()).to_pylist()]
+        terms = [np.unique(_term_hashes(t)) for t in _texts(batch)]
         columns = [batch.column("toxic"), pa.array(terms, pa.list_(pa.int32()))]
         yield pa.RecordBatch.from_arrays(columns, names=["toxic", "terms"])
 
@@ -148,7 +156,7 @@ def _scores(model: FactorizationMachine):
     @freeing
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [model.score(_term_hashes(t)) for t in batch.column("text").cast(pa.binary()).to_pylist()]
+            scores = [model.score(_term_hashes(t)) for t in _texts(batch)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(scores, pa.float64())], names=["doc_id", "score"]
             )
