@@ -15,10 +15,10 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
-def within_utc_day(ts: Column, day: dt.date) -> Column:
-    """Whether a timestamp lies in a UTC day, as a range that Parquet scans can use to skip row groups."""
-    start = dt.datetime.combine(day, dt.time(), dt.UTC)
-    return (ts >= F.lit(start)) & (ts < F.lit(start + dt.timedelta(days=1)))
+def within_utc_days(ts: Column, first: dt.date, last: dt.date) -> Column:
+    """Whether a timestamp lies in these UTC days, as a range that Parquet scans can use to skip row groups."""
+    start, end = (dt.datetime.combine(d, dt.time(), dt.UTC) for d in (first, last + dt.timedelta(days=1)))
+    return (ts >= F.lit(start)) & (ts < F.lit(end))
 
 
 def month_start(day: Column) -> Column:

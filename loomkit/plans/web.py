@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.functions.bits import activity_metrics, datelist_to_bits, day_bit
-from loomkit.functions.dates import as_date, day_range, utc_day, within_utc_day
+from loomkit.functions.dates import as_date, day_range, utc_day, within_utc_days
 from loomkit.functions.patterns import REFERRER_CHANNEL_RULES, classify_by_pattern
 from loomkit.operators.analytics import funnel_conversion as funnel
 from loomkit.operators.analytics import grouping_sets_report, rolling_metrics
@@ -64,11 +64,11 @@ GROWTH_COLUMNS = (
 
 # ----------------------------------------------------------------------------- inputs
 
-def web_events(job: Job, day: dt.date | None = None) -> DataFrame:
-    """The hit log, or one UTC day of it, with its UTC ``event_date``."""
+def web_events(job: Job, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """The hit log with its UTC ``event_date``: all of it, the UTC day ``first``, or the days from ``first`` to ``last``."""
     hits = job.read("web_events")
-    if day is not None:
-        hits = hits.filter(within_utc_day(F.col("event_time"), day))
+    if first is not None:
+        hits = hits.filter(within_utc_days(F.col("event_time"), first, last or first))
     return hits.withColumn("event_date", utc_day(F.col("event_time")))
 
 
@@ -238,8 +238,8 @@ def user_browser_bits_7(spark: SparkSession, data_dir: str, day: str | dt.date =
 
 # ----------------------------------------------------------------------------- monthly arrays
 
-def _user_daily_hits(job: Job) -> DataFrame:
-    e = web_events(job).filter(F.col("user_id").isNotNull() & F.col("event_date").isNotNull())
+def _user_daily_hits(job: Job, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    e = web_events(job, first, last).filter(F.col("user_id").isNotNull() & F.col("event_date").isNotNull())
     return e.groupBy("user_id", "event_date").agg(F.count(F.lit(1)).alias("hits"))
 
 
@@ -247,7 +247,7 @@ def monthly_user_site_hits(spark: SparkSession, data_dir: str, day: str | dt.dat
     """Month-to-date hits per user as an array by day of month, one snapshot per day up to ``day``."""
     job = Job(spark, data_dir, "monthly_user_site_hits")
     day = as_date(day)
-    stage = stage_by_day(job, _user_daily_hits(job), "hits")
+    stage = stage_by_day(job, _user_daily_hits(job, day.replace(day=1), day), "hits")
     table = job.path("monthly_user_site_hits")
 
     def step(prev, d):

@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by ``by``, replacing only the partitions present in ``df``."""
+    """Write ``df`` partitioned by ``by``, replacing only the partitions present in ``df``.
+
+    Rows of one partition are gathered first, so that the number of files
+    doesn't grow with the number of tasks; large partitions are split again.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *map(F.col, by))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
         .format(fmt)
@@ -84,11 +89,14 @@ def write_sorted(
     """Write Parquet clustered on ``sort_by`` within each file, for compression and skipping.
 
     Rows are range-partitioned on the partition and sort columns, so each file
-    holds one contiguous, sorted slice and a hot value spreads over several
-    files; no global sort of the whole table is done.
+    holds one contiguous, sorted slice; no global sort of the whole table is
+    done.  A hash of the row comes last among the range keys, so a hot value
+    spreads over several files.
     """
     keys = [*partition_by, *sort_by]
-    out = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    # Spark can't hash maps.
+    hashed = F.xxhash64(*[c for c, kind in df.dtypes if "map<" not in kind])
+    out = df.repartitionByRange(partitions, *keys, hashed) if partitions else df.repartitionByRange(*keys, hashed)
     out = out.sortWithinPartitions(*keys)
     writer = out.write.mode("overwrite")
     if partition_by:
