@@ -32,7 +32,7 @@ KEYS = 16
 # Larger groups are compared as pairs of parts of this size, each pair in a task of its own.
 PART = 4096
 # Bytes of text whose shingles are hashed at a time.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 
 _BAND = math.log(SHARE[1] / SHARE[0])
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,9 @@ from loomkit.sources.tables import read_table
 WINDOW = 20
 MINIMISER = 4
 # Bytes of text that a task packs at a time.
-CHUNK = 4 << 20
+CHUNK = 1 << 20
 # Bytes of text whose windows are hashed at a time.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 # Buckets for each shuffle partition; more of them spread more evenly.
 BUCKETS = 4
 
@@ -202,7 +203,7 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
 
 @freeing
 def _without_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in chain.from_iterable(byte_slices(b, "text", CHUNK) for b in batches):
         out: dict[str, list] = {"n_words": [], "n_removed": [], "kept_sha256": [], "kept_text": []}
         for text, runs in zip(
             batch.column("text").cast(pa.binary()).to_pylist(), batch.column("runs").to_pylist(), strict=True

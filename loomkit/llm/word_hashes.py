@@ -35,7 +35,7 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     known = _POWERS.get(base)
     if known is None or len(known[0]) < size:
-        steps = np.full(max(size, 1 << 20), base, dtype=np.uint64)
+        steps = np.full(1 << max(18, (size - 1).bit_length()), base, dtype=np.uint64)
         back = np.full(len(steps), pow(base, -1, 1 << 64), dtype=np.uint64)
         steps[0] = back[0] = 1
         known = _POWERS[base] = (np.cumprod(steps), np.cumprod(back))
