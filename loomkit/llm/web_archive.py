@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomkit.llm.batches import spans
 from loomkit.llm.shared_tables import stored
 from loomkit.sources.tables import read_table
 from loomkit.workspace import join_path, new_run_dir
@@ -116,15 +118,16 @@ def _record(value: Column, header: Column, header_bytes: Column, block_bytes: Co
 def _reachable(rows: pa.Table) -> pa.Table:
     """Keep the records of one file that a chain of records from its start leads to.
 
-    The rows are what lies between two openings, without payloads where a row
-    is a whole record.  A record whose payload holds openings is put together.
+    The rows are what lies between two openings, without its bytes.  Each row
+    of a record that exists is returned with the record's offset and its place
+    in it; ``record`` stays only where the row is the whole record.
     """
     rows = rows.sort_by([("part", "ascending"), ("row", "ascending")])
     sizes = rows.column("bytes").to_numpy() + len(OPENING)
     # The first row lies before the first opening; each other one starts with the opening before it.
     offsets = np.cumsum(sizes) - sizes - len(OPENING)
-    spans = rows.column("span").to_pylist()
-    ends = np.array([-1 if s is None else o + s for o, s in zip(offsets.tolist(), spans, strict=True)])
+    lengths = rows.column("span").to_pylist()
+    ends = np.array([-1 if s is None else o + s for o, s in zip(offsets.tolist(), lengths, strict=True)])
     count = len(offsets)
     following = np.searchsorted(offsets[1:], ends) + 1
     following = np.where((ends >= 0) & (following < count) & (np.append(offsets, -1)[following] == ends), following, 0)
@@ -138,23 +141,33 @@ def _reachable(rows: pa.Table) -> pa.Table:
     # The last record of a chain must also fit into the file.
     total = int(sizes.sum()) - len(OPENING)
     records = np.flatnonzero(reached & (ends >= 0) & (ends <= total))
-    found = rows.take(pa.array(records))
-    stop = np.searchsorted(offsets[1:], ends[records]) + 1
-    pieces = rows.column("value")
-    whole = [
-        OPENING.encode().join(pieces.slice(a, b - a).to_pylist()) if b - a > 1 else None
-        for a, b in zip(records.tolist(), stop.tolist(), strict=True)
-    ]
+    pieces = np.searchsorted(offsets[1:], ends[records]) + 1 - records
+    at, first = spans(records, pieces), np.repeat(records, pieces)
+    found = rows.take(pa.array(at))
+    record = found.column("record").combine_chunks()
     return pa.table(
         {
             "path": found.column("path"),
-            "offset": pa.array(offsets[records], pa.int64()),
-            "value": pa.array(whole, pa.binary()),
-            "record": found.column("record"),
+            "offset": pa.array(offsets[first], pa.int64()),
+            "place": pa.array(at - first, pa.int64()),
+            "name": found.column("name"),
+            "record": pc.if_else(pa.array(np.repeat(pieces == 1, pieces)), record, pa.scalar(None, record.type)),
         }
     )
 
 
+def _joined(pieces: DataFrame, rows: DataFrame) -> DataFrame:
+    """Put records together from their pieces, whose bytes are found in ``rows`` by name."""
+    texts = rows.select("name", "value").join(pieces.select("name"), "name", "left_semi").dropDuplicates(["name"])
+    ordered = F.array_sort(F.collect_list(F.struct("place", "value")))
+    return (
+        pieces.join(texts, "name")
+        .groupBy("path", "offset")
+        .agg(ordered.alias("pieces"))
+        .select("path", "offset", F.array_join("pieces.value", OPENING).alias("value"))
+    )
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of uncompressed WARC files.
 
@@ -163,6 +176,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     For revisits the last two describe the payload referred to.  Records behind
     a damaged one can't be reached and are left out, as is a last record that
     was cut off.  Openings are told apart in payloads, not in headers.
+
+    The files are read again for records whose payload holds openings.  Their
+    pieces are found by digest, as Spark may split the files differently then.
     """
     rows = spark.read.option("lineSep", OPENING).text(path)
     rows = rows.select(
@@ -171,29 +187,25 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("part"),
         F.monotonically_increasing_id().alias("row"),
         F.octet_length("value").cast("long").alias("bytes"),
+        F.unhex(F.sha2("value", 256)).alias("name"),
     )
     split = _with_header(rows).withColumn(
         "span", len(OPENING) + F.col("header_bytes") + F.col("block_bytes") + len(BREAK)
     )
     complete = F.coalesce(F.col("span") == F.col("bytes") + len(OPENING), F.lit(False))
-    columns = [F.col(c) for c in ("value", "header", "header_bytes", "block_bytes")]
-    possible = split.select(
-        "path",
-        "part",
-        "row",
-        "bytes",
-        "span",
-        F.when(~complete, F.col("value").cast("binary")).alias("value"),
-        F.when(complete, _record(*columns)).alias("record"),
-    )
+    record = _record(*(F.col(c) for c in ("value", "header", "header_bytes", "block_bytes")))
+    possible = split.select("path", "part", "row", "bytes", "span", "name", F.when(complete, record).alias("record"))
     kind = possible.schema["record"].dataType.simpleString()
-    chained = possible.groupBy("path").applyInArrow(
-        _reachable, f"path string, offset long, value binary, record {kind}"
-    )
-    joined = _with_header(chained.withColumn("value", F.col("value").cast("string")))
-    return joined.select("path", "offset", F.coalesce("record", _record(*columns)).alias("record")).select(
-        "path", "offset", "record.*"
+    chained = stored(
+        possible.groupBy("path").applyInArrow(
+            _reachable, f"path string, offset long, place long, name binary, record {kind}"
+        ),
+        "archive_records",
     )
+    pieces = stored(chained.where("record IS NULL").drop("record"), "archive_pieces")
+    joined = _with_header(_joined(pieces, rows)).select("path", "offset", record.alias("record"))
+    whole = chained.where("record IS NOT NULL").select("path", "offset", "record")
+    return whole.unionAll(joined).select("path", "offset", "record.*")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

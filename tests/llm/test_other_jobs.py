@@ -61,6 +61,9 @@ def test_archives_survive_openings_in_payloads(spark, tmp_path, split):
     # Corrupted and misleading payloads, made up for the test.
     fake = "x WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nabc"
     html = [None, "", fake, fake * 9, "é" * 60, "é" * 60, fake * 9, "WARC/1.0\r\n", "\r\n\r\n" * 50, "short", "short"]
+    # These hold whole records: one at the payload's end, one inside it, and several in a row.
+    inner = "WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc"
+    html += [f"x {inner}", f"x {inner}\r\n\r\n{fake}", f"{inner}\r\n\r\n" * 9, f"x {inner}\r\n\r\n" * 200]
     pages = [(i, None if i == 3 else f"http://a.example/WARC/1.0\r\n{i}", h) for i, h in enumerate(html)]
     path = str(tmp_path / "archive")
     web_archive.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(2), path)
