@@ -23,7 +23,7 @@ Messages = list[tuple[str, str]]
 Template = Callable[[Messages], str]
 
 ASSISTANT = "assistant"
-# Turn numbers that are formatted together, in a row of their own.
+# Turn numbers that are formatted together, in a row of their own, if the template treats each turn alone.
 TURNS = 16
 CONTROLS = ("<s>", "</s>", "[INST]", "[/INST]")
 
@@ -102,20 +102,28 @@ def _formatted(template: Template):
     return run
 
 
-def format_conversations(conversations: DataFrame, template: Template = instruction_template) -> DataFrame:
-    """Training text of every conversation, in parts of up to ``TURNS`` turn numbers.
+def format_conversations(
+    conversations: DataFrame, template: Template = instruction_template, by_turn: bool = False
+) -> DataFrame:
+    """Training text of every conversation.
 
     ``conversations`` needs ``conv_id``, ``turn``, ``role`` and ``text``; other
     columns are ignored.  Turns are ordered by number, then role, then text,
     with nulls first, and repeated rows are turns of their own.  A null role or
-    text is empty.  A part is rendered after the turn before it, so one very
-    long conversation is spread over many tasks.  ``loss`` holds the ranges of
-    ``text``, in characters, to learn from: the assistant's texts.  It is empty
-    where the template was found to rewrite history.
+    text is empty.  ``loss`` holds the ranges of ``text``, in characters, to
+    learn from: the assistant's texts.  It is empty where the template was found
+    to rewrite history.
+
+    A template may depend on all earlier turns, so a conversation is one part,
+    rendered in one task.  ``by_turn`` declares that the template treats each
+    turn alone, as the built-in one does.  Then a conversation comes in parts of
+    up to ``TURNS`` turn numbers, and a very long one is spread over many tasks.
     """
+    number = F.coalesce(F.floor(F.col("turn") / TURNS), F.lit(-(2**62)))
+    part = number if by_turn or template is instruction_template else F.lit(0)
     rows = conversations.select(
         "conv_id",
-        F.coalesce(F.floor(F.col("turn") / TURNS), F.lit(-(2**62))).cast("long").alias("part"),
+        part.cast("long").alias("part"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),

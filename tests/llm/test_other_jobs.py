@@ -125,3 +125,22 @@ def test_long_conversations_are_cut_and_read_back_whole(spark):
     assert got[1].turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for _, r, t in own).encode()).hexdigest()
     assert got[1].loss_sha256 == hashlib.sha256("".join(t for _, r, t in own if r == "assistant").encode()).hexdigest()
     assert (got[2].n_turns, got[2].loss_chars) == (2, 1)
+
+
+def test_templates_see_all_earlier_turns(spark):
+    def numbered(messages):
+        if messages[0][0] != "user":
+            raise ValueError("a user must begin")
+        return "".join(f"{i}/{messages[0][1]}/{role}:{text};" for i, (role, text) in enumerate(messages))
+
+    def shortens_long_ones(messages):
+        return "".join(f"{role}:{text};" for role, text in messages[len(messages) // 40 :])
+
+    # Invented chat turns.
+    turns = [("assistant" if i % 2 else "user", f"t{i}") for i in range(50)]
+    frame = spark.createDataFrame([(1, i, *t) for i, t in enumerate(turns)], "conv_id long, turn long, role string, text string")
+    [row] = chat_format.format_conversations(frame, numbered).collect()
+    assert (row.text, row.rewritten) == (numbered(turns), False)
+    assert [row.text[s.start : s.end] for s in row.loss] == [t for r, t in turns if r == "assistant"]
+    [row] = chat_format.format_conversations(frame, shortens_long_ones).collect()
+    assert (row.text, row.loss, row.rewritten) == (shortens_long_ones(turns), [], True)
