@@ -13,7 +13,7 @@ import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomkit.llm.batches import sorted_groups
@@ -83,14 +83,12 @@ def _formatted(template: Template):
     loss = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (conversation, part), rows in sorted_groups(batches, ["conv_id", "part"]):
-            previous = rows.column("previous")[0].as_py()
-            before = [(previous["role"], previous["text"])] if previous else []
+        for (unnamed, conversation, part), rows in sorted_groups(batches, ["unnamed", "conv_id", "part"]):
             turns = list(zip(rows.column("role").to_pylist(), rows.column("text").to_pylist(), strict=True))
-            text, ranges, rewritten = render(template, before, turns)
+            text, ranges, rewritten = render(template, [], turns)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([conversation], pa.int64()),
+                    pa.array([None if unnamed else conversation], pa.int64()),
                     pa.array([part], pa.int64()),
                     pa.array([text], pa.string()),
                     pa.array([[{"start": s, "end": e} for s, e in ranges]], loss),
@@ -110,7 +108,8 @@ def format_conversations(
     ``conversations`` needs ``conv_id``, ``turn``, ``role`` and ``text``; other
     columns are ignored.  Turns are ordered by number, then role, then text,
     with nulls first, and repeated rows are turns of their own.  A null role or
-    text is empty.  ``loss`` holds the ranges of ``text``, in characters, to
+    text is empty.  Rows whose ``conv_id`` is null make up one conversation, as
+    in a grouping.  ``loss`` holds the ranges of ``text``, in characters, to
     learn from: the assistant's texts.  It is empty where the template was found
     to rewrite history.
 
@@ -122,29 +121,37 @@ def format_conversations(
     number = F.coalesce(F.floor(F.col("turn") / TURNS), F.lit(-(2**62)))
     part = number if by_turn or template is instruction_template else F.lit(0)
     rows = conversations.select(
-        "conv_id",
+        F.col("conv_id").isNull().alias("unnamed"),
+        F.coalesce("conv_id", F.lit(0)).cast("long").alias("conv_id"),
         part.cast("long").alias("part"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    parts = rows.groupBy("conv_id", "part").agg(F.max(F.struct("turn", "role", "text")).alias("last"))
-    previous = parts.select(
-        "conv_id", "part", F.lag("last").over(Window.partitionBy("conv_id").orderBy("part")).alias("previous")
-    )
     return (
-        rows.join(previous, ["conv_id", "part"])
-        .repartition("conv_id", "part")
-        .sortWithinPartitions("conv_id", "part", "turn", "role", "text")
-        .select("conv_id", "part", "role", "text", "previous")
+        rows.repartition("unnamed", "conv_id", "part")
+        .sortWithinPartitions("unnamed", "conv_id", "part", "turn", "role", "text")
+        .select("unnamed", "conv_id", "part", "role", "text")
         .mapInArrow(_formatted(template), _FORMATTED)
     )
 
 
+_DIGESTS = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+    }
+)
+
+
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Read parts in order and keep only running digests of the present conversation."""
 
-    def fresh(conversation: int) -> dict:
+    def fresh(conversation: int | None) -> dict:
         return {
             "conv_id": conversation,
             "n_turns": 0,
@@ -156,7 +163,7 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def result(done: list[dict]) -> pa.RecordBatch:
         rows = [{k: v.hexdigest() if k.endswith("sha256") else v for k, v in d.items()} for d in done]
-        return pa.RecordBatch.from_pylist(rows)
+        return pa.RecordBatch.from_pylist(rows, schema=_DIGESTS)
 
     now: dict | None = None
     for batch in batches:

@@ -144,3 +144,14 @@ def test_templates_see_all_earlier_turns(spark):
     assert [row.text[s.start : s.end] for s in row.loss] == [t for r, t in turns if r == "assistant"]
     [row] = chat_format.format_conversations(frame, shortens_long_ones).collect()
     assert (row.text, row.loss, row.rewritten) == (shortens_long_ones(turns), [], True)
+
+
+def test_turns_without_a_conversation_id_are_one_conversation(spark):
+    # Invented chat turns.
+    rows = [(c, i, "assistant" if i % 2 else "user", f"{c} t{i}") for c in (None, 0, 2**60, 2**60 + 1) for i in range(40)]
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {r.conv_id: (r.n_turns, r.turns_sha256) for r in chat_format.formatted_digests(frame).collect()}
+    assert got == {
+        c: (40, hashlib.sha256("".join(f"{r}\n{t}\n" for own, _, r, t in rows if own == c).encode()).hexdigest())
+        for c in (None, 0, 2**60, 2**60 + 1)
+    }
