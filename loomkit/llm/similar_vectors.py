@@ -122,6 +122,10 @@ def _shard_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = [_found(graph, units, units[s : s + 1024], beam) for s in range(0, len(units), 1024)]
             a = np.concatenate([p[0] + 1024 * i for i, p in enumerate(parts)])
             low = _lowest(len(ids), ids, a, np.concatenate([p[1] for p in parts]))
+            # A link that only one end's search finds must still join both ends.
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), pa.array(low), pa.array(np.zeros(len(ids), dtype=np.int64))], names=["a", "b", "links"]
+            )
         if graph is None:
             continue
         queries, names = _matrix(rows), rows.column("vec_id").to_numpy()

@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from loomkit.llm import chat_format, similar_vectors, token_store, url_rules, web_archive
@@ -56,6 +57,21 @@ def test_vector_groups_equal_full_comparison(spark):
     assert all(g[2] == (g[1] == i) for i, g in got.items())
 
 
+def test_links_found_from_one_end_join_both(monkeypatch):
+    search = similar_vectors._found
+
+    def from_smaller_ids_only(graph, units, queries, beam):
+        row, node = search(graph, units, queries, beam)
+        return row[row <= node], node[row <= node]
+
+    monkeypatch.setattr(similar_vectors, "_found", from_smaller_ids_only)
+    unit = np.array([1.0, 0.0]).tobytes()
+    rows = [{"shard": "2/0", "role": role, "vec_id": i, "unit": unit, "copies": 1} for role in (0, 1) for i in (4, 9)]
+    links = pa.Table.from_batches(similar_vectors._shard_links(iter([pa.RecordBatch.from_pylist(rows)])))
+    assert {(r["a"], r["b"]) for r in links.to_pylist()} >= {(9, 4)}
+    assert sum(links.column("links").to_pylist()) == 1
+
+
 @pytest.mark.parametrize("split", ["128m", "3000"])
 def test_archives_survive_openings_in_payloads(spark, tmp_path, split):
     # Corrupted and misleading payloads, made up for the test.
