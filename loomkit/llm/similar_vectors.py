@@ -75,15 +75,36 @@ def _found(graph: SmallWorld, units: np.ndarray, queries: np.ndarray, beam: int)
     return tuple(np.concatenate(p) for p in zip(*pairs, strict=True)) if pairs else (at, at)
 
 
+def _moved(units: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Each vector turned in a random direction, but no further than a link reaches."""
+    aside = rng.normal(size=units.shape)
+    aside -= np.einsum("nd,nd->n", aside, units)[:, None] * units
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    cosine = rng.uniform(COSINE, 1, (len(units), 1))
+    return cosine * units + np.sqrt(1 - cosine**2) * aside
+
+
 def _audited_beam(graph: SmallWorld, units: np.ndarray) -> int:
-    """The narrowest beam that finds the links of a sample of the shard's own vectors."""
-    sample = units[np.random.default_rng(7).permutation(len(units))[:AUDIT]]
-    links = sum(
-        np.count_nonzero(sample @ units[s : s + 65536].T >= COSINE) for s in range(0, len(units), 65536)
-    )
+    """The narrowest beam that finds the links of a sample of the shard's own vectors.
+
+    A vector's match with itself doesn't count.  As the sample may hold few
+    links, or none, its vectors are also moved a little: each moved one has a
+    link with the vector that it came from.
+    """
+    rng = np.random.default_rng(7)
+    sample = rng.permutation(len(units))[:AUDIT]
     beam = BEAM
-    while beam < len(units) and len(_found(graph, units, sample, beam)[0]) < RECALL * links:
-        beam *= 2
+    for queries, same in ((units[sample], sample), (_moved(units[sample], rng), np.full(len(sample), -1))):
+        links = sum(
+            np.count_nonzero(queries @ units[s : s + 65536].T >= COSINE) for s in range(0, len(units), 65536)
+        ) - np.count_nonzero(same >= 0)
+        # One missed link says little about the others.
+        allowed = max(1, (1 - RECALL) * links)
+        while beam < len(units):
+            row, node = _found(graph, units, queries, beam)
+            if links - np.count_nonzero(node != same[row]) <= allowed:
+                break
+            beam *= 2
     return beam
 
 

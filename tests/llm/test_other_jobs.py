@@ -72,6 +72,18 @@ def test_links_found_from_one_end_join_both(monkeypatch):
     assert sum(links.column("links").to_pylist()) == 1
 
 
+@pytest.mark.parametrize("pairs", [0, 2])
+def test_audit_widens_a_beam_that_finds_only_the_vector_itself(monkeypatch, pairs):
+    def blind_below_128(graph, units, queries, beam):
+        return np.nonzero(queries @ units.T >= (similar_vectors.COSINE if beam >= 128 else 1 - 1e-9))
+
+    monkeypatch.setattr(similar_vectors, "_found", blind_below_128)
+    units = np.random.default_rng(3).normal(size=(500, 64))
+    units[:pairs] = units[pairs : 2 * pairs] + 0.1 * units[:pairs]
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    assert similar_vectors._audited_beam(None, units) == 128
+
+
 @pytest.mark.parametrize("split", ["128m", "3000"])
 def test_archives_survive_openings_in_payloads(spark, tmp_path, split):
     # Corrupted and misleading payloads, made up for the test.
