@@ -1,8 +1,9 @@
 """Score texts for toxicity with a factorization machine over hashed words.
 
 Besides a weight for each word, the model has a short vector for each, so that
-two words can count for more, or less, together than each alone.  Words that
-say nothing about the label are left out by a test over the training rows.
+two words can count for more, or less, together than each alone.  It knows the
+words that tell about the label by themselves, and those that do so only beside
+another word.
 """
 
 from __future__ import annotations
@@ -23,12 +24,17 @@ from loomkit.sources.tables import read_table
 
 # Most labelled rows that the model is fitted on, taken by the hash of their ids.
 TRAINING_ROWS = 12_000
-# Hashed words that the model knows, those that tell most about the label.
+# Hashed words that the model knows because they tell most about the label by themselves.
 TERMS = 512
+# Most frequent words, whose pairs are tested too, and the most pairs that add their words to the model.
+FREQUENT = 1024
+PAIRS = 128
 HASH_BITS = 22
 FACTORS = 4
 # Standard deviations by which a word's share of toxic rows must differ from the usual share.
 DEVIATION = 4.0
+# The same for the rows that hold both words of a pair; there are many more pairs than words.
+PAIR_DEVIATION = 7.0
 # Training rows in which a word must occur.
 RARE = 5
 THRESHOLD = 0.7
@@ -115,6 +121,20 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def telling_pairs(present: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Terms of the pairs whose share of toxic rows differs most from what both terms alone suggest."""
+    together = present.T @ present
+    toxic_together = present.T @ (present * toxic[:, None].astype(present.dtype))
+    rate = (toxic.sum() + 0.5) / (len(toxic) + 1)
+    alone = (toxic_together.diagonal() + rate) / (together.diagonal() + 1)
+    usual = np.clip(alone[:, None] + alone - rate, rate / 10, 1 - rate / 10)
+    # One more row's worth of spread keeps chance hits of rare pairs out.
+    deviation = np.triu(np.abs(toxic_together - together * usual) / np.sqrt(together * usual * (1 - usual) + 1), 1)
+    first, second = np.nonzero(deviation >= PAIR_DEVIATION)
+    best = np.argsort(-deviation[first, second], kind="stable")[:PAIRS]
+    return np.unique([first[best], second[best]])
+
+
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> FactorizationMachine:
     """Learn ``labels.toxic`` from at most ``TRAINING_ROWS`` rows that aren't held out; null labels are skipped."""
     sample = (
@@ -134,22 +154,25 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> FactorizationMachin
     count, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     rate = (toxic + 0.5) / (count + 1)
     usual = F.col("n") * rate
-    telling = (
+    seen = (
         rows.select("toxic", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
         .withColumn("deviation", F.abs(F.col("toxic") - usual) / F.sqrt(usual * (1 - rate)))
-        .where((F.col("n") >= RARE) & (F.col("deviation") >= DEVIATION))
-        .orderBy(F.desc("deviation"), "term")
-        .limit(TERMS)
+        .where(F.col("n") >= RARE)
     )
-    terms = np.array(sorted(r.term for r in telling.collect()), dtype=np.int32)
+    telling = seen.where(F.col("deviation") >= DEVIATION).orderBy(F.desc("deviation"), "term").limit(TERMS).collect()
+    frequent = seen.orderBy(F.desc("n"), "term").limit(FREQUENT).collect()
+    terms = np.array(sorted({r.term for r in telling + frequent}), dtype=np.int32)
     known = F.array(*map(F.lit, terms.tolist())).cast("array<int>")
     found = rows.select("toxic", F.array_intersect("terms", known).alias("terms")).toArrow()
-    present = np.zeros((found.num_rows, len(terms)))
+    present = np.zeros((found.num_rows, len(terms)), dtype=np.float32)
     for row, hashes in enumerate(found.column("terms").to_pylist()):
         present[row, np.searchsorted(terms, hashes)] = 1
-    return FactorizationMachine.fit(terms, present, found.column("toxic").to_numpy())
+    labels_found = found.column("toxic").to_numpy()
+    chosen = np.isin(terms, [r.term for r in telling])
+    chosen[telling_pairs(present, labels_found)] = True
+    return FactorizationMachine.fit(terms[chosen], present[:, chosen].astype(np.float64), labels_found)
 
 
 def _scores(model: FactorizationMachine):
