@@ -28,7 +28,7 @@ from loomkit.sources.tables import read_table
 CAPACITY = 4096
 END_ID = 1
 # Bytes of text that are encoded at a time.
-CHUNK = 2 << 20
+CHUNK = 1 << 20
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, rank long"
 
