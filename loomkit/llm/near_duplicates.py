@@ -43,7 +43,7 @@ def _shingles(words: Words, hashes: np.ndarray, index: int, first: int) -> np.nd
     if count >= SHINGLE:
         return np.unique(hashes[first : first + count - SHINGLE + 1])
     if count:
-        return words.hashes(words.starts[first : first + 1], words.ends[first + count - 1 : first + count])
+        return words.range_hash(first, count)
     return np.zeros(0, dtype=np.uint64)
 
 
@@ -196,8 +196,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     Documents link at a Jaccard similarity of at least 0.75 between their sets
     of distinct five-word shingles; a component is named by its smallest
     ``doc_id``.  Only ``doc_id`` and ``text`` are read.  Documents without
-    words, or without text, have an empty set and stay alone.  Rows that repeat
-    a ``doc_id`` are compared as separate texts and joined under that id.
+    words, or without text, have an empty set and stay alone.  Of rows
+    that repeat a ``doc_id`` with different texts, one, always the same, is
+    compared for all of them.
     """
     texts = documents.select("doc_id", "text")
     described = stored(
@@ -208,7 +209,12 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     )
     # Equal sets are one class, compared through its smallest document.
     classes = described.where("n_shingles > 0").groupBy("set_name").agg(F.min("doc_id").alias("doc_id"))
-    distinct = described.join(classes, ["set_name", "doc_id"], "left_semi").dropDuplicates(["doc_id"])
+    columns = ("n_shingles", "bitmap", "tiles")
+    distinct = (
+        described.join(classes, ["set_name", "doc_id"], "left_semi")
+        .groupBy("doc_id")
+        .agg(*(F.min_by(c, "set_name").alias(c) for c in columns))
+    )
 
     members = distinct.select(F.explode("tiles").alias("tile"), "doc_id")
     shared = (

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from loomkit.llm.batches import byte_slices, freeing, sorted_groups, spans
 from loomkit.llm.shared_tables import stored
-from loomkit.llm.word_hashes import joined_words, sliding_min, split_words
+from loomkit.llm.word_hashes import sliding_min, split_words
 from loomkit.sources.tables import read_table
 
 WINDOW = 20
@@ -92,7 +92,7 @@ def _pack_chunk(ids: np.ndarray, texts: list[bytes | None], buckets: int) -> Ite
             byte_from.append(words.starts[at] + offset)
             byte_to.append(words.ends[at + WINDOW - 1] + offset)
             first.append(words.window_hashes(WINDOW)[at])
-            second.append(words.window_hashes(WINDOW, base=1)[at])
+            second.append(words.window_hashes(WINDOW, second=True)[at])
             low.append(sliding_min(words.window_hashes(MINIMISER), WINDOW - MINIMISER + 1)[at])
         offset += len(words.data)
     if not documents:
@@ -173,9 +173,9 @@ def _repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         # One packed string at a time: the bucket's whole text is never held.
         for packed, counts in zip(rows.column("passages").to_pylist(), rows.column("windows").to_pylist(), strict=True):
             counts = np.frombuffer(counts, dtype=np.int64)
-            words = joined_words(reader.decompress(packed), counts + WINDOW - 1)
+            words = split_words(reader.decompress(packed).split(b"\n"))
             at = spans(words.first, counts)
-            hashes.append((words.window_hashes(WINDOW)[at], words.window_hashes(WINDOW, base=1)[at]))
+            hashes.append((words.window_hashes(WINDOW)[at], words.window_hashes(WINDOW, second=True)[at]))
         later = _later(documents, starts, *map(np.concatenate, zip(*hashes, strict=True)))
         documents, starts = documents[later], starts[later]
         order = np.lexsort((starts, documents))
@@ -194,6 +194,7 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     buckets = BUCKETS * int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (
         documents.select("doc_id", "text")
+        .where("doc_id is not null")
         .mapInArrow(_packed_passages(buckets), _PACKED)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
@@ -236,7 +237,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     the kept words joined by spaces, and is null where nothing was removed;
     ``kept_sha256`` is the digest of the kept words in either case.  Only
     ``doc_id`` and ``text`` are read.  Null, empty and short texts keep all
-    their words.  Of rows that repeat a ``doc_id`` with equal texts none counts
+    their words, and so do texts without a ``doc_id``, which are never compared.  Of rows that repeat a ``doc_id`` with equal texts none counts
     as earlier than the other.
     """
     runs = repeated_runs(documents).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))

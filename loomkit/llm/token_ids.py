@@ -5,14 +5,13 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from loomkit.llm.batches import spans
-from loomkit.llm.word_hashes import Words
+from loomkit.llm.word_hashes import byte_hashes
 from loomkit.workspace import join_path
 
 # Kept pieces; when there are more, they are forgotten and encoded again, which costs time only.
@@ -86,6 +85,10 @@ class PieceEncoder:
     def _fresh(self, text: bytes) -> np.ndarray:
         return np.array(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids, dtype=np.uint32)
 
+    def _encode_batch(self, pieces: pa.BinaryArray) -> list[np.ndarray]:
+        found = self._tokenizer.encode_batch([p.decode() for p in pieces.to_pylist()], add_special_tokens=False)
+        return [np.array(e.ids, dtype=np.uint32) for e in found]
+
     def _encode_pieces(self, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids, number of ids of each piece and first byte of each piece."""
         if not data:
@@ -105,9 +108,7 @@ class PieceEncoder:
 
     def _look_up(self, pieces: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """Where in ``_ids`` the ids of each piece start, and how many there are."""
-        edges = np.frombuffer(pieces.buffers()[1], dtype=np.int32)[: len(pieces) + 1].astype(np.int64)
-        words = Words(pieces.buffers()[2].to_pybytes(), edges[:-1], edges[1:], np.zeros(0, dtype=np.int64))
-        first, second = (words.hashes(words.starts, words.ends, base) for base in (0, 1))
+        first, second = byte_hashes(pieces.to_pylist()).T
         if len(self._first) > KNOWN_PIECES:
             self._forget()
         at = np.searchsorted(self._first, first)
@@ -115,14 +116,14 @@ class PieceEncoder:
         known &= np.append(self._second, 0)[at] == second
         new = np.flatnonzero(~known)
         if len(new):
-            texts = [p.decode() for p in pieces.take(pa.array(new)).to_pylist()]
-            encoded = [e.ids for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
+            # The library's own results are large, so only those of some pieces are held.
+            encoded = [ids for s in range(0, len(new), 1000) for ids in self._encode_batch(pieces.take(pa.array(new[s : s + 1000])))]
             sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
             order = np.argsort(np.concatenate([self._first, first[new]]), kind="stable")
             self._first = np.concatenate([self._first, first[new]])[order]
             self._second = np.concatenate([self._second, second[new]])[order]
             self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(sizes) - sizes])[order]
             self._sizes = np.concatenate([self._sizes, sizes])[order]
-            self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(encoded), np.uint32)])
+            self._ids = np.concatenate([self._ids, *encoded])
             at = np.searchsorted(self._first, first)
         return self._starts[at], self._sizes[at]

@@ -1,22 +1,19 @@
-"""Hashes of word windows, computed from the bytes of many texts at once.
+"""Hashes of word windows, computed for many texts at once.
 
-Words are separated by ASCII white space.  A window's hash is that of its
-words joined by single spaces; it comes from prefix sums of a polynomial over
-the bytes, so its cost doesn't depend on the window's length.
+Words are separated by ASCII white space.  Every distinct word gets a
+cryptographic hash, so that no text can be written to make two words look
+equal.  Hashes of neighbouring words are then combined in pairs, pairs of
+pairs and so on, which takes a few steps over all windows together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 
-_SPACE = 32
-_BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
-# Powers of each base and of its inverse modulo 2**64, extended as longer buffers come.
-_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (an invertible step, so different values stay different)."""
@@ -29,51 +26,52 @@ def mix(values: np.ndarray) -> np.ndarray:
     return out
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+def byte_hashes(values: Sequence[bytes]) -> np.ndarray:
+    """Two 64-bit hashes of each value, one column each; equal rows mean equal values."""
+    known = {value: blake2b(value, digest_size=16).digest() for value in set(values)}
+    return np.frombuffer(b"".join(map(known.__getitem__, values)), dtype="<u8").reshape(-1, 2)
+
+
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return mix(left * np.uint64(0x9E3779B97F4A7C15) + right)
 
 
-def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    known = _POWERS.get(base)
-    if known is None or len(known[0]) < size:
-        steps = np.full(1 << max(18, (size - 1).bit_length()), base, dtype=np.uint64)
-        back = np.full(len(steps), pow(base, -1, 1 << 64), dtype=np.uint64)
-        steps[0] = back[0] = 1
-        known = _POWERS[base] = (np.cumprod(steps), np.cumprod(back))
-    return known
+def _combined(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every ``size`` consecutive values."""
+    out, done, step, width = None, 0, hashes, 1
+    while True:
+        if size & width:
+            out = step if out is None else _joined(out[: len(step) - done], step[done:])
+            done += width
+        if done == size:
+            return out[: len(hashes) - size + 1]
+        step, width = _joined(step[:-width], step[width:]), 2 * width
 
 
 @dataclass
 class Words:
-    """The words of several texts in one buffer, separated by single spaces."""
+    """The words of several texts, as they stand in one buffer with single spaces between them."""
 
     data: bytes
     starts: np.ndarray
     ends: np.ndarray
     counts: np.ndarray
+    hashes: np.ndarray
 
     @property
     def first(self) -> np.ndarray:
         """Index of each text's first word."""
         return np.cumsum(self.counts) - self.counts
 
-    def window_hashes(self, size: int, base: int = 0) -> np.ndarray:
+    def window_hashes(self, size: int, second: bool = False) -> np.ndarray:
         """Hash of the ``size`` words from each word on, also where they reach into the next text."""
         if len(self.starts) < size:
             return np.zeros(0, dtype=np.uint64)
-        return self.hashes(self.starts[: len(self.starts) - size + 1], self.ends[size - 1 :], base)
+        return _combined(self.hashes[:, int(second)], size)
 
-    def hashes(self, starts: np.ndarray, ends: np.ndarray, base: int = 0) -> np.ndarray:
-        """Hash of each byte range of the buffer."""
-        sums, back = self._sums(_BASES[base])
-        return mix((sums[ends] - sums[starts]) * back[starts])
-
-    def _sums(self, base: int) -> tuple[np.ndarray, np.ndarray]:
-        up, back = _powers(base, len(self.data))
-        sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        values = _BYTE_VALUES[np.frombuffer(self.data, dtype=np.uint8)]
-        values *= up[: len(values)]
-        np.cumsum(values, out=sums[1:])
-        return sums, back
+    def range_hash(self, first: int, count: int) -> np.ndarray:
+        """Hash of one run of words."""
+        return _combined(self.hashes[first : first + count, 0], count)
 
 
 def split_words(texts: Iterable[bytes | None], lower: bool = False) -> Words:
@@ -84,17 +82,9 @@ def split_words(texts: Iterable[bytes | None], lower: bool = False) -> Words:
         own = (text.lower() if lower else text).split() if text else []
         words += own
         counts.append(len(own))
-    return joined_words(b" ".join(words), np.array(counts, dtype=np.int64))
-
-
-def joined_words(data: bytes, counts: np.ndarray) -> Words:
-    """Words of a buffer in which exactly one space or line feed stands between two words."""
-    raw = np.frombuffer(data, dtype=np.uint8)
-    breaks = np.flatnonzero((raw == _SPACE) | (raw == 10))
-    some = len(data) > 0
-    starts = np.concatenate(([0], breaks + 1)) if some else np.zeros(0, dtype=np.int64)
-    ends = np.concatenate((breaks, [len(data)])) if some else np.zeros(0, dtype=np.int64)
-    return Words(data, starts, ends, counts)
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
+    starts = np.concatenate(([0], ends[:-1] + 1)) if words else ends
+    return Words(b" ".join(words), starts, ends, np.array(counts, dtype=np.int64), byte_hashes(words))
 
 
 def sliding_min(values: np.ndarray, size: int) -> np.ndarray:

@@ -5,7 +5,9 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from loomkit.llm import decontamination, near_duplicates, repeated_passages, sequence_packing, toxicity
 from loomkit.llm.token_ids import encoder, tokenizer_path
@@ -153,3 +155,40 @@ def test_insults_are_learnt_for_held_out_texts(spark):
     scored = toxicity.score_toxicity(frame.drop("toxic"), frame.drop("text")).join(frame, "doc_id").where("held_out").collect()
     assert len(scored) > 200
     assert sum(r.predicted == r.toxic for r in scored) >= 0.98 * len(scored)
+
+
+def _colliding_words() -> tuple[str, str]:
+    """Two words of 1,024 letters that every polynomial hash modulo 2**64 takes for equal (made up for the test)."""
+    one, other = "a", "b"
+    while len(one) < 1024:
+        one, other = one + other, other + one
+    return one, other
+
+
+def test_words_made_to_collide_stay_apart(spark):
+    one, other = _colliding_words()
+    lead = [f"w{i}" for i in range(19)]
+    texts = [" ".join([*lead, one]), " ".join([*lead, other]), f"x {one} y z u", f"x {other} y z u"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert {r.n_removed for r in repeated_passages.remove_repeated_passages(documents).collect()} == {0}
+    groups = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(documents).collect()}
+    assert (groups[2], groups[3]) == (2, 3)
+    plain = Tokenizer.from_file(tokenizer_path())
+    ids, counts = encoder(tokenizer_path()).encode([t.encode() for t in texts])
+    assert ids.tolist() == [i for t in texts for i in plain.encode(t, add_special_tokens=False).ids]
+    assert counts.tolist() == [len(plain.encode(t, add_special_tokens=False).ids) for t in texts]
+
+
+def test_toxicity_learns_what_only_two_words_tell_together(spark):
+    rng = np.random.default_rng(2)
+    rows, labels = [], []
+    for i in range(3000):
+        first, second = rng.integers(0, 2, 2)
+        words = [f"w{n}" * 2 for n in rng.integers(0, 400, 30)] + ["tall"] * first + ["green"] * second
+        rows.append((i, " ".join(chr(97 + int(c)) if c.isdigit() else c for c in " ".join(words))))
+        labels.append((i, int(first != second)))
+    scored = toxicity.score_toxicity(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    )
+    right = [(r.score >= 0.5) == labels[r.doc_id][1] for r in scored.where("held_out").collect()]
+    assert sum(right) >= 0.9 * len(right)
