@@ -6,10 +6,12 @@ import random
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from loomkit.functions.network import geolocate, ipv4_to_long
 from loomkit.operators.sessions import sessionize
+from loomkit.plans import hits
 from loomkit.streaming.hits import decode_hits, parse_iso_millis_utc
 from loomkit.streaming.topics import read_topic_files
 from loomkit.streaming.windows import drain_open_windows, tumbling_counts
@@ -118,3 +120,40 @@ def test_window_counts_late_rows_restart_and_drain(spark):
                                    _message(4, b + dt.timedelta(minutes=11, seconds=50), "h")])  # within 15 s: kept
     final = _run(spark, topic, out, ckpt, drain=True)
     assert final == {(b, "h"): 1, (b + dt.timedelta(minutes=5), "h"): 1, (b + dt.timedelta(minutes=10), "h"): 2}
+
+
+def _windows(df):
+    rows = [tuple(r) for r in df.collect()]
+    assert len(rows) == len({r[:-1] for r in rows})
+    return sorted(rows, key=repr)
+
+
+@pytest.mark.parametrize("job", [hits.dual_traffic_feed, hits.tumbling_host_counts, hits.sessionize_hits])
+def test_stream_job_goes_on_from_its_state(spark, tmp_path, job):
+    start = dt.datetime(2023, 1, 1)
+    batches = [
+        [_message(i, start + dt.timedelta(minutes=i), "ab"[i % 2]) for i in range(12)],
+        # A message that was sent before, then later ones.
+        [_message(i, start + dt.timedelta(minutes=i), "ab"[i % 2]) for i in range(11, 30)],
+    ]
+    topic, whole = tmp_path / "topic", tmp_path / "whole"
+    for n, rows in enumerate(batches):
+        for folder in (topic, whole) if n == 0 else (whole,):
+            folder.mkdir(exist_ok=True)
+            _write_batch(spark, str(folder), n, rows)
+    state = str(tmp_path / "state")
+    first = _windows(job(spark, "", f"{topic}/", state_dir=state))
+    # Nothing new: the same windows, none stored twice.
+    assert _windows(job(spark, "", str(topic), state_dir=state)) == first
+    _write_batch(spark, str(topic), 1, batches[1])
+    resumed = _windows(job(spark, "", str(topic), state_dir=state))
+    assert resumed == _windows(job(spark, "", str(whole))) != first
+
+
+def test_both_feeds_count_every_hit(spark, tmp_path):
+    start = dt.datetime(2023, 1, 1)
+    _write_batch(spark, str(tmp_path), 0, [_message(i, start + dt.timedelta(seconds=i), "ab"[i % 2]) for i in range(9)])
+    got = hits.dual_traffic_feed(spark, "", str(tmp_path))
+    assert {(r.feed, r.host, r.referrer): r.num_hits for r in got.collect()} == {
+        (feed, host, None): n for feed in ("host", "host_referrer") for host, n in (("a", 5), ("b", 4))
+    }
