@@ -27,7 +27,7 @@ END_ID = 2
 # A shard is closed once it holds so many ids; a longer document makes a longer shard.
 SHARD_IDS = 4 << 20
 # Bytes of text that are encoded at a time.
-CHUNK = 2 << 20
+CHUNK = 8 << 20
 
 _SCHEMA = pa.schema(
     [
