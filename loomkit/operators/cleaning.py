@@ -212,3 +212,23 @@ def validate(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """Per column: ``column_name``, ``data_type``, ``row_count``, ``null_count`` and ``distinct_count``.
+
+    Every column's values are counted in one aggregation over (column, value)
+    entries, so a frequent value is added up before it is shuffled.
+    """
+    types = dict(df.dtypes)
+    entries = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in types))
+    values = df.select(F.explode(entries).alias("e")).groupBy("e.column_name", "e.value").agg(F.count(F.lit(1)).alias("n"))
+    found = values.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
+        F.count("value").alias("distinct_count"),
+    )
+    known = df.sparkSession.createDataFrame(list(types.items()), "column_name string, data_type string")
+    return known.join(found, "column_name", "left").select(
+        "column_name", "data_type", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("row_count", "null_count", "distinct_count"))
+    )

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension that a join may broadcast to every task: in rows, and in estimated bytes (each
-
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
     """Keep one whole row per key: the one that sorts first on ``order_by``.
@@ -31,14 +29,6 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def merge_outer(prev: DataFrame, cur: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
     """Full outer join of yesterday's snapshot with today's rows on ``keys``.
 

@@ -12,6 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loomkit.workspace import checkpoint_root
+
 
 def as_text(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
@@ -114,3 +116,26 @@ def cooccurrence_edges(
         F.sum(F.coalesce(F.col(f"a_{measure}").cast("double"), F.lit(0.0))).alias("subject_points"),
         F.sum(F.coalesce(F.col(f"b_{measure}").cast("double"), F.lit(0.0))).alias("object_points"),
     )
+
+
+def distances(members: DataFrame, node: str, group: str, start: object) -> DataFrame:
+    """Fewest links from ``start`` to every node; two nodes are linked if some group has both.
+
+    ``members`` has one row per node and group.  Each step looks up the groups
+    of the nodes reached last, then the members of those groups, so pairs of
+    nodes are never formed, however large a group is.  A node that no chain of
+    links reaches gets NULL.  Every step ends in a reliable checkpoint; there
+    are as many steps as the largest distance.
+    """
+    checkpoint_root(members.sparkSession)
+    pairs = members.select(node, group).where(F.col(node).isNotNull() & F.col(group).isNotNull()).distinct().checkpoint()
+    nodes = members.select(node).distinct()
+    reached = newest = nodes.where(F.col(node) == F.lit(start)).withColumn("distance", F.lit(0))
+    step = 0
+    while not newest.isEmpty():
+        step += 1
+        groups = pairs.join(newest, node, "left_semi").select(group).distinct()
+        found = pairs.join(groups, group, "left_semi").select(node).distinct()
+        newest = found.join(reached, node, "left_anti").withColumn("distance", F.lit(step)).checkpoint()
+        reached = reached.unionAll(newest)
+    return nodes.join(reached, node, "left")

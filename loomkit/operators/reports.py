@@ -85,21 +85,19 @@ def adjacency_rollup(pairs: DataFrame, key: str, member: str, measure: str = "ev
     )
 
 
-def enrich(
-    events: DataFrame,
-    dim: DataFrame,
-    on: str,
-    how: str = "inner",
-    defaults: Mapping[str, object] | None = None,
-    upper: Sequence[str] = (),
-) -> DataFrame:
-    """Attach dimension attributes, fill defaults and upper-case chosen text columns."""
-    out = events.join(dim, on, how)
-    for c, v in (defaults or {}).items():
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(v)))
-    for c in upper:
-        out = out.withColumn(c, F.upper(F.col(c)))
-    return out
+def attach_attributes(events: DataFrame, dim: DataFrame, on: str, attributes: Mapping[str, str]) -> DataFrame:
+    """Keep every event and add attributes of its dimension rows, NULL where there is none.
+
+    ``attributes`` maps new column names to columns of ``dim``.  Events without
+    a key can't match; each gets a key of its own that no dimension row has, so
+    that they don't all meet in one task of the join.
+    """
+    without_key = F.concat(F.lit("none "), F.xxhash64(*events.columns).cast("string"))
+    keyed = events.withColumn("_key", F.coalesce(F.col(on).cast("string"), without_key))
+    rows = dim.where(F.col(on).isNotNull()).select(
+        F.col(on).cast("string").alias("_key"), *(F.col(c).alias(name) for name, c in attributes.items())
+    )
+    return keyed.join(rows, "_key", "left").drop("_key")
 
 
 def star_join(

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from loomkit.functions.tiers import ACTOR_QUALITY_TIERS, classify_tier
 from loomkit.operators.common import merge_outer
 from loomkit.operators.dimensions import scd2_backfill, scd2_increment
-from loomkit.plans.base import Job, max_value
-from loomkit.sources.layout import write_partitioned
+from loomkit.operators.graph import distances
+from loomkit.plans.base import Job, max_value, min_value
+from loomkit.sources.layout import open_table, put_partition, read_day, write_partitioned
 
 SNAPSHOT_COLUMNS = ("actorid", "current_year", "actor", "films", "quality_class", "is_active")
 HISTORY_COLUMNS = ("actorid", "actor", "quality_class", "is_active", "start_date", "end_date", "is_current")
@@ -146,3 +147,57 @@ def actors_history_scd_increment(spark: SparkSession, data_dir: str, year: int |
     out = job.path("actors_history_scd", f"version={year}")
     new.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+SNAPSHOT_TYPES = (
+    "actorid string, actor string, films array<struct<year:int,film:string,votes:int,rating:float,filmid:string>>, "
+    "quality_class string, is_active boolean, current_year int"
+)
+
+
+def append_actor_years(films: DataFrame, table: str, path: str, through: int, run: int) -> None:
+    """Add the yearly snapshots after the last complete one, up to ``through``, to the named table.
+
+    Each year is built from the stored year before and that year's films.  A
+    year counts as complete once it stands in ``<table>_years``, together with
+    the number of the run that wrote it; one that was being written when a run
+    stopped is written again in full.
+    """
+    spark = films.sparkSession
+    open_table(spark, table, SNAPSHOT_TYPES, f"{path}/snapshots", "current_year")
+    open_table(spark, f"{table}_years", "run int, year int", f"{path}/years", "year")
+    last = spark.table(f"{table}_years").agg(F.max("year")).first()[0]
+    first = min_value(films, "year")
+    if first is None:
+        return
+    for year in range(first if last is None else last + 1, through + 1):
+        before = read_day(spark, f"{path}/snapshots", "current_year", year - 1) if year > first else None
+        put_partition(actor_year_step(before, films, year), table, "current_year", year)
+        put_partition(spark.range(1).select(F.lit(run).cast("int").alias("run")), f"{table}_years", "year", year)
+
+
+def resume_actor_snapshots(spark: SparkSession, data_dir: str, stop_after: int = 2000) -> DataFrame:
+    """Yearly actor snapshots by two runs, the second of which starts from what the first one stored.
+
+    The first run ends with year ``stop_after``; the second finds the last
+    complete year in the stored table and goes on to the newest films.
+    ``written_by`` tells which run wrote a row.
+    """
+    job = Job(spark, data_dir, "resume_actor_snapshots")
+    films = job.read("actor_films").where("year is not null")
+    last = max_value(films, "year")
+    table = f"loomkit_actor_snapshots_{job.run_dir.rsplit('/', 1)[-1][:12]}"
+    for run, through in enumerate((min(stop_after, last or stop_after), last or stop_after), 1):
+        append_actor_years(films, table, job.run_dir, through, run)
+    runs = spark.table(f"{table}_years").select(F.col("year").alias("current_year"), F.col("run").alias("written_by"))
+    return spark.table(table).join(runs, "current_year").select(*SNAPSHOT_COLUMNS, "written_by")
+
+
+def actor_separation(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+    """Fewest shared-film links from ``start``, or the actor with the most films, to every actor."""
+    job = Job(spark, data_dir, "actor_separation")
+    films = job.read("actor_films").select("actorid", "filmid")
+    if start is None:
+        most = films.groupBy("actorid").agg(F.countDistinct("filmid").alias("films")).orderBy(F.desc("films"), "actorid")
+        start = next((r.actorid for r in most.take(1)), None)
+    return distances(films, "actorid", "filmid", start).select("actorid", F.col("distance").cast("int"))

@@ -8,14 +8,19 @@ order; ``matches`` has one row per match.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from loomkit.operators.cleaning import column_profile
 from loomkit.operators.common import drop_duplicate_rows, first_per_key
-from loomkit.operators.reports import breakdown, top_by_average, top_by_count, top_per_group
+from loomkit.operators.reports import breakdown, top_by_average, top_by_count, top_k, top_per_group
 from loomkit.plans.base import Job
 from loomkit.sources.layout import layout_report, write_bucketed, write_sorted
-from loomkit.sources.tables import FILE_COL, ROW_COL
+from loomkit.sources.tables import FILE_COL, ROW_COL, read_csv
+from loomkit.workspace import join_path
 
 STAR_COLUMNS = (
     "match_id", "player_gamertag", "medal_id", "medal_count", "player_total_kills", "mapid", "playlist_id",
@@ -164,3 +169,43 @@ def match_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
         "playlist": (F.col("playlist_id"), None),
     }
     return breakdown(m, sheets, "match_id")
+
+
+def killing_spree_maps(spark: SparkSession, data_dir: str, classification: str = "KillingSpree") -> DataFrame:
+    """Maps ranked by how often players earned a medal of ``classification`` on them; maps of one name count together."""
+    job = Job(spark, data_dir, "killing_spree_maps")
+    wanted = job.read("medals").where(F.col("classification") == classification).select("medal_id").distinct()
+    played = job.read("matches").select("match_id", "mapid")
+    names = job.read("maps").where("name is not null").select("mapid", F.col("name").alias("map_name"))
+    # Awards are counted per match before they meet the maps.
+    per_match = awards(job).join(wanted, "medal_id", "left_semi").groupBy("match_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_match.join(played, "match_id").join(names, "mapid").groupBy("map_name").agg(F.sum("n").alias("awards"))
+    order = [F.col("awards").desc(), F.col("map_name").asc()]
+    return top_k(counts, order, 2**31 - 1).select("rank", "map_name", "awards")
+
+
+def named_map_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches and shares per map name, over all matches and among team games; unnamed maps are one group."""
+    job = Job(spark, data_dir, "named_map_breakdown")
+    names = job.read("maps").select("mapid", F.col("name").alias("map_name"))
+    named = job.read("matches").select("match_id", "mapid", "is_team_game").join(names, "mapid", "left")
+    sheets = {"map": (F.col("map_name"), None), "team_game_map": (F.col("map_name"), F.col("is_team_game"))}
+    return breakdown(named, sheets, "match_id").withColumnRenamed("value", "map_name")
+
+
+def import_match_exports(spark: SparkSession, exports: str, schemas: dict[str, StructType]) -> DataFrame:
+    """Load CSV exports into typed tables of the catalog, and profile every column of the stored tables.
+
+    ``exports`` holds one folder of CSV files for each table of ``schemas``.
+    Returns per table and column its type, the table's rows, and the column's
+    NULLs and different values.
+    """
+    job = Job(spark, exports, "import_match_exports")
+    tag = job.run_dir.rsplit("/", 1)[-1][:12]
+    profiles = []
+    for name, schema in schemas.items():
+        table = f"loomkit_{name}_{tag}"
+        read_csv(spark, join_path(exports, name), schema).write.option("path", job.path(name)).saveAsTable(table)
+        profiles.append(column_profile(spark.table(table)).withColumn("table_name", F.lit(name)))
+    columns = ["table_name", "column_name", "data_type", "row_count", "null_count", "distinct_count"]
+    return reduce(DataFrame.unionAll, [p.select(columns) for p in profiles])

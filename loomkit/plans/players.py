@@ -260,3 +260,36 @@ def player_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     snaps = backfill_cumulative(rows, KEY, "season", last, FIELDS, "pts", PLAYER_SCORING_TIERS)
     out = state_changes(snaps, [KEY], "current_season").withColumnRenamed("current_season", "season")
     return out.select(KEY, F.col("season").cast("int"), "player_state")
+
+
+def scoring_class_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points per game by season and by the scoring class that the player had in that season.
+
+    Box scores are added up per player and season first, so the lookup in the
+    type-2 history meets one row for each of them.  Rows of players without a
+    class in that season count under NULL.
+    """
+    job = Job(spark, data_dir, "scoring_class_performance")
+    raw, rows = _inputs(job)
+    last = max_value(raw, "season")
+    snaps = backfill_cumulative(rows, KEY, "season", last or 0, FIELDS, "pts", PLAYER_SCORING_TIERS)
+    history = history_backfill(snaps, last or 0).select(
+        F.col(KEY).alias("name"), "scoring_class", "start_season", "end_season"
+    )
+    seasons = job.read("games").select("game_id", "season").where("season is not null").distinct()
+    scores = drop_duplicate_rows(job.read("game_details")).where("pts is not null").select("game_id", KEY, "pts")
+    played = (
+        scores.join(seasons, "game_id")
+        .groupBy("season", KEY)
+        .agg(F.count(F.lit(1)).alias("games"), F.sum(F.col("pts").cast("double")).alias("points"))
+    )
+    covered = (F.col(KEY) == F.col("name")) & F.col("season").between(F.col("start_season"), F.col("end_season"))
+    return (
+        played.join(history, covered, "left")
+        .groupBy("season", "scoring_class")
+        .agg(
+            F.count(KEY).alias("players"),
+            F.sum("games").alias("player_games"),
+            (F.sum("points") / F.sum("games")).alias("avg_points"),
+        )
+    )

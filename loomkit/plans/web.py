@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomkit.functions.bits import activity_metrics, datelist_to_bits, day_bit
@@ -37,12 +37,13 @@ from loomkit.operators.growth import (
     retention_from_activity,
     state_counts_from_activity,
 )
-from loomkit.operators.reports import adjacency_rollup, pair_activity
+from loomkit.operators.reports import adjacency_rollup, attach_attributes, pair_activity
 from loomkit.operators.sessions import sessionize
 from loomkit.plans.base import Job
 from loomkit.sources.layout import (
     last_partition,
     layout_report,
+    period_spine,
     read_bucketed_partition,
     read_day,
     upsert_partition,
@@ -439,6 +440,44 @@ def funnel_conversion(spark: SparkSession, data_dir: str, goal: str = SIGNED_IN_
     return funnel(e, "user_id", "event_time", "url", goal, utc_day(F.col("event_time")), min_visits)
 
 
+def monthly_engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active, new, returned and lost users per month, with daily activity, stickiness and hits per user.
+
+    Hits are added up per user and day, then per user and month; what becomes
+    of a user is read off the months beside each other.  Months without any hit
+    come from the calendar.
+    """
+    job = Job(spark, data_dir, "monthly_engagement_report")
+    hits = web_events(job).where("user_id is not null and event_date is not null").groupBy("user_id", "event_date").count()
+    users = hits.groupBy("user_id", F.trunc("event_date", "month").alias("month")).agg(
+        F.sum("count").alias("hits"), F.count(F.lit(1)).alias("days")
+    )
+    own = Window.partitionBy("user_id").orderBy("month")
+    next_month = F.add_months("month", 1)
+    seen = users.withColumn("before", F.lag("month").over(own)).withColumn("after", F.lead("month").over(own))
+    active = seen.groupBy("month").agg(
+        F.count(F.lit(1)).alias("active_users"),
+        F.count_if(F.col("before").isNull()).alias("new_users"),
+        F.count_if(F.add_months("before", 1) < F.col("month")).alias("returned_users"),
+        F.sum("days").alias("days"),
+        F.sum("hits").alias("hits"),
+    )
+    gone = seen.where(F.coalesce(F.col("after") > next_month, F.lit(True))).groupBy(next_month.alias("month")).agg(
+        F.count(F.lit(1)).alias("lost_users")
+    )
+    first, last = day_span(users, "month")
+    if first is None:
+        first, last = dt.date(1970, 1, 2), dt.date(1970, 1, 1)
+    months = period_spine(spark, first, last, name="month").where(F.dayofmonth("month") == 1)
+    whole = months.join(active, "month", "left").join(gone, "month", "left").na.fill(0)
+    daily = F.col("days") / F.dayofmonth(F.last_day("month"))
+    some = F.when(F.col("active_users") > 0, F.col("active_users"))
+    return whole.select(
+        "month", "active_users", "new_users", "returned_users", "lost_users", daily.alias("avg_daily_users"),
+        (daily / some).alias("stickiness"), (F.col("hits") / some).alias("hits_per_user"),
+    )
+
+
 DASHBOARD_LEVELS = {
     "os_type__device_type__browser": ["os_type", "device_type", "browser_type"],
     "browser_type": ["browser_type"],
@@ -518,6 +557,23 @@ def enrich_events_with_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def event_device_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hit with the browser, system and type of its device where known, stored as a dated table.
+
+    The table is partitioned by the year of the UTC event date and sorted by
+    date and host within its files.
+    """
+    job = Job(spark, data_dir, "event_device_log")
+    names = {"browser_family": "browser_type", "os_family": "os_type", "device_family": "device_type"}
+    log = attach_attributes(web_events(job), devices_once(job), "device_id", names)
+    table = f"loomkit_event_device_log_{job.run_dir.rsplit('/', 1)[-1][:12]}"
+    year = F.year("event_date").alias("event_year")
+    write_sorted(log.select("*", year), job.path("event_device_log"), ["event_date", "host"], partition_by=["event_year"], table=table)
+    return spark.table(table).select(
+        "user_id", "device_id", "url", "referrer", "host", "event_time", *names, "event_date"
+    )
+
+
 def _device_activity(job: Job) -> DataFrame:
     return pair_activity(job.read("web_events"), "user_id", "device_id", "host")
 

@@ -85,13 +85,14 @@ def write_sorted(
     sort_by: Sequence[str],
     partitions: int | None = None,
     partition_by: Sequence[str] = (),
+    table: str | None = None,
 ) -> None:
     """Write Parquet clustered on ``sort_by`` within each file, for compression and skipping.
 
     Rows are range-partitioned on the partition and sort columns, so each file
     holds one contiguous, sorted slice; no global sort of the whole table is
     done.  A hash of the row comes last among the range keys, so a hot value
-    spreads over several files.
+    spreads over several files.  With ``table``, the catalog knows the result by that name.
     """
     keys = [*partition_by, *sort_by]
     # Spark can't hash maps.
@@ -100,8 +101,11 @@ def write_sorted(
     out = out.sortWithinPartitions(*keys)
     writer = out.write.mode("overwrite")
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(path)
+        writer = writer.partitionBy(*partition_by)
+    if table:
+        writer.option("path", path).saveAsTable(table)
+    else:
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def layout_report(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
@@ -124,13 +128,6 @@ def layout_report(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     return out.select("layout", "total_bytes", "num_files")
 
 
-def reuse(df: DataFrame, level: str = "MEMORY_AND_DISK") -> DataFrame:
-    """Persist a result that several consumers read; call ``unpersist`` when done."""
-    from pyspark import StorageLevel
-
-    return df.persist(getattr(StorageLevel, level))
-
-
 def read_day(spark: SparkSession, table: str, column: str, value, schema=None) -> DataFrame | None:
     """Read one stored partition ``<table>/<column>=<value>`` keeping the partition column.
 
@@ -218,19 +215,25 @@ def upsert_partition(df: DataFrame, table: str, by: Sequence[str]) -> None:
     write_partitioned(staged, table, by)
 
 
-def write_table(df: DataFrame, name: str, mode: str = "append", path: str | None = None, by: Sequence[str] = ()) -> None:
-    """Append to, overwrite or create a catalog table; appends match columns by name, not position."""
-    spark = df.sparkSession
-    if mode == "append" and spark.catalog.tableExists(name):
-        cols = spark.table(name).columns
-        df.select(*cols).write.insertInto(name)
-        return
-    writer = df.write.mode("overwrite" if mode in ("overwrite", "create") else mode)
-    if by:
-        writer = writer.partitionBy(*by)
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
+def open_table(spark: SparkSession, name: str, columns: str, path: str, by: str) -> None:
+    """Make the table stored in ``path`` known to the catalog as ``name``, or a new one if nothing is stored there.
+
+    ``columns`` lists names and types as in SQL, ``by`` the column that the
+    table is partitioned by.  A catalog that forgets its tables between
+    sessions finds the stored partitions again.
+    """
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({by}) LOCATION '{path}'")
+        if last_partition(spark, path, by) is not None:
+            spark.catalog.recoverPartitions(name)
+
+
+def put_partition(rows: DataFrame, name: str, by: str, value: int) -> None:
+    """Add ``rows`` to a named table as its partition ``by=value``, in place of what a stopped write left there."""
+    columns = ", ".join(f"`{c}`" for c in rows.sparkSession.table(name).columns if c != by)
+    rows.sparkSession.sql(
+        f"INSERT OVERWRITE TABLE {name} PARTITION ({by} = {int(value)}) SELECT {columns} FROM {{rows}}", rows=rows
+    )
 
 
 def period_spine(spark: SparkSession, start, end, step: int = 1, name: str = "period") -> DataFrame:

@@ -60,14 +60,36 @@ def with_file_order(df: DataFrame) -> DataFrame:
     return df.withColumn(FILE_COL, F.col("_metadata.file_path")).withColumn(ROW_COL, F.col("_metadata.row_index"))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, infer: bool = False) -> DataFrame:
-    """CSV with a header: typed by ``schema``, inferred, or all strings."""
-    reader = spark.read.option("header", True)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", infer)
-    return reader.csv(path)
+# One spelling of CSV for writing and reading: NULL is nothing between two commas, empty text is a pair of
+# quotes, and a quote inside text is doubled.
+_CSV = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a table as CSV text with a header, from which ``read_csv`` gets back every row as it was."""
+    df.write.options(**_CSV, nullValue="", emptyValue='""').csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """CSV files with a header as typed columns.
+
+    Quoted text may hold commas, quotes, line breaks and outer blanks; empty
+    text stays different from NULL.  A row that doesn't fit the schema stops
+    the load.  As quotes may span lines, each file is read by one task, so a
+    large table should come as many files.
+    """
+    # What stands for a missing value while reading; it must differ from every text.
+    missing = "\0 no value \0"
+    reader = spark.read.options(**_CSV, nullValue=missing, emptyValue="", multiLine=True, mode="FAILFAST", enforceSchema=False)
+    return reader.schema(schema).csv(path)
 
 
 def sql(spark: SparkSession, text: str, **frames: DataFrame) -> DataFrame:

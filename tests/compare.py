@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "web_events", "hit_stream", "devices", "ip_ranges", "teams", "player_seasons", "games", "game_details",
-    "actor_films", "matches", "match_details", "medals_matches_players",
+    "actor_films", "matches", "match_details", "medals_matches_players", "maps", "medals",
 )
 
 
