@@ -24,91 +24,75 @@ def _missing(c: Column, numeric: bool) -> Column:
     return (c.isNull() | F.isnan(c)) if numeric else c.isNull()
 
 
-def exact_medians(df: DataFrame, cols: Sequence[str], bins: int = 1024, few: int = 100_000) -> dict[str, float | None]:
+def exact_medians(df: DataFrame, cols: Sequence[str], bins: int = 512) -> dict[str, float | None]:
     """Exact median of each column (NULL and NaN ignored), equal to Spark's ``percentile(c, 0.5)``.
 
     ``percentile`` merges a count per distinct value in one task, which has no
-    bound on a large column.  Here every pass is a distributed aggregate whose
-    result has at most ``bins`` rows per open search:
-
-    1. one aggregate gives each column's count, minimum and maximum;
-    2. the two middle ranks of a column are searched in a histogram of ``bins``
-       equal-width bins over the current range; the bin holding the rank (its
-       rows, minimum and maximum) becomes the next range, and the rows below it
-       are added to the rank offset;
-    3. once the range holds one value or at most ``few`` rows, the distinct
-       values in it are counted and the rank is read off directly.
-
-    An even count is interpolated as ``0.5 * lower + 0.5 * upper``, as
-    ``percentile`` does.  All-missing columns give ``None``.
+    bound on a large column.  Here every pass is a distributed aggregate that
+    returns at most ``bins`` rows for each of a column's two middle ranks:
+
+    1. one aggregate counts each column's values and its infinities, and finds
+       the smallest and largest finite value;
+    2. a rank is searched in a histogram of equal-width bins over the current
+       range; the bin holding the rank (its rows, minimum and maximum) becomes
+       the next range, and the rows below it are added to the rank offset;
+    3. once the range holds at most ``bins`` rows, they are counted by value.
+
+    The smallest and the largest value of a range never share a bin, so every
+    range gets smaller.  An even count is interpolated as ``0.5 * lower + 0.5 *
+    upper``, as ``percentile`` does.  All-missing columns give ``None``.
     """
+    value, finite = F.col("v"), F.abs("v") < math.inf
     stacked = F.inline(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v")) for c in cols]))
-    vals = df.select(stacked).filter(F.col("v").isNotNull() & ~F.isnan(F.col("v")))
-    bounds = {r["c"]: r for r in vals.groupBy("c").agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
+    vals = df.select(stacked).filter(value.isNotNull() & ~F.isnan(value))
+    bounds = {
+        r["c"]: r
+        for r in vals.groupBy("c")
+        .agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(value == -math.inf).alias("below"), F.count_if(finite).alias("finite"),
+            F.min(F.when(finite, value)).alias("lo"), F.max(F.when(finite, value)).alias("hi"),
+        )
+        .collect()
+    }
     found: dict[tuple[str, int], float] = {}
     # open searches: (column, rank) -> [lo, hi, rows below lo, rows in [lo, hi]]
     open_: dict[tuple[str, int], list] = {}
-    for c in cols:
-        b = bounds.get(c)
-        if b is not None:
-            for rank in {(b["n"] - 1) // 2, b["n"] // 2}:
-                open_[(c, rank)] = [b["lo"], b["hi"], 0, b["n"]]
+    for c, b in bounds.items():
+        for rank in {(b["n"] - 1) // 2, b["n"] // 2}:
+            if b["below"] <= rank < b["below"] + b["finite"]:
+                open_[c, rank] = [b["lo"], b["hi"], b["below"], b["finite"]]
+            else:
+                found[c, rank] = -math.inf if rank < b["below"] else math.inf
     while open_:
-        for key, (lo, hi, _, _) in list(open_.items()):
-            if lo == hi:
-                found[key] = lo
-                del open_[key]
-        # a range too narrow to split, or one with an infinite end, is read value by value
-        splittable = {k for k, v in open_.items() if v[3] > few and 0.0 < v[1] / 2 - v[0] / 2 < math.inf}
-        small = {k: v for k, v in open_.items() if k not in splittable}
-        wide = {k: v for k, v in open_.items() if k in splittable}
-        if small:
-            tags = [F.when((F.col("c") == k[0]) & F.col("v").between(v[0], v[1]), F.lit(i)) for i, (k, v) in enumerate(small.items())]
-            counted = vals.select(F.explode(F.array_compact(F.array(*tags))).alias("t"), "v").groupBy("t", "v").count()
-            per_tag: dict[int, list] = {}
-            for r in counted.collect():
-                per_tag.setdefault(r["t"], []).append((r["v"], r["count"]))
-            for i, (k, v) in enumerate(small.items()):
-                seen = v[2]
-                for value, cnt in sorted(per_tag.get(i, [])):
-                    if seen + cnt > k[1]:
-                        found[k] = value
-                        break
-                    seen += cnt
-                del open_[k]
-        if wide:
-            tags, bucket = [], None
-            for i, (k, v) in enumerate(wide.items()):
-                tags.append(F.when((F.col("c") == k[0]) & F.col("v").between(v[0], v[1]), F.lit(i)))
-                half = F.lit(v[1] / 2 - v[0] / 2)
-                pos = F.floor((F.col("v") / 2 - F.lit(v[0] / 2)) / half * F.lit(bins))
-                b = F.least(F.greatest(pos, F.lit(0)), F.lit(bins - 1))
-                bucket = F.when(F.col("t") == i, b) if bucket is None else bucket.when(F.col("t") == i, b)
-            hist = (
-                vals.select(F.explode(F.array_compact(F.array(*tags))).alias("t"), "v")
-                .withColumn("b", bucket)
-                .groupBy("t", "b")
-                .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-            )
-            per_tag = {}
-            for r in hist.collect():
-                per_tag.setdefault(r["t"], []).append((r["b"], r["n"], r["lo"], r["hi"]))
-            for i, (k, v) in enumerate(wide.items()):
-                seen = v[2]
-                for _, cnt, lo, hi in sorted(per_tag.get(i, [])):
-                    if seen + cnt > k[1]:
-                        open_[k] = [lo, hi, seen, cnt]
-                        break
-                    seen += cnt
-    out: dict[str, float | None] = {}
-    for c in cols:
-        b = bounds.get(c)
-        if b is None:
-            out[c] = None
-        else:
-            lower, upper = found[(c, (b["n"] - 1) // 2)], found[(c, b["n"] // 2)]
-            out[c] = lower if lower == upper else 0.5 * lower + 0.5 * upper
+        tags, bucket = [], F.lit(None)
+        for i, ((c, _), (lo, hi, _, rows)) in enumerate(open_.items()):
+            tags.append(F.when((F.col("c") == c) & value.between(lo, hi), F.lit(i)))
+            half = hi / 2 - lo / 2
+            if rows > bins and half > 0:
+                place = F.floor((value / 2 - F.lit(lo / 2)) / F.lit(half) * F.lit(bins))
+                bucket = F.when(F.col("t") == i, F.least(F.greatest(place, F.lit(0)), F.lit(bins - 1)).cast("double")).otherwise(bucket)
+            else:
+                bucket = F.when(F.col("t") == i, value).otherwise(bucket)
+        histogram = (
+            vals.select(F.explode(F.array_compact(F.array(*tags))).alias("t"), "v")
+            .groupBy("t", bucket.alias("b"))
+            .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+        )
+        parts: dict[int, list] = {}
+        for r in histogram.collect():
+            parts.setdefault(r["t"], []).append((r["lo"], r["hi"], r["n"]))
+        for i, (key, (_, _, seen, _)) in enumerate(list(open_.items())):
+            for lo, hi, rows in sorted(parts[i]):
+                if seen + rows > key[1]:
+                    open_[key] = [lo, hi, seen, rows]
+                    break
+                seen += rows
+            if open_[key][0] == open_[key][1]:
+                found[key] = open_.pop(key)[0]
+    out: dict[str, float | None] = dict.fromkeys(cols)
+    for c, b in bounds.items():
+        lower, upper = found[c, (b["n"] - 1) // 2], found[c, b["n"] // 2]
+        out[c] = lower if lower == upper else 0.5 * lower + 0.5 * upper
     return out
 
 
@@ -138,24 +122,6 @@ def impute(df: DataFrame, cols: Sequence[str], strategy: str = "median") -> Data
     return df.select(*out)
 
 
-def parse_dates(df: DataFrame, cols: Sequence[str], fmt: str | None = None, strict: bool = False) -> DataFrame:
-    """Convert the listed text columns that exist in ``df`` to timestamps.
-
-    With ``strict`` a value that does not parse raises an error; otherwise it
-    becomes NULL.
-    """
-    out = df
-    for c in cols:
-        if c not in df.columns:
-            continue
-        if strict:
-            conv = F.to_timestamp(F.col(c), fmt) if fmt else F.to_timestamp(F.col(c))
-        else:
-            conv = F.try_to_timestamp(F.col(c), F.lit(fmt)) if fmt else F.try_to_timestamp(F.col(c))
-        out = out.withColumn(c, conv)
-    return out
-
-
 def validate(
     df: DataFrame,
     not_null: Sequence[str] = (),

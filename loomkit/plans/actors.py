@@ -15,7 +15,7 @@ from loomkit.operators.common import merge_outer
 from loomkit.operators.dimensions import scd2_backfill, scd2_increment
 from loomkit.operators.graph import distances
 from loomkit.plans.base import Job, max_value, min_value
-from loomkit.sources.layout import open_table, put_partition, read_day, write_partitioned
+from loomkit.sources.layout import open_table, put_partition, read_day, write_one_partition, write_partitioned
 
 SNAPSHOT_COLUMNS = ("actorid", "current_year", "actor", "films", "quality_class", "is_active")
 HISTORY_COLUMNS = ("actorid", "actor", "quality_class", "is_active", "start_date", "end_date", "is_current")
@@ -127,26 +127,38 @@ def actors_history_scd_backfill(spark: SparkSession, data_dir: str) -> DataFrame
     return actor_history(actor_snapshots(films, last), last)
 
 
-def actors_history_scd_increment(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
-    """Advance the stored history of ``year - 1`` with snapshot ``year`` and write the new version."""
-    job = Job(spark, data_dir, "actors_history_scd_increment")
+def actors_history_scd_increment(
+    spark: SparkSession, data_dir: str, year: int | None = None, state_dir: str | None = None
+) -> DataFrame:
+    """Advance the stored history by one year, by default the newest, and write it as a new version.
+
+    Only that year's films are read, beside the snapshot and the history that
+    the run of the year before has stored in the same ``state_dir``.  Where
+    nothing is stored, both are built from the older films first.
+    """
+    job = Job(spark, data_dir, "actors_history_scd_increment", state_dir)
     films = job.read("actor_films")
     if year is None:
         year = max_value(films, "year")
-    snaps = actor_snapshots(films, year)
-    prev_path = job.path("actors_history_scd", f"version={year - 1}")
-    actor_history(snaps, year - 1).write.mode("overwrite").parquet(prev_path)
-    stored = spark.read.parquet(prev_path)
-    snap = snaps.filter(F.col("current_year") == year)
+    table, history = job.path("actors"), job.path("actors_history_scd")
+    if (
+        read_day(spark, table, "current_year", year - 1) is None
+        or read_day(spark, history, "version", year - 1) is None
+    ):
+        snaps = actor_snapshots(films.where(F.col("year") < year), year - 1)
+        write_one_partition(snaps.where(F.col("current_year") == year - 1), table, "current_year", year - 1)
+        actor_history(snaps, year - 1).write.mode("overwrite").parquet(f"{history}/version={year - 1}")
+    step = actor_year_step(read_day(spark, table, "current_year", year - 1), films, year)
+    write_one_partition(step, table, "current_year", year)
+    before = read_day(spark, history, "version", year - 1).drop("version")
     new = scd2_increment(
-        stored, snap, ["actorid"], "current_year", year, TRACKED,
+        before, read_day(spark, table, "current_year", year), ["actorid"], "current_year", year, TRACKED,
         at_end=["actor"], start="start_date", end="end_date",
     )
     newest = Window.partitionBy("actorid")
     new = new.withColumn("is_current", F.col("start_date") == F.max("start_date").over(newest))
-    out = job.path("actors_history_scd", f"version={year}")
-    new.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    new.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(f"{history}/version={year}")
+    return read_day(spark, history, "version", year).drop("version")
 
 
 SNAPSHOT_TYPES = (

@@ -27,7 +27,6 @@ from loomkit.sources.layout import (
     last_partition,
     read_bucketed_partition,
     read_day,
-    read_partition,
     write_bucketed_partition,
     write_one_partition,
     write_partitioned,
@@ -157,7 +156,7 @@ def players_cumulative_incremental(
     first, last = min_value(raw, "season"), max_value(raw, "season") if through is None else through
     table = job.path("players")
     run_cumulative_steps(job, rows, first, last, table, bucketed_state)
-    return spark.read.parquet(table).select(*STEP_COLUMNS)
+    return spark.read.parquet(table).where(F.col("current_season") <= last).select(*STEP_COLUMNS)
 
 
 def _snapshot_at(rows: DataFrame, raw: DataFrame, season: int) -> DataFrame:
@@ -193,55 +192,63 @@ def players_scd_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def _increment(job: Job, rows: DataFrame, season: int) -> tuple[DataFrame, str]:
-    """History as of ``season`` from the stored history of ``season - 1`` and snapshot ``season``."""
-    snaps = backfill_cumulative(rows, KEY, "season", season, FIELDS, "pts", PLAYER_SCORING_TIERS)
-    prev_path = job.path("players_scd", f"version={season - 1}")
-    history_backfill(snaps, season - 1).write.mode("overwrite").parquet(prev_path)
-    stored = job.spark.read.parquet(prev_path)
-    snap = snaps.filter(F.col("current_season") == season)
-    new = scd2_increment(stored, snap, [KEY], "current_season", season, TRACKED)
-    new = new.withColumn("current_season", F.lit(season).cast("int")).select(*HISTORY_COLUMNS)
-    out = job.path("players_scd", f"version={season}")
-    new.write.mode("overwrite").parquet(out)
-    return job.spark.read.parquet(out), out
+def _store_state_before(job: Job, season: int, table: str, history: str) -> None:
+    """Store the snapshot and the history as of ``season - 1``, built in one pass from all older facts."""
+    rows = season_rows(job.read("player_seasons").where(F.col("season") < season))
+    snaps = backfill_cumulative(rows, KEY, "season", season - 1, FIELDS, "pts", PLAYER_SCORING_TIERS)
+    last = snaps.where(F.col("current_season") == season - 1).drop(*STEP_STATIC)
+    write_one_partition(
+        last.join(cumulate_static_first(rows, season - 1), KEY, "left").select(*STEP_COLUMNS),
+        table, "current_season", season - 1,
+    )
+    history_backfill(snaps, season - 1).write.mode("overwrite").parquet(f"{history}/version={season - 1}")
 
 
-def players_scd_increment(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
-    """Advance the stored history by one season and write it as a new version."""
-    job = Job(spark, data_dir, "players_scd_increment")
-    raw, rows = _inputs(job)
+def advance_season(job: Job, season: int | None) -> DataFrame:
+    """Add one season to the stored snapshots and to the type-2 history, and return the new history.
+
+    Only that season's facts are read, beside the snapshot and the history that
+    the run of the season before has stored.  Where nothing is stored, both are
+    built from the older facts first.
+    """
+    spark = job.spark
     if season is None:
-        season = max_value(raw, "season")
-    out, _ = _increment(job, rows, season)
-    return out
+        season = max_value(job.read("player_seasons"), "season")
+    table, history = job.path("players"), job.path("players_scd")
+    if (
+        read_day(spark, table, "current_season", season - 1) is None
+        or read_day(spark, history, "version", season - 1) is None
+    ):
+        _store_state_before(job, season, table, history)
+    rows = season_rows(job.read("player_seasons").where(F.col("season") == season))
+    step = cumulate_step(
+        read_day(spark, table, "current_season", season - 1), rows, KEY, "season", season, FIELDS, "pts",
+        PLAYER_SCORING_TIERS, static=STEP_STATIC,
+    )
+    write_one_partition(step.select(*STEP_COLUMNS), table, "current_season", season)
+    snapshot = read_day(spark, table, "current_season", season)
+    before = read_day(spark, history, "version", season - 1).drop("version")
+    new = scd2_increment(before, snapshot, [KEY], "current_season", season, TRACKED)
+    new = new.withColumn("current_season", F.lit(season).cast("int")).select(*HISTORY_COLUMNS)
+    new.write.mode("overwrite").parquet(f"{history}/version={season}")
+    return read_day(spark, history, "version", season).drop("version")
 
 
-def player_season_refresh(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
-    """Season job: write snapshot ``season`` from the stored previous one, then advance the history.
+def players_scd_increment(
+    spark: SparkSession, data_dir: str, season: int | None = None, state_dir: str | None = None
+) -> DataFrame:
+    """Advance the stored history by one season, by default the newest, and write it as a new version.
 
-    The previous snapshot is stored first (one-pass backfill up to ``season - 1``),
-    the season step reads it back and replaces only its own partition, and the
-    history is advanced from its stored previous version.
+    Pass the same ``state_dir`` every season to start from what the last run stored.
     """
-    job = Job(spark, data_dir, "player_season_refresh")
-    raw, rows = _inputs(job)
-    if season is None:
-        season = max_value(raw, "season")
-    table = job.path("players")
-    first = min_value(raw, "season")
-    if season > first:
-        prev = backfill_cumulative(rows, KEY, "season", season - 1, FIELDS, "pts", PLAYER_SCORING_TIERS)
-        statics = cumulate_static_first(rows, season - 1)
-        prev = prev.drop(*STEP_STATIC).join(statics, KEY, "left")
-        write_partitioned(prev.filter(F.col("current_season") == season - 1).select(*STEP_COLUMNS), table, ["current_season"])
-        stored = spark.read.parquet(table).filter(F.col("current_season") == season - 1)
-    else:
-        stored = None
-    step = cumulate_step(stored, rows, KEY, "season", season, FIELDS, "pts", PLAYER_SCORING_TIERS, static=STEP_STATIC)
-    write_partitioned(step.select(*STEP_COLUMNS), table, ["current_season"])
-    out, _ = _increment(job, rows, season)
-    return out
+    return advance_season(Job(spark, data_dir, "players_scd_increment", state_dir), season)
+
+
+def player_season_refresh(
+    spark: SparkSession, data_dir: str, season: int | None = None, state_dir: str | None = None
+) -> DataFrame:
+    """Season job: write the season's snapshot from the stored previous one, then advance the history."""
+    return advance_season(Job(spark, data_dir, "player_season_refresh", state_dir), season)
 
 
 def cumulate_static_first(rows: DataFrame, through: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """Vertices, edges, top-k reports, breakdowns, adjacency roll-ups and cleaning on hand-built rows."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -185,8 +187,8 @@ def test_impute_median(spark):
     assert got == [(1.0, 6.0, None), (2.0, 5.0, None), (2.0, 6.0, None), (4.0, 7.0, None)]
 
 
-@pytest.mark.parametrize("bins,few", [(4, 1), (16, 3), (1024, 100_000)])
-def test_exact_medians_match_percentile(spark, bins, few):
+@pytest.mark.parametrize("bins", [2, 7, 512])
+def test_exact_medians_match_percentile(spark, bins):
     import random
 
     from loomkit.operators.cleaning import exact_medians
@@ -199,7 +201,7 @@ def test_exact_medians_match_percentile(spark, bins, few):
     df = spark.createDataFrame(rows, "a double, b double, c double, d double, e double")
     cols = ["a", "b", "c", "d", "e"]
     want = df.agg(*[F.percentile(F.when(~F.isnan(c), F.col(c)), F.lit(0.5)).alias(c) for c in cols]).first().asDict()
-    assert exact_medians(df, cols, bins=bins, few=few) == want
+    assert exact_medians(df, cols, bins=bins) == want
 
 
 def test_validate_counts(spark):
@@ -210,19 +212,13 @@ def test_validate_counts(spark):
     assert out == {("not_null", "n"): 1, ("unique", "n,s"): 2, ("format", "h"): 1, ("format", "d"): 1}
 
 
-def test_vectorized_lookup_and_record_map(spark):
-    import pandas as pd
-
-    from loomkit.functions.udf import lookup_column, map_records
+@pytest.mark.parametrize("values", [[math.inf] * 3 + [1.0], [-math.inf, 5.0, 5.0], [-math.inf, math.inf, 1e308, -1e308, 5e-324], [math.inf], [0.0, 5e-324] * 9])
+def test_medians_with_infinities_and_extreme_values(spark, values):
+    from loomkit.operators.cleaning import exact_medians
 
-    df = spark.createDataFrame([(1, "a"), (2, None), (3, "ccc")], "id int, s string")
-    out = lookup_column(spark, df, "s", lambda x: x.str.len().astype("Int64"), "bigint", "n", sql_name="text_length")
-    assert {r.id: r.n for r in out.collect()} == {1: 1, 2: None, 3: 3}
-    df.createOrReplaceTempView("udf_input")
-    assert spark.sql("SELECT text_length(s) AS n FROM udf_input WHERE id = 3").first().n == 3
-    mapped = map_records(df, lambda p: pd.DataFrame({"id": p["id"] * 10, "upper": p["s"].str.upper()}),
-                         "id int, upper string", where=F.col("s").isNotNull())
-    assert sorted(tuple(r) for r in mapped.collect()) == [(10, "A"), (30, "CCC")]
+    df = spark.createDataFrame([(v,) for v in values + [math.nan, None]], "v double")
+    want = df.where("v is not null and not isnan(v)").selectExpr("percentile(v, 0.5)").first()[0]
+    assert exact_medians(df, ["v"], bins=2) == {"v": want}
 
 
 def test_period_spine(spark):

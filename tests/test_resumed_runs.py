@@ -3,9 +3,10 @@
 import datetime as dt
 from pathlib import Path
 
+import pytest
 from pyspark.testing import assertDataFrameEqual
 
-from loomkit.plans import players, web
+from loomkit.plans import actors, players, web
 from loomkit.plans.base import Job
 
 
@@ -43,3 +44,16 @@ def test_one_day_is_pushed_to_the_scan_as_a_time_range(spark, sf0001):
     assert "GreaterThanOrEqual(event_time" in plan and "LessThan(event_time" in plan
     every = web.web_events(Job(spark, sf0001, "all_days"))
     assert hits.count() == every.filter(every.event_date == day).count() > 0
+
+
+@pytest.mark.parametrize(
+    "job, table, period", [(players.players_scd_increment, "player_seasons", "season"), (actors.actors_history_scd_increment, "actor_films", "year")]
+)
+def test_history_advances_from_its_stored_version_and_new_facts_alone(spark, odd_dir, tmp_path, job, table, period):
+    facts = spark.read.parquet(f"{odd_dir}/{table}.parquet")
+    last = facts.agg({period: "max"}).first()[0]
+    state = str(tmp_path / "state")
+    for step in (last - 2, last - 1):
+        job(spark, odd_dir, step, state_dir=state)
+    facts.where(f"{period} = {last}").write.parquet(str(tmp_path / "new" / f"{table}.parquet"))
+    assertDataFrameEqual(job(spark, str(tmp_path / "new"), state_dir=state), job(spark, odd_dir))
