@@ -23,8 +23,9 @@ from loomkit.llm.small_world import SmallWorld
 from loomkit.sources.tables import read_table
 
 COSINE = 0.9
-# Graphs that the vectors are dealt to; a graph must fit into a task's memory.
+# Fewest graphs that the vectors are dealt to, and bytes of vectors in each; a graph must fit into a task's memory.
 SHARDS = 8
+SHARD_BYTES = 64 << 20
 BEAM = 32
 # Queries of each audit, and the share of their links that it must find.
 AUDIT = 512
@@ -168,7 +169,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.Table
             yield from sorted_groups(iter([batch.slice(start, 1024)]), ["shard", "role"])
 
 
-def similar_vector_groups(embeddings: DataFrame, shards: int = SHARDS) -> DataFrame:
+def similar_vector_groups(embeddings: DataFrame, shards: int | None = None) -> DataFrame:
     """Per vector: ``n_links``, ``component_id`` and ``kept``.
 
     Vectors link at a cosine of at least 0.9.  ``n_links`` counts the other
@@ -176,7 +177,8 @@ def similar_vector_groups(embeddings: DataFrame, shards: int = SHARDS) -> DataFr
     smallest ``vec_id`` reachable by links; ``kept`` marks the vector that
     names its component.  Vectors that are null, zero or hold null or
     non-finite components link with nothing, and vectors of different lengths
-    never link.  Other columns are ignored.
+    never link.  Other columns are ignored.  The number of ``shards``, each
+    searched in a task of its own, follows the size of the table unless it is given.
     """
     units = stored(
         embeddings.select("vec_id", "embedding").mapInArrow(
@@ -186,6 +188,9 @@ def similar_vector_groups(embeddings: DataFrame, shards: int = SHARDS) -> DataFr
     )
     classes = units.groupBy("name").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     distinct = units.join(classes, ["name", "vec_id"]).dropDuplicates(["vec_id"])
+    if shards is None:
+        size = distinct.agg(F.sum(F.octet_length("unit"))).first()[0] or 0
+        shards = max(SHARDS, -(-size // SHARD_BYTES))
     home = F.pmod(F.xxhash64("vec_id"), F.lit(shards))
     # In each shard its own vectors come first, to build the graph (role 0); then all vectors search it (role 1).
     searches = distinct.select(
