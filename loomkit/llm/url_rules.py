@@ -1,8 +1,8 @@
 """Allow or block pages by rules on their host and path.
 
-A rule is a host and the beginning of a path, such as ``example.org/en/``; it
-fits the host itself and all its subdomains, and the longest fitting rule
-decides.  Rules are indexed by the one of their words that is rarest among the
+A rule is a host and the beginning of a path, such as ``example.org/en/``, or a
+host alone; it fits the host itself and all its subdomains, and the longest
+fitting rule decides.  Rules are indexed by the one of their words that is rarest among the
 addresses, so an address runs only the patterns of rules that share such a
 word with it.
 """
@@ -41,7 +41,7 @@ def _rule_rows(rules: Iterable[tuple[str, str]]) -> list[tuple[str, str, str, st
     """Each rule once for each word that any address it fits must hold as a whole."""
     rows = []
     for rule, verdict in rules:
-        pattern = rf"^(?:[^/]*\.)?\Q{rule}\E"
+        pattern = rf"^(?:[^/]*\.)?\Q{rule}\E" + ("" if "/" in rule else r"(?=/|\z)")
         whole = re.sub(rf"{_WORD}$", "", rule) if "/" in rule else rule
         rows += [(rule, verdict, pattern, word) for word in dict.fromkeys(re.findall(_WORD, whole))]
     return rows

@@ -8,6 +8,8 @@ along those ends, twice as far each time, leaves the records that really exist.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +23,8 @@ from loomkit.workspace import join_path, new_run_dir
 
 OPENING = "WARC/1.0\r\n"
 BREAK = "\r\n\r\n"
+# The kind of revisit record that this module writes, as the WARC standard names it.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 # Shorter payloads are stored again each time.
 REVISIT_BYTES = 100
 
@@ -62,9 +66,10 @@ def write_archives(pages: DataFrame, path: str) -> None:
         "\r\n",
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), "page_id", F.lit(">")),
-        F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.lit(f"WARC-Date: {datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"),
         F.concat(F.lit("WARC-Target-URI: <"), "url", F.lit(">")),
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), "digest"),
+        F.when(revisit, f"WARC-Profile: {SAME_PAYLOAD}"),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: <urn:page:"), "original", F.lit(">"))),
         F.lit("Content-Type: application/http; msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length("block")),

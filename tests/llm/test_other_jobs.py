@@ -1,10 +1,14 @@
 """Round trips and brute-force comparisons for tokens, vectors, archives, URLs and chats."""
 
 import hashlib
+import re
+import zlib
+from datetime import datetime, timezone
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from loomkit.llm import chat_format, similar_vectors, token_store, url_rules, web_archive
 from loomkit.llm.token_ids import tokenizer_path
@@ -183,3 +187,48 @@ def test_turns_without_a_conversation_id_are_one_conversation(spark):
         c: (40, hashlib.sha256("".join(f"{r}\n{t}\n" for own, _, r, t in rows if own == c).encode()).hexdigest())
         for c in (None, 0, 2**60, 2**60 + 1)
     }
+
+
+def test_a_rule_without_a_path_ends_with_the_host(spark):
+    urls = ["http://example/a", "http://www.example", "http://example.community/", "http://myexample/", "http://a.example?q"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {urls[r.page_id]: r.verdict for r in url_rules.judge_urls(pages, [("example", "block")]).collect()}
+    assert got == dict(zip(urls, ["block", "block", "allow", "allow", "block"], strict=True))
+
+
+def test_archive_headers_are_complete_in_any_time_zone(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "http://a.example/", "x" * 200) for i in range(2)], "page_id long, url string, html string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        web_archive.write_archives(pages, str(tmp_path / "archive"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    text = "".join(f.read_text() for f in (tmp_path / "archive").glob("part-*"))
+    times = [datetime.strptime(t, "%Y-%m-%dT%H:%M:%SZ") for t in re.findall("WARC-Date: (.*)", text)]
+    assert len(times) == 2 and all(abs((datetime.now(timezone.utc).replace(tzinfo=None) - t).total_seconds()) < 600 for t in times)
+    revisit = next(r for r in text.split("WARC/1.0") if "WARC-Type: revisit" in r)
+    assert "WARC-Profile: http://netpreserve.org/warc/1.0/revisit/identical-payload-digest" in revisit
+
+
+def test_empty_tables_give_empty_results(spark, tmp_path):
+    none = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert similar_vectors.similar_vector_groups(none).count() == 0
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert url_rules.judge_urls(pages).count() == 0
+    web_archive.write_archives(pages, str(tmp_path / "archive"))
+    documents = spark.createDataFrame([], "doc_id long, text string")
+    token_store.write_token_store(documents, str(tmp_path / "store"), tokenizer_path())
+    assert token_store.stored_documents(spark, str(tmp_path / "store")).count() == 0
+
+
+def test_stored_ids_of_long_and_odd_texts_are_those_of_the_tokenizer(spark, tmp_path):
+    texts = [None, "", "it's one", "Ünï <|endoftext|> x", "word, " * 60_000, "z" * 100_000]
+    rows = [(i, t, 7, "clash") for i, t in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, start int, ids_crc32 string")
+    path = str(tmp_path / "store")
+    token_store.write_token_store(frame, path, tokenizer_path())
+    plain = Tokenizer.from_file(tokenizer_path())
+    ids = [[*plain.encode(t or "", add_special_tokens=False).ids, token_store.END_ID] for t in texts]
+    want = {i: (len(x), zlib.crc32(np.array(x, dtype="<u4").tobytes())) for i, x in enumerate(ids)}
+    assert {r.doc_id: (r.n_tokens, r.ids_crc32) for r in token_store.stored_documents(spark, path).collect()} == want

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -192,3 +193,17 @@ def test_toxicity_learns_what_only_two_words_tell_together(spark):
     )
     right = [(r.score >= 0.5) == labels[r.doc_id][1] for r in scored.where("held_out").collect()]
     assert sum(right) >= 0.9 * len(right)
+
+
+def test_packed_pieces_hold_the_ids_of_the_tokenizer(spark):
+    texts = [None, "", "Über, it's", "one two " * 5000, "x" * 30_000]
+    frame = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, piece int")
+    plain = Tokenizer.from_file(tokenizer_path())
+    want = set()
+    for i, text in enumerate(texts):
+        ids = [*plain.encode(text or "", add_special_tokens=False).ids, sequence_packing.END_ID]
+        for piece, start in enumerate(range(0, len(ids), 100)):
+            part = ids[start : start + 100]
+            want.add((i, piece, start, len(part), zlib.crc32(np.array(part, dtype="<u4").tobytes())))
+    packed = sequence_packing.pack_documents(frame, tokenizer_path(), capacity=100)
+    assert {(r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in packed.collect()} == want
