@@ -185,7 +185,7 @@ def append_actor_years(films: DataFrame, table: str, path: str, through: int, ru
     for year in range(first if last is None else last + 1, through + 1):
         before = read_day(spark, f"{path}/snapshots", "current_year", year - 1) if year > first else None
         put_partition(actor_year_step(before, films, year), table, "current_year", year)
-        put_partition(spark.range(1).select(F.lit(run).cast("int").alias("run")), f"{table}_years", "year", year)
+        put_partition(spark.range(0, 1, 1, 1).select(F.lit(run).cast("int").alias("run")), f"{table}_years", "year", year)
 
 
 def resume_actor_snapshots(spark: SparkSession, data_dir: str, stop_after: int = 2000) -> DataFrame:
