@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 STATE_COLUMNS = (
@@ -31,62 +31,49 @@ STATE_COLUMNS = (
 ACTIVE_STATES = ("New", "Retained", "Resurrected")
 
 
-def _states(is_new: Column, active: Column, g: Column) -> tuple[Column, Column]:
+def _states(is_new: str, active: str, gap: str) -> tuple[str, str]:
+    """Daily and weekly state as SQL text, from whether a key is new or active and the days since it was last active."""
     daily = (
-        F.when(is_new, "New")
-        .when(active & (g == 1), "Retained")
-        .when(active, "Resurrected")
-        .when(g == 1, "Churned")
-        .otherwise("Stale")
+        f"CASE WHEN {is_new} THEN 'New' WHEN {active} AND {gap} = 1 THEN 'Retained' WHEN {active} THEN 'Resurrected' "
+        f"WHEN {gap} = 1 THEN 'Churned' ELSE 'Stale' END"
     )
     weekly = (
-        F.when(is_new, "New")
-        .when(active & (g <= 7), "Retained")
-        .when(active, "Resurrected")
-        .when(g <= 7, "Retained")
-        .when(g == 8, "Churned")
-        .otherwise("Stale")
+        f"CASE WHEN {is_new} THEN 'New' WHEN {active} AND {gap} <= 7 THEN 'Retained' WHEN {active} THEN 'Resurrected' "
+        f"WHEN {gap} <= 7 THEN 'Retained' WHEN {gap} = 8 THEN 'Churned' ELSE 'Stale' END"
     )
     return daily, weekly
 
 
-def growth_step(prev: DataFrame | None, active: DataFrame, key: str, day: dt.date) -> DataFrame:
-    """States of ``day`` from the stored states of the day before and the keys active on ``day``.
+def growth_step(prev: DataFrame | None, active: DataFrame, key: str, day_col: str = "event_date") -> DataFrame:
+    """States of one day from the stored states of the day before and the activity of that day alone.
 
-    A full outer join of yesterday's states with the day's distinct keys.  It
-    is written with as few DataFrame operations as possible, because a daily
-    job plans one step per day and each operation is analysed on its own.
+    A full outer join of yesterday's states with the day's distinct keys.  A
+    daily job plans one step per day, and for small days planning takes longer
+    than the work.  The columns are therefore SQL text, planned in a few calls,
+    and the day comes from the data: a date in the text would make Spark
+    compile every step anew.
     """
-    today = active.select(F.col(key).alias("c_key")).distinct()
+    today = active.groupBy(F.col(key).alias("c_key")).agg(F.max(day_col).alias("c_date"))
     if prev is None:
-        joined = today.select(
-            F.lit(None).cast(today.schema["c_key"].dataType).alias("p_key"),
-            F.lit(None).cast("date").alias("p_first"),
-            F.lit(None).cast("date").alias("p_last"),
-            F.lit(None).cast("array<date>").alias("p_dates"),
-            "c_key",
-        )
+        kind = active.schema[key].dataType.simpleString()
+        types = {"p_key": kind, "p_first": "date", "p_last": "date", "p_dates": "array<date>", "p_date": "date"}
+        joined = today.selectExpr(*(f"CAST(NULL AS {t}) AS {c}" for c, t in types.items()), "c_key", "c_date")
     else:
-        p = prev.select(
-            F.col(key).alias("p_key"),
-            F.col("first_active_date").alias("p_first"),
-            F.col("last_active_date").alias("p_last"),
-            F.col("dates_active").alias("p_dates"),
+        before = prev.selectExpr(
+            f"{key} AS p_key", "first_active_date AS p_first", "last_active_date AS p_last", "dates_active AS p_dates",
+            "date AS p_date",
         )
-        joined = p.join(today, F.col("p_key") == F.col("c_key"), "full_outer")
-    act = F.col("c_key").isNotNull()
-    is_new = F.col("p_first").isNull()
-    g = F.datediff(F.lit(day), F.col("p_last"))
-    daily, weekly = _states(is_new, act, g)
-    past = F.coalesce(F.col("p_dates"), F.array().cast("array<date>"))
-    return joined.select(
-        F.coalesce(F.col("p_key"), F.col("c_key")).alias(key),
-        F.coalesce(F.col("p_first"), F.lit(day)).alias("first_active_date"),
-        F.when(act, F.lit(day)).otherwise(F.col("p_last")).alias("last_active_date"),
-        daily.alias("daily_active_state"),
-        weekly.alias("weekly_active_state"),
-        F.when(act, F.concat(past, F.array(F.lit(day)))).otherwise(past).alias("dates_active"),
-        F.lit(day).alias("date"),
+        joined = before.join(today, F.expr("p_key = c_key"), "full_outer")
+    date = "coalesce(c_date, date_add(p_date, 1))"
+    daily, weekly = _states("p_first IS NULL", "c_key IS NOT NULL", f"datediff({date}, p_last)")
+    return joined.selectExpr(
+        f"coalesce(p_key, c_key) AS {key}",
+        "coalesce(p_first, c_date) AS first_active_date",
+        "coalesce(c_date, p_last) AS last_active_date",
+        f"{daily} AS daily_active_state",
+        f"{weekly} AS weekly_active_state",
+        "concat(coalesce(p_dates, array()), CASE WHEN c_key IS NOT NULL THEN array(c_date) ELSE array() END) AS dates_active",
+        f"{date} AS date",
     )
 
 
@@ -95,16 +82,15 @@ def _states_at_date(rows: DataFrame, key: str) -> DataFrame:
     upto = F.filter("_days", lambda d: d <= F.col("date"))
     before = F.filter("_days", lambda d: d < F.col("date"))
     rows = rows.withColumn("dates_active", upto).withColumn("_before", before)
-    act = F.element_at("dates_active", -1) == F.col("date")
-    is_new = F.size("_before") == 0
-    g = F.datediff(F.col("date"), F.try_element_at(F.col("_before"), F.lit(-1)))
-    daily, weekly = _states(is_new, act, g)
+    daily, weekly = _states(
+        "size(_before) = 0", "element_at(dates_active, -1) = date", "datediff(date, try_element_at(_before, -1))"
+    )
     return rows.select(
         key,
         F.element_at("_days", 1).alias("first_active_date"),
         F.element_at("dates_active", -1).alias("last_active_date"),
-        daily.alias("daily_active_state"),
-        weekly.alias("weekly_active_state"),
+        F.expr(daily).alias("daily_active_state"),
+        F.expr(weekly).alias("weekly_active_state"),
         "dates_active",
         "date",
     )

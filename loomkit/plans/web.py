@@ -368,7 +368,7 @@ def users_growth_accounting(spark: SparkSession, data_dir: str, bucketed_state:
     table = job.path("users_growth_accounting")
 
     def step(prev, d):
-        return growth_step(prev, _day_input(job, stage, d), "user_id", d)
+        return growth_step(prev, _day_input(job, stage, d), "user_id")
 
     bucket_keys = ["user_id"] if bucketed_state else None
     run_daily(job, first, last, table, "date", step, bucket_keys=bucket_keys)
@@ -427,7 +427,7 @@ def daily_web_refresh(spark: SparkSession, data_dir: str, day: str | dt.date = D
     host_today = _host_daily(job, day)
     upsert_partition(upsert_day(month_rows, host_today, ["host"], HOST_VALUES, day, "month", "int"), hosts, ["month"])
     prev_states = read_day(spark, growth, "date", prev_day)
-    write_partitioned(growth_step(prev_states, today_active, "user_id", day), growth, ["date"])
+    write_partitioned(growth_step(prev_states, today_active, "user_id"), growth, ["date"])
     return read_day(spark, growth, "date", day).select(*GROWTH_COLUMNS)
 
 

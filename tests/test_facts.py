@@ -78,7 +78,7 @@ def test_growth_steps_equal_backfill_and_states(spark):
     prev = None
     for i in range(14):
         day = dt.date(2023, 1, 1) + dt.timedelta(days=i)
-        prev = materialize(growth_step(prev, act.filter(F.col("event_date") == F.lit(day)), "user_id", day))
+        prev = materialize(growth_step(prev, act.filter(F.col("event_date") == F.lit(day)), "user_id"))
         assertDataFrameEqual(prev, back.filter(F.col("date") == F.lit(day)).select(*prev.columns))
         assertDataFrameEqual(prev, growth_snapshot(act, "user_id", "event_date", day).select(*prev.columns))
     s = {(r.user_id, r.date.day): (r.daily_active_state, r.weekly_active_state) for r in back.collect()}

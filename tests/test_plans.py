@@ -58,10 +58,10 @@ def test_daily_step_reads_bucketed_state_without_exchange(spark):
     day0, day1 = dt.date(2023, 1, 1), dt.date(2023, 1, 2)
     active = spark.createDataFrame([(1, day0), (2, day0), (2, day1), (3, day1)], "user_id bigint, event_date date")
     table = job.path("states")
-    first = growth_step(None, active.filter(active.event_date == day0), "user_id", day0)
+    first = growth_step(None, active.filter(active.event_date == day0), "user_id")
     write_bucketed_partition(first, table, "date", day0, ["user_id"], buckets)
     prev = read_bucketed_partition(spark, table, "date", day0, ["user_id"], buckets)
-    step = growth_step(prev, active.filter(active.event_date == day1), "user_id", day1)
+    step = growth_step(prev, active.filter(active.event_date == day1), "user_id")
     assert step.count() == 3
     # one exchange, for the day's users; the stored state is read in place
     executed = _plan(step)
