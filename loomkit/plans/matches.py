@@ -8,17 +8,19 @@ order; ``matches`` has one row per match.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loomkit.functions.dates import utc_day
 from loomkit.operators.cleaning import column_profile
 from loomkit.operators.common import drop_duplicate_rows, first_per_key
 from loomkit.operators.reports import breakdown, top_by_average, top_by_count, top_k, top_per_group
 from loomkit.plans.base import Job
-from loomkit.sources.layout import layout_report, write_bucketed, write_sorted
+from loomkit.sources.layout import layout_report, period_spine, write_bucketed, write_sorted
 from loomkit.sources.tables import FILE_COL, ROW_COL, read_csv
 from loomkit.workspace import join_path
 
@@ -193,6 +195,48 @@ def named_map_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdown(named, sheets, "match_id").withColumnRenamed("value", "map_name")
 
 
+_DURATION = r"^PT(?=[0-9])(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+(?:\.[0-9]+)?)S)?\z"
+
+
+def match_activity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar day: matches, their seven-day mean and mean length, and the players of the day and of 28 days.
+
+    A player counts from each day played until 28 days later or the next day
+    played, whichever comes first.  The players of 28 days are thus a running
+    sum of arrivals and departures, and no player is copied to every day.
+    """
+    job = Job(spark, data_dir, "match_activity_trend")
+    parts = ((F.regexp_extract("match_duration", _DURATION, i), k) for i, k in ((1, 60), (2, 1), (3, 1 / 60)))
+    length = F.when(F.col("match_duration").rlike(_DURATION), sum(F.coalesce(F.when(p != "", p).cast("double"), F.lit(0.0)) * k for p, k in parts))
+    played = job.read("matches").where("completion_date is not null").select(
+        "match_id", utc_day(F.col("completion_date")).alias("day"), length.alias("minutes")
+    )
+    per_day = played.groupBy("day").agg(F.count(F.lit(1)).alias("matches"), F.avg("minutes").alias("avg_minutes"))
+    first, last = per_day.agg(F.min("day"), F.max("day")).first()
+    if first is None:
+        first, last = dt.date(1970, 1, 2), dt.date(1970, 1, 1)
+
+    gamers = job.read("match_details").where("player_gamertag is not null").select("match_id", "player_gamertag")
+    seen = gamers.join(played.select("match_id", "day"), "match_id").select("player_gamertag", "day").distinct()
+    following = F.lead("day").over(Window.partitionBy("player_gamertag").orderBy("day"))
+    leaves = F.least(following, F.date_add("day", 28))
+    moves = F.array(
+        F.struct("day", F.lit(1).alias("players"), F.lit(1).alias("change")),
+        F.struct(leaves.alias("day"), F.lit(0).alias("players"), F.lit(-1).alias("change")),
+    )
+    players = seen.select(moves.alias("moves")).select(F.explode("moves").alias("m")).groupBy("m.day").agg(
+        F.sum("m.players").alias("players"), F.sum("m.change").alias("change")
+    )
+    # One row for each calendar day from here on.
+    days = period_spine(spark, first, last, name="day").join(per_day, "day", "left").join(players, "day", "left")
+    days = days.na.fill(0, ["matches", "players", "change"])
+    so_far = Window.orderBy("day")
+    return days.select(
+        "day", "matches", F.avg("matches").over(so_far.rowsBetween(-6, 0)).alias("avg_matches_7"), "players",
+        F.sum("change").over(so_far.rowsBetween(Window.unboundedPreceding, 0)).alias("players_28"), "avg_minutes",
+    )
+
+
 def import_match_exports(spark: SparkSession, exports: str, schemas: dict[str, StructType]) -> DataFrame:
     """Load CSV exports into typed tables of the catalog, and profile every column of the stored tables.
 

@@ -519,6 +519,41 @@ def classify_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("referrer", classify_by_pattern(F.col("referrer"), REFERRER_CHANNEL_RULES).alias("channel"), "hits")
 
 
+def signup_attribution(spark: SparkSession, data_dir: str, signup_url: str = "/api/v1/signup") -> DataFrame:
+    """Sign-ups per referrer channel, by the first and by the last outside visit up to each user's sign-up.
+
+    A user's visits are reduced to two candidates while they are added up, so
+    nothing has to be sorted per user.  Users who came without an outside
+    visit count under NULL.
+    """
+    job = Job(spark, data_dir, "signup_attribution")
+    visits = job.read("web_events").where("user_id is not null and event_time is not null")
+    signups = visits.where(F.col("url") == signup_url).groupBy("user_id").agg(F.min("event_time").alias("signup_time"))
+    channel = classify_by_pattern(F.col("referrer"), REFERRER_CHANNEL_RULES).alias("channel")
+    outside = visits.select("user_id", "event_time", channel).where(~F.col("channel").isin("", "On Site"))
+    touched = (
+        outside.join(signups, "user_id")
+        .where("event_time <= signup_time")
+        .groupBy("user_id")
+        .agg(
+            F.min(F.struct("event_time", "channel"))["channel"].alias("first"),
+            F.min(F.struct(-F.unix_micros("event_time"), "channel"))["channel"].alias("last"),
+        )
+    )
+    touches = F.array(
+        *(F.struct(F.col(c).alias("channel"), F.lit(c).alias("touch")) for c in ("first", "last"))
+    )
+    return (
+        signups.join(touched, "user_id", "left")
+        .select(F.explode(touches).alias("t"))
+        .groupBy("t.channel")
+        .agg(
+            F.count_if(F.col("t.touch") == "first").alias("first_touch_signups"),
+            F.count_if(F.col("t.touch") == "last").alias("last_touch_signups"),
+        )
+    )
+
+
 def rolling_referrer_metrics(spark: SparkSession, data_dir: str, min_total: int = 500) -> DataFrame:
     """Daily hits per channel and page with rolling weekly counts and shares of month and total.
 
