@@ -8,6 +8,7 @@ partitions and nothing else.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -109,23 +110,13 @@ def write_sorted(
 
 
 def layout_report(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
-    """Bytes and file count of each stored layout, from file metadata only."""
+    """Bytes and file count of each stored layout; files are listed, not read."""
     parts = []
     for label, path in tables.items():
-        files = (
-            spark.read.parquet(path)
-            .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"))
-            .distinct()
-        )
-        parts.append(
-            files.agg(F.sum("size").alias("total_bytes"), F.count("*").alias("num_files")).withColumn(
-                "layout", F.lit(label)
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("layout", "total_bytes", "num_files")
+        listing = spark.read.format("binaryFile").options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
+        sizes = listing.load(path).agg(F.sum("length").alias("total_bytes"), F.count("length").alias("num_files"))
+        parts.append(sizes.select(F.lit(label).alias("layout"), "total_bytes", "num_files"))
+    return reduce(DataFrame.unionAll, parts)
 
 
 def read_day(spark: SparkSession, table: str, column: str, value, schema=None) -> DataFrame | None:

@@ -7,6 +7,7 @@ from pyspark.testing import assertDataFrameEqual
 from compare import assert_same_rows, duck, duck_rows, spark_rows
 from loomkit.plans import players, web
 from loomkit.plans.reference_sql import reference_sql
+from loomkit.sources.layout import layout_report
 
 
 def _odd() -> str:
@@ -32,3 +33,14 @@ def test_date_lists_equal_in_both_layouts(spark):
         bucketed = job(spark, data_dir, day="2023-01-08", bucketed_state=True)
         assert plain.count() > 0
         assertDataFrameEqual(bucketed, plain)
+
+
+def test_layout_report_adds_up_the_stored_files(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("id", "id % 3 AS part")
+    tables = {"plain": str(tmp_path / "plain"), "by_part": str(tmp_path / "by_part")}
+    rows.repartition(4).write.parquet(tables["plain"])
+    rows.repartition(1).write.partitionBy("part").parquet(tables["by_part"])
+    files = {name: [f.stat().st_size for f in (tmp_path / name).rglob("*.parquet")] for name in tables}
+    got = {r.layout: (r.total_bytes, r.num_files) for r in layout_report(spark, tables).collect()}
+    assert got == {name: (sum(sizes), len(sizes)) for name, sizes in files.items()}
+    assert [got["plain"][1], got["by_part"][1]] == [4, 3]
