@@ -114,3 +114,15 @@ def star_join(
     for dim, on in dims:
         out = out.join(dim, on, how)
     return out
+
+
+def restated_counts(known: DataFrame, new: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """Totals of the keys that occur in ``new``: their last known total plus the new count.
+
+    ``known`` may hold several earlier totals of a key; as totals only grow,
+    the largest is the last.  NULL keys are keys like others.
+    """
+    before = known.select(*keys, F.col(count).alias("known"), F.lit(None).cast("long").alias("new"))
+    added = new.select(*keys, F.lit(None).cast("long").alias("known"), F.col(count).alias("new"))
+    totals = before.unionByName(added).groupBy(*keys).agg(F.max("known").alias("known"), F.sum("new").alias("new"))
+    return totals.where("new is not null").select(*keys, (F.coalesce("known", F.lit(0)) + F.col("new")).alias(count))

@@ -75,6 +75,40 @@ def sessionize(
     )
 
 
+def session_steps(
+    df: DataFrame, keys: Sequence[str], ts: str, item: str, gap_seconds: int = 300, slice_seconds: int = 900
+) -> DataFrame:
+    """Steps of each session from one row's ``item`` to the next row's: columns ``item`` and ``next_item``.
+
+    A session also steps from NULL to its first item and from its last one to
+    NULL.  Rows at the same time are ordered by ``item``; rows without a time or
+    an item are ignored.  Only the first and the last row of each slice of time
+    are brought together per key, so a busy key is spread over many tasks.
+    """
+    row = F.struct(F.unix_micros(ts).alias("at"), F.col(item).alias("item")).alias("row")
+    rows = df.where(F.col(ts).isNotNull() & F.col(item).isNotNull()).select(
+        *keys, F.floor(F.unix_micros(ts) / F.lit(slice_seconds * 1_000_000)).alias("slice"), row
+    )
+    within = Window.partitionBy(*keys, "slice").orderBy("row")
+    inner = rows.select(F.lag("row").over(within).alias("before"), F.col("row").alias("after")).where("before is not null")
+    ends = rows.groupBy(*keys, "slice").agg(F.min("row").alias("first"), F.max("row").alias("last"))
+    along = Window.partitionBy(*keys).orderBy("slice")
+    entry = F.struct(F.lag("last").over(along).alias("before"), F.col("first").alias("after"))
+    # The last slice of a key is followed by nothing.
+    leaving = F.when(F.lead("slice").over(along).isNull(), F.col("last"))
+    exit_ = F.struct(leaving.alias("before"), F.lit(None).cast(rows.schema["row"].dataType).alias("after"))
+    edges = ends.select(F.array(entry, exit_).alias("edges")).select(F.inline("edges"))
+    pairs = inner.unionByName(edges)
+
+    def step(one, other):
+        return F.struct(one.alias("item"), other.alias("next_item"))
+
+    before, after, nothing = F.col("before.item"), F.col("after.item"), F.lit(None).cast(df.schema[item].dataType)
+    near = F.col("after.at") - F.col("before.at") <= gap_seconds * 1_000_000
+    steps = F.when(near, F.array(step(before, after))).otherwise(F.array(step(before, nothing), step(nothing, after)))
+    return pairs.select(F.explode(steps).alias("step")).select("step.*").where("item is not null or next_item is not null")
+
+
 def session_stats(sessions: DataFrame, key: str, only: Sequence[str] | None = None) -> DataFrame:
     """Per key: number of sessions and mean, minimum and maximum events per session."""
     s = sessions if only is None else sessions.filter(F.col(key).isin(*only))

@@ -38,7 +38,7 @@ from loomkit.operators.growth import (
     state_counts_from_activity,
 )
 from loomkit.operators.reports import adjacency_rollup, attach_attributes, pair_activity
-from loomkit.operators.sessions import sessionize
+from loomkit.operators.sessions import session_steps, sessionize
 from loomkit.plans.base import Job
 from loomkit.sources.layout import (
     last_partition,
@@ -580,6 +580,23 @@ def sessionize_web_events(spark: SparkSession, data_dir: str, gap_seconds: int =
     return sessionize(e, ["user_id", "host"], "event_time", gap_seconds)
 
 
+def visit_paths(spark: SparkSession, data_dir: str, gap_seconds: int = 300) -> DataFrame:
+    """How often visitors go from each page to the next within a session, and the share of all steps from that page.
+
+    A page is a url without its query.  NULL stands for the outside: before the
+    first page of a session and after its last.
+    """
+    job = Job(spark, data_dir, "visit_paths")
+    visits = job.read("web_events").where("user_id is not null and url is not null and event_time is not null")
+    pages = visits.dropDuplicates().select("user_id", "host", "event_time", F.substring_index("url", "?", 1).alias("page"))
+    steps = session_steps(pages, ["user_id", "host"], "event_time", "page", gap_seconds)
+    counts = steps.groupBy(F.col("item").alias("page"), F.col("next_item").alias("next_page")).agg(F.count("*").alias("steps"))
+    totals = counts.groupBy(F.col("page").alias("source")).agg(F.sum("steps").alias("total"))
+    return counts.join(totals, F.col("page").eqNullSafe(F.col("source"))).select(
+        "page", "next_page", "steps", (F.col("steps") / F.col("total")).alias("share")
+    )
+
+
 def enrich_events_with_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identified hits with device attributes, a default referrer and the upper-cased browser name."""
     job = Job(spark, data_dir, "enrich_events_with_devices")

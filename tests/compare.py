@@ -12,6 +12,7 @@ import duckdb
 TABLES = (
     "web_events", "hit_stream", "devices", "ip_ranges", "teams", "player_seasons", "games", "game_details",
     "actor_films", "matches", "match_details", "medals_matches_players", "maps", "medals",
+    "lineitem", "orders", "part",
 )
 
 
@@ -75,10 +76,19 @@ def _key(row):
     return repr(row)
 
 
+def _close(a, b) -> bool:
+    """Equal, or apart by one in the last digit that ``canon`` keeps, as rounding leaves a sum that lies on a tie."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_close, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-8)
+    return a == b
+
+
 def assert_same_rows(got, want, label: str = ""):
     g = sorted(got, key=_key)
     w = sorted(want, key=_key)
-    if g != w:
+    if g != w and not _close(tuple(g), tuple(w)):
         missing = [r for r in w if r not in set(g)][:5]
         extra = [r for r in g if r not in set(w)][:5]
         raise AssertionError(
