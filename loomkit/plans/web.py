@@ -667,34 +667,30 @@ def device_user_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- storage layouts
 
-def ingest_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_web_events(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Load the hit log with a declared schema, quarantine invalid rows and store the distinct
     valid rows partitioned by event day; returns per-day load statistics.
 
     Invalid rows (NULL ``event_time``, ``host`` or ``url``) go to a quarantine
-    table with the reason.  The valid table is written with dynamic partition
-    overwrite, so a rerun over the same input replaces exactly its days.
+    table with the reason.  ``copies`` tells how often a valid row was in the
+    log.  The valid table is written with dynamic partition overwrite, so a
+    rerun over the same input replaces exactly its days.
     """
-    job = Job(spark, data_dir, "ingest_web_events")
+    job = Job(spark, data_dir, "ingest_web_events", state_dir)
     raw = job.read("web_events", schema=WEB_EVENTS_SCHEMA)
-    reason = (
-        F.when(F.col("event_time").isNull(), "missing event_time")
-        .when(F.col("host").isNull(), "missing host")
-        .when(F.col("url").isNull(), "missing url")
-    )
-    tagged = raw.withColumn("reason", reason).withColumn("event_date", utc_day(F.col("event_time")))
-    invalid = tagged.filter(F.col("reason").isNotNull())
+    required = ("event_time", "host", "url")
+    reason = F.coalesce(*(F.when(F.col(c).isNull(), f"missing {c}") for c in required))
+    dated = raw.withColumn("event_date", utc_day(F.col("event_time")))
+    # As a plain filter on the columns, so that the scan skips row groups without NULLs.
+    invalid = dated.filter(" or ".join(f"{c} is null" for c in required)).withColumn("reason", reason)
     invalid.write.mode("overwrite").parquet(job.path("quarantine"))
-    valid = tagged.filter(F.col("reason").isNull()).drop("reason")
+    valid = dated.dropna(subset=list(required)).groupBy(*dated.columns).agg(F.count("*").alias("copies"))
     table = job.path("web_events")
-    write_partitioned(valid.dropDuplicates(), table, ["event_date"])
-    written = spark.read.parquet(table).groupBy("event_date").agg(F.count(F.lit(1)).alias("rows_written"))
-    read_ = valid.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows_read"))
-    per_day = read_.join(written, "event_date", "left").select(
-        "event_date", "rows_read", F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written"),
-        F.lit(0).cast("long").alias("rows_quarantined"),
+    write_partitioned(valid, table, ["event_date"])
+    per_day = spark.read.schema(valid.schema).parquet(table).groupBy("event_date").agg(
+        F.sum("copies").alias("rows_read"), F.count("*").alias("rows_written"), F.lit(0).cast("long").alias("rows_quarantined")
     )
-    bad = spark.read.parquet(job.path("quarantine")).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 0).select(
+    bad = spark.read.schema(invalid.schema).parquet(job.path("quarantine")).agg(F.count("*").alias("n")).where("n > 0").select(
         F.lit(None).cast("date").alias("event_date"), F.col("n").alias("rows_read"),
         F.lit(0).cast("long").alias("rows_written"), F.col("n").alias("rows_quarantined"),
     )

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loomkit.operators.sessions import session_steps
-from loomkit.plans import hits, publishing, sales
+from loomkit.plans import hits, publishing, sales, web
 
 START = dt.datetime(2023, 1, 1, tzinfo=dt.UTC)
 
@@ -132,3 +132,15 @@ def test_sales_that_cannot_be_priced_are_counted_apart(spark):
     )
     got = {tuple(r) for r in sales.customer_profits(*frames).select("o_custkey", "month", "orders", "revenue", "cost", "unpriced_sales").collect()}
     assert got == {(5, START.date(), 1, 90.0, 10.0, 5), (None, None, 1, 5.0, 5.0, 0)}
+
+
+def test_invalid_hits_are_quarantined_with_their_reason(spark, tmp_path):
+    good, at = day_of_hits(0, 3) + day_of_hits(1, 1), START
+    bad = [("/", None, 1, 1, "site", None), (None, None, 1, 1, "site", at), ("/", None, 1, 1, None, at), (None,) * 6, (None,) * 6]
+    spark.createDataFrame(good + bad, web.WEB_EVENTS_SCHEMA).write.parquet(f"{tmp_path}/web_events.parquet")
+    for _ in range(2):
+        loads = web.ingest_web_events(spark, str(tmp_path), f"{tmp_path}/state").collect()
+        days = START.date(), START.date() + dt.timedelta(days=1)
+        assert {tuple(r) for r in loads} == {(days[0], 3, 1, 0), (days[1], 1, 1, 0), (None, 5, 0, 5)}
+        held = spark.read.parquet(f"{tmp_path}/state/quarantine").collect()
+        assert Counter(r.reason for r in held) == {"missing event_time": 3, "missing url": 1, "missing host": 1}
