@@ -7,6 +7,7 @@ attributes share one column; NULL attributes stay NULL under their key.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 
 from loomkit.workspace import checkpoint_root
 
+# Pairs that one task forms and sums, about 100 bytes of memory each.
+PAIRS_PER_TASK = 1_000_000
+
 
 def as_text(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
@@ -77,7 +81,11 @@ def cooccurrence_edges(
     member's summed measure (NULL as 0).
 
     The pairs come from a self equi-join on the event key with a ``>``
-    residual.  An ordinary event pairs up inside one task.  An event with more
+    residual.  There are many more of them than rows, and summing them within a
+    task seldom merges any, so events are dealt to as many tasks as the number
+    of pairs needs, which one small job counts beforehand.
+
+    An ordinary event pairs up inside one task.  An event with more
     than ``hot_members`` rows would put a quadratic amount of work on one task,
     so its left side is split into ``ceil(rows / hot_members)`` salt groups by a
     hash of the member and its right side is copied once per salt group: every
@@ -88,19 +96,24 @@ def cooccurrence_edges(
     shuffled join otherwise.
     """
     base = df.select(event, member, side, measure)
-    sizes = base.groupBy(event).agg(F.count(F.lit(1)).alias("_n"))
-    hot = sizes.filter(F.col("_n") > hot_members).select(
-        event, F.ceil(F.col("_n") / F.lit(hot_members)).cast("int").alias("_salts")
-    )
-    tagged = base.join(hot, event, "left").withColumn("_salts", F.coalesce(F.col("_salts"), F.lit(1)))
+    sizes = base.where(F.col(event).isNotNull()).groupBy(event).agg(F.count(F.lit(1)).alias("_n"))
+    possible, largest = sizes.agg(F.sum(F.col("_n").cast("double") * F.col("_n") / 2), F.max("_n")).first()
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil((possible or 0) / PAIRS_PER_TASK))
+    if (largest or 0) > hot_members:
+        hot = sizes.filter(F.col("_n") > hot_members).select(
+            event, F.ceil(F.col("_n") / F.lit(hot_members)).cast("int").alias("_salts")
+        )
+        tagged = base.join(hot, event, "left").withColumn("_salts", F.coalesce(F.col("_salts"), F.lit(1)))
+    else:
+        tagged = base.withColumn("_salts", F.lit(1))
     a = tagged.select(
         *[F.col(c).alias(f"a_{c}") for c in base.columns],
         F.pmod(F.xxhash64(F.col(member)), F.col("_salts")).cast("int").alias("a_salt"),
-    )
+    ).repartition(tasks, f"a_{event}", "a_salt")
     b = tagged.select(
         *[F.col(c).alias(f"b_{c}") for c in base.columns],
         F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("b_salt"),
-    )
+    ).repartition(tasks, f"b_{event}", "b_salt")
     on = (
         (F.col(f"a_{event}") == F.col(f"b_{event}"))
         & (F.col("a_salt") == F.col("b_salt"))

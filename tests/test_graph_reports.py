@@ -1,10 +1,12 @@
 """Vertices, edges, top-k reports, breakdowns, adjacency roll-ups and cleaning on hand-built rows."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from loomkit.operators import graph
 from loomkit.operators.analytics import best_stretch, funnel_conversion, grouping_sets_report, longest_streak
 from loomkit.operators.cleaning import impute, normalize_names, validate
 from loomkit.operators.common import best_per_key, first_per_key
@@ -61,6 +63,18 @@ def _all_pairs(rows):
     return {k: (len(v[0]), v[2], v[3]) for k, v in want.items()}
 
 
+def test_pairs_are_formed_in_as_many_tasks_as_their_number_needs(spark, monkeypatch):
+    monkeypatch.setattr(graph, "PAIRS_PER_TASK", 100)
+    rows = [(game, player, player % 2, 1.0) for game in range(200) for player in range(20)]
+    edges = cooccurrence_edges(spark.createDataFrame(rows, "game_id long, player_id long, team long, pts double"),
+                               "game_id", "player_id", "team", "pts")
+    plan = edges._jdf.queryExecution().executedPlan().toString()
+    dealt = [int(n) for n in re.findall(r"hashpartitioning\(a_game_id#\d+L, a_salt#\d+, (\d+)\)", plan)]
+    assert dealt and min(dealt) >= 200 * 190 // 100
+    assert edges.count() == 190
+    assert {r.num_games for r in edges.collect()} == {200}
+
+
 def test_cooccurrence_edges_split_a_hot_event(spark):
     # Game 7 holds most rows (a hot key); a threshold of 3 members splits it into salt groups.
     rows = [(7, "t1" if i % 2 else "t2", 100 + i, float(i)) for i in range(23)]
