@@ -85,9 +85,14 @@ class PieceEncoder:
     def _fresh(self, text: bytes) -> np.ndarray:
         return np.array(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids, dtype=np.uint32)
 
-    def _encode_batch(self, pieces: pa.BinaryArray) -> list[np.ndarray]:
-        found = self._tokenizer.encode_batch([p.decode() for p in pieces.to_pylist()], add_special_tokens=False)
-        return [np.array(e.ids, dtype=np.uint32) for e in found]
+    def _encode_batch(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces, encoded as one text with spaces in between, and the number of ids of each."""
+        texts = [p.decode() for p in pieces]
+        found = self._tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        ids = np.array(found.ids, dtype=np.uint32)
+        starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(ids))
+        ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+        return ids, np.diff(np.searchsorted(starts, ends), prepend=0)
 
     def _encode_pieces(self, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids, number of ids of each piece and first byte of each piece."""
@@ -108,17 +113,19 @@ class PieceEncoder:
 
     def _look_up(self, pieces: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """Where in ``_ids`` the ids of each piece start, and how many there are."""
-        first, second = byte_hashes(pieces.to_pylist()).T
+        values = pieces.to_numpy(zero_copy_only=False)
+        first, second = byte_hashes(values.tolist()).T
         if len(self._first) > KNOWN_PIECES:
             self._forget()
         at = np.searchsorted(self._first, first)
-        known = np.append(self._first, 0)[at] == first
-        known &= np.append(self._second, 0)[at] == second
+        known = np.append(self._first, np.uint64(0))[at] == first
+        known &= np.append(self._second, np.uint64(0))[at] == second
         new = np.flatnonzero(~known)
         if len(new):
             # The library's own results are large, so only those of some pieces are held.
-            encoded = [ids for s in range(0, len(new), 1000) for ids in self._encode_batch(pieces.take(pa.array(new[s : s + 1000])))]
-            sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+            parts = [self._encode_batch(values[new[s : s + 1000]].tolist()) for s in range(0, len(new), 1000)]
+            encoded, sizes = zip(*parts, strict=True)
+            sizes = np.concatenate(sizes)
             order = np.argsort(np.concatenate([self._first, first[new]]), kind="stable")
             self._first = np.concatenate([self._first, first[new]])[order]
             self._second = np.concatenate([self._second, second[new]])[order]
