@@ -10,8 +10,8 @@ of them occurred earlier, in a smaller document or further up in the same one.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,34 +21,51 @@ from pyspark.sql import functions as F
 
 from loomkit.llm.batches import byte_slices, freeing, sorted_groups, spans
 from loomkit.llm.shared_tables import stored
-from loomkit.llm.word_hashes import sliding_min, split_words
+from loomkit.llm.word_hashes import WordRuns, byte_hashes, sliding_min
 from loomkit.sources.tables import read_table
 
 WINDOW = 20
 MINIMISER = 4
 # Bytes of text that a task packs at a time.
 CHUNK = 1 << 20
-# Bytes of text whose windows are hashed at a time.
-BLOCK = 1 << 18
+# Windows whose text is copied at a time to compare them.
+STRETCHES = 1 << 14
 # Buckets for each shuffle partition; more of them spread more evenly.
 BUCKETS = 4
 
 _PACKED = "bucket int, passages binary, documents binary, starts binary, windows binary"
 
 
-def _later(documents: np.ndarray, starts: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Mark the windows whose words also start earlier; two hashes together stand for the words."""
-    order = np.argsort(first)
+def _digests(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Cryptographic hash of every stretch of the data, as two columns."""
+    parts = [np.zeros((0, 2), dtype=np.uint64)]
+    for at in range(0, len(starts), STRETCHES):
+        some = slice(at, at + STRETCHES)
+        parts.append(byte_hashes([data[s:e] for s, e in zip(starts[some].tolist(), ends[some].tolist(), strict=True)]))
+    return np.concatenate(parts)
+
+
+def _later(
+    documents: np.ndarray, starts: np.ndarray, hashes: np.ndarray, digests: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """Mark the windows whose words also start earlier.
+
+    Only windows with equal hashes are compared, by the ``digests`` of their
+    text; these are asked for once, for windows in ascending order.
+    """
+    order = np.argsort(hashes)
     repeated = np.zeros(len(order), dtype=bool)
-    same = first[order][1:] == first[order][:-1]
+    same = hashes[order][1:] == hashes[order][:-1]
     repeated[1:] |= same
     repeated[:-1] |= same
-    at = order[repeated]
-    at = at[np.lexsort((starts[at], documents[at], second[at], first[at]))]
-    out = np.zeros(len(first), dtype=bool)
+    at = np.sort(order[repeated])
+    out = np.zeros(len(hashes), dtype=bool)
     if len(at):
+        first, second = digests(at).T
+        order = np.lexsort((starts[at], documents[at], second, first))
+        at, first, second = at[order], first[order], second[order]
         new = np.ones(len(at), dtype=bool)
-        new[1:] = (first[at][1:] != first[at][:-1]) | (second[at][1:] != second[at][:-1])
+        new[1:] = (first[1:] != first[:-1]) | (second[1:] != second[:-1])
         lead = at[np.flatnonzero(new)[np.cumsum(new) - 1]]
         out[at] = (documents[lead] != documents[at]) | (starts[lead] != starts[at])
     return out
@@ -73,34 +90,25 @@ def _pack_chunk(ids: np.ndarray, texts: list[bytes | None], buckets: int) -> Ite
     others are settled at once, which also thins out very common passages.
     """
     order = np.argsort(ids, kind="stable")
-    ids, texts = ids[order], [texts[i] for i in order.tolist()]
-    parts, size, begin = [], 0, 0
-    for end, text in enumerate(texts, 1):
-        size += len(text or b"")
-        if size >= BLOCK or end == len(texts):
-            parts.append((begin, split_words(texts[begin:end])))
-            begin, size = end, 0
-    data, documents, starts, byte_from, byte_to, first, second, low = [], [], [], [], [], [], [], []
-    offset = 0
-    for begin, words in parts:
-        counts = np.maximum(words.counts - WINDOW + 1, 0)
-        at = spans(words.first, counts)
-        data.append(words.data)
-        if len(at):
-            documents.append(np.repeat(ids[begin : begin + len(counts)], counts))
-            starts.append(spans(np.zeros(len(counts), dtype=np.int64), counts))
-            byte_from.append(words.starts[at] + offset)
-            byte_to.append(words.ends[at + WINDOW - 1] + offset)
-            first.append(words.window_hashes(WINDOW)[at])
-            second.append(words.window_hashes(WINDOW, second=True)[at])
-            low.append(sliding_min(words.window_hashes(MINIMISER), WINDOW - MINIMISER + 1)[at])
-        offset += len(words.data)
-    if not documents:
+    ids, cleaned, counts = ids[order], [], []
+    for i in order.tolist():
+        own = (texts[i] or b"").split()
+        counts.append(len(own))
+        if own:
+            cleaned.append(b" ".join(own))
+    counts = np.array(counts, dtype=np.int64)
+    windows = np.maximum(counts - WINDOW + 1, 0)
+    at = spans(np.cumsum(counts) - counts, windows)
+    if not len(at):
         return
-    documents, starts, byte_from, byte_to, first, second, low = map(
-        np.concatenate, (documents, starts, byte_from, byte_to, first, second, low)
+    data = b" ".join(cleaned)
+    words = WordRuns(data)
+    documents, starts = np.repeat(ids, windows), spans(np.zeros_like(windows), windows)
+    byte_from, byte_to = words.starts[at], words.ends[at + WINDOW - 1]
+    low = sliding_min(words.window_hashes(MINIMISER), WINDOW - MINIMISER + 1)[at]
+    done = _later(
+        documents, starts, words.window_hashes(WINDOW)[at], lambda w: _digests(data, byte_from[w], byte_to[w])
     )
-    done = _later(documents, starts, first, second)
     if done.any():
         at, length = _runs(documents[done], starts[done])
         yield _row(int(ids[0]) % buckets, None, documents[done][at], starts[done][at], length)
@@ -113,9 +121,8 @@ def _pack_chunk(ids: np.ndarray, texts: list[bytes | None], buckets: int) -> Ite
     bucket = (low[at] % np.uint64(buckets)).astype(np.int64)
     by_bucket = np.argsort(bucket, kind="stable")
     at, windows, bucket = at[by_bucket], windows[by_bucket], bucket[by_bucket]
-    buffer = b"".join(data)
     pieces = [
-        buffer[s:e]
+        data[s:e]
         for s, e in zip(byte_from[kept[at]].tolist(), byte_to[kept[at + windows - 1]].tolist(), strict=True)
     ]
     packer = zstandard.ZstdCompressor(level=1)
@@ -169,14 +176,28 @@ def _repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         windows = _numbers(rows.column("windows"))
         documents = np.repeat(_numbers(rows.column("documents")), windows)
         starts = spans(_numbers(rows.column("starts")), windows)
-        hashes: list[tuple[np.ndarray, np.ndarray]] = []
+        packed = rows.column("passages").to_pylist()
+        hashes, byte_from, byte_to, ends = [], [], [], [0]
         # One packed string at a time: the bucket's whole text is never held.
-        for packed, counts in zip(rows.column("passages").to_pylist(), rows.column("windows").to_pylist(), strict=True):
+        for passages, counts in zip(packed, rows.column("windows").to_pylist(), strict=True):
             counts = np.frombuffer(counts, dtype=np.int64)
-            words = split_words(reader.decompress(packed).split(b"\n"))
-            at = spans(words.first, counts)
-            hashes.append((words.window_hashes(WINDOW)[at], words.window_hashes(WINDOW, second=True)[at]))
-        later = _later(documents, starts, *map(np.concatenate, zip(*hashes, strict=True)))
+            words = WordRuns(reader.decompress(passages))
+            length = counts + WINDOW - 1
+            at = spans(np.cumsum(length) - length, counts)
+            hashes.append(words.window_hashes(WINDOW)[at])
+            byte_from.append(words.starts[at])
+            byte_to.append(words.ends[at + WINDOW - 1])
+            ends.append(ends[-1] + len(at))
+
+        def digests(at: np.ndarray) -> np.ndarray:
+            parts = []
+            for i, (s, e) in enumerate(pairwise(np.searchsorted(at, ends).tolist())):
+                if s < e:
+                    own = at[s:e] - ends[i]
+                    parts.append(_digests(reader.decompress(packed[i]), byte_from[i][own], byte_to[i][own]))
+            return np.concatenate(parts)
+
+        later = _later(documents, starts, np.concatenate(hashes), digests)
         documents, starts = documents[later], starts[later]
         order = np.lexsort((starts, documents))
         documents, starts = documents[order], starts[order]

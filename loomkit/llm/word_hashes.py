@@ -1,9 +1,13 @@
 """Hashes of word windows, computed for many texts at once.
 
-Words are separated by ASCII white space.  Every distinct word gets a
-cryptographic hash, so that no text can be written to make two words look
-equal.  Hashes of neighbouring words are then combined in pairs, pairs of
+Words are separated by ASCII white space.  In ``Words`` every distinct word
+gets a cryptographic hash, so that no text can be written to make two words
+look equal.  Hashes of neighbouring words are then combined in pairs, pairs of
 pairs and so on, which takes a few steps over all windows together.
+
+``WordRuns`` hashes windows from running sums over the bytes, without looking
+at single words.  That is much faster, but texts can be written to make such
+hashes collide, so windows with equal ones still have to be compared.
 """
 
 from __future__ import annotations
@@ -50,11 +54,8 @@ def _combined(hashes: np.ndarray, size: int) -> np.ndarray:
 
 @dataclass
 class Words:
-    """The words of several texts, as they stand in one buffer with single spaces between them."""
+    """Number of words of several texts, and the hashes of all their words, one text after the other."""
 
-    data: bytes
-    starts: np.ndarray
-    ends: np.ndarray
     counts: np.ndarray
     hashes: np.ndarray
 
@@ -63,15 +64,15 @@ class Words:
         """Index of each text's first word."""
         return np.cumsum(self.counts) - self.counts
 
-    def window_hashes(self, size: int, second: bool = False) -> np.ndarray:
+    def window_hashes(self, size: int) -> np.ndarray:
         """Hash of the ``size`` words from each word on, also where they reach into the next text."""
-        if len(self.starts) < size:
+        if len(self.hashes) < size:
             return np.zeros(0, dtype=np.uint64)
-        return _combined(self.hashes[:, int(second)], size)
+        return _combined(self.hashes, size)
 
     def range_hash(self, first: int, count: int) -> np.ndarray:
         """Hash of one run of words."""
-        return _combined(self.hashes[first : first + count, 0], count)
+        return _combined(self.hashes[first : first + count], count)
 
 
 def split_words(texts: Iterable[bytes | None], lower: bool = False) -> Words:
@@ -82,9 +83,47 @@ def split_words(texts: Iterable[bytes | None], lower: bool = False) -> Words:
         own = (text.lower() if lower else text).split() if text else []
         words += own
         counts.append(len(own))
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    starts = np.concatenate(([0], ends[:-1] + 1)) if words else ends
-    return Words(b" ".join(words), starts, ends, np.array(counts, dtype=np.int64), byte_hashes(words))
+    return Words(np.array(counts, dtype=np.int64), byte_hashes(words)[:, 0])
+
+
+# Bytes that are summed at a time, and the powers of an odd number and of its inverse for their places.
+_PIECE = 1 << 16
+_FACTOR = 0x9E3779B97F4A7C15
+
+
+def _powers(factor: int) -> np.ndarray:
+    return np.cumprod(np.array([1] + [factor] * _PIECE, dtype=np.uint64))
+
+
+_POWERS, _INVERSES = _powers(_FACTOR), _powers(pow(_FACTOR, -1, 1 << 64))
+_BYTE_VALUES = mix(np.arange(1, 257))
+
+
+class WordRuns:
+    """Words that stand in one buffer, with one space or line feed between any two."""
+
+    def __init__(self, data: bytes) -> None:
+        codes = np.frombuffer(data, dtype=np.uint8)
+        gaps = np.flatnonzero((codes == 32) | (codes == 10))
+        self.starts = np.concatenate(([0], gaps + 1))
+        self.ends = np.append(gaps, len(codes))
+        self._before, self._back, self._upto = (np.empty(len(self.starts), dtype=np.uint64) for _ in range(3))
+        total, power, inverse = (np.array([v], dtype=np.uint64) for v in (0, 1, 1))
+        for at in range(0, len(codes), _PIECE):
+            values = _BYTE_VALUES[codes[at : at + _PIECE]]
+            sums = np.zeros(len(values) + 1, dtype=np.uint64)
+            np.cumsum(values * _POWERS[: len(values)], out=sums[1:])
+            some = slice(*np.searchsorted(self.starts, (at, at + _PIECE)))
+            self._before[some] = total + power * sums[self.starts[some] - at]
+            self._back[some] = inverse * _INVERSES[self.starts[some] - at]
+            some = slice(*np.searchsorted(self.ends, (at + 1, at + _PIECE + 1)))
+            self._upto[some] = total + power * sums[self.ends[some] - at]
+            total, power, inverse = total + power * sums[-1], power * _POWERS[-1], inverse * _INVERSES[-1]
+
+    def window_hashes(self, size: int) -> np.ndarray:
+        """Hash of the ``size`` words from each word on; it depends on their bytes, not on their place."""
+        count = max(len(self.starts) - size + 1, 0)
+        return mix((self._upto[size - 1 :] - self._before[:count]) * self._back[:count])
 
 
 def sliding_min(values: np.ndarray, size: int) -> np.ndarray:

@@ -5,12 +5,14 @@ import random
 import re
 import zlib
 from collections import defaultdict
+from hashlib import blake2b
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from loomkit.llm import decontamination, near_duplicates, repeated_passages, sequence_packing, toxicity
+from loomkit.llm import decontamination, near_duplicates, repeated_passages, sequence_packing, toxicity, word_hashes
 from loomkit.llm.token_ids import encoder, tokenizer_path
 
 SCHEMA = "doc_id long, text string, items string, n_hit int, component long, kept_text string, end long"
@@ -111,6 +113,47 @@ def test_only_later_passages_are_removed(texts, documents, monkeypatch):
     assert all(left[d] == texts[d] for d, w in want.items() if not w[1])
 
 
+def _removed_windows(texts):
+    """Start of every window that also starts earlier, found without a Spark session."""
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], names=["doc_id", "text"])
+    packed = pa.Table.from_batches(repeated_passages._packed_passages(1)(iter([batch.slice(0, 1), batch.slice(1)])))
+    found = pa.Table.from_batches(repeated_passages._repeated_runs(iter(packed.to_batches())))
+    return {
+        (r["doc_id"], at) for r in found.to_pylist() for at in range(r["start"], r["end"] - repeated_passages.WINDOW + 1)
+    }
+
+
+def test_only_windows_with_equal_hashes_are_compared(monkeypatch):
+    rng = random.Random(5)
+    one, two = (" ".join(f"{w}{i}" for i, w in enumerate(_sentence(rng, 60))) for _ in range(2))
+    compared = []
+    monkeypatch.setattr(word_hashes, "blake2b", lambda value, **how: compared.append(value) or blake2b(value, **how))
+    assert _removed_windows([one, two]) == set()
+    assert not compared
+    # The second text ends with the last 25 words of the first one.
+    tail = " ".join(one.split()[-25:])
+    assert _removed_windows([one, two + "\t" + tail]) == {(1, at) for at in range(60, 66)}
+    assert len(set(compared)) == 6
+
+
+def test_windows_with_equal_hashes_but_other_words_stay(monkeypatch):
+    monkeypatch.setattr(
+        word_hashes.WordRuns, "window_hashes", lambda words, size: np.zeros(len(words.starts) - size + 1, np.uint64)
+    )
+    rng = random.Random(6)
+    one, two = (" ".join(_sentence(rng, 50)) for _ in range(2))
+    assert _removed_windows([one, two]) == set()
+    assert _removed_windows([one, one + " " + two]) == {(1, at) for at in range(31)}
+
+
+def test_window_hashes_do_not_depend_on_the_place():
+    words = [w.encode() for w in _sentence(random.Random(7), 40)]
+    far = b"x" * 70_000 + b" " + b"y " * 40_000
+    near = word_hashes.WordRuns(b" ".join(words)).window_hashes(4)
+    assert len(set(near.tolist())) == 37
+    assert word_hashes.WordRuns(far + b" ".join(words)).window_hashes(4)[-37:].tolist() == near.tolist()
+
+
 def test_empty_tables_give_empty_results(spark, documents):
     none = documents.limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
