@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from loomkit.workspace import checkpoint_root
 
+# A table of fewer edges than this for each core is kept in one partition a core.
+EDGES = 1 << 18
+
 
 def _towards_minimum(edges: DataFrame, keep: object) -> DataFrame:
     """Link the neighbours ``b`` of every ``a`` that ``keep`` accepts to the smallest of ``a`` and its neighbours."""
@@ -31,6 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     current = ordered.distinct().checkpoint()
     state, seen = _fingerprint(current), None
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     while state != seen:
         both = current.unionAll(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _towards_minimum(both, F.col("b") > F.col("a")).where("a <> b").distinct()
@@ -39,7 +43,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = large.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).unionAll(
             lowest.select("a", F.col("low").alias("b"))
         )
-        current = small.where("a <> b").distinct().checkpoint()
+        # Every pass reads the edges several times, which takes long in many nearly empty partitions.
+        current = small.where("a <> b").distinct().coalesce(max(cores, state[0] // EDGES)).checkpoint()
         state, seen = _fingerprint(current), state
     return current.select(F.col("a").alias("id"), F.col("b").alias("component")).unionAll(
         current.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()

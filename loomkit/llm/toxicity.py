@@ -89,13 +89,16 @@ class FactorizationMachine:
         moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
         for step in range(1, STEPS + 1 if len(terms) else 1):
             bias, weights, factors = values
-            sums = present @ factors
-            error = _sigmoid(bias + present @ weights + _pairs(sums, present @ factors**2)) - toxic
-            shared = present.T @ error
+            # The table is by far the largest operand, so each step reads it only twice, along its rows.
+            found = np.vstack([factors.T, factors.T**2, weights]) @ present.T
+            sums, squares = found[:FACTORS], found[FACTORS:-1]
+            error = _sigmoid(bias + found[-1] + _pairs(sums.T, squares.T)) - toxic
+            back = np.vstack([error * sums, error]) @ present
+            crossed, shared = back[:-1].T, back[-1]
             slopes = [
                 np.array([error.mean()]),
                 shared / len(toxic) + WEIGHT_PENALTY * weights,
-                (present.T @ (error[:, None] * sums) - shared[:, None] * factors) / len(toxic) + FACTOR_PENALTY * factors,
+                (crossed - shared[:, None] * factors) / len(toxic) + FACTOR_PENALTY * factors,
             ]
             for value, slope, (mean, square) in zip(values, slopes, moments, strict=True):
                 mean += 0.1 * (slope - mean)

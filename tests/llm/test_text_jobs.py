@@ -13,6 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from loomkit.llm import decontamination, near_duplicates, repeated_passages, sequence_packing, toxicity, word_hashes
+from loomkit.llm.components import connected_components
 from loomkit.llm.token_ids import encoder, tokenizer_path
 
 SCHEMA = "doc_id long, text string, items string, n_hit int, component long, kept_text string, end long"
@@ -154,6 +155,21 @@ def test_window_hashes_do_not_depend_on_the_place():
     assert word_hashes.WordRuns(far + b" ".join(words)).window_hashes(4)[-37:].tolist() == near.tolist()
 
 
+def test_few_links_stay_in_few_partitions(spark):
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = connected_components(spark.createDataFrame([(1, 2), (3, 2), (3, 4), (8, 9)], "a long, b long"))
+        assert {tuple(r) for r in found.collect()} == {(1, 1), (2, 1), (3, 1), (4, 1), (8, 8), (9, 8)}
+        # The second half of the result, one row per component, comes straight from a shuffle.
+        assert found.rdd.getNumPartitions() <= 64 + spark.sparkContext.defaultParallelism
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_empty_tables_give_empty_results(spark, documents):
     none = documents.limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
